@@ -161,10 +161,12 @@ def probe_counts(spark: SparkSession, root: str, words: list[str] = PROBE_WORDS)
     Counted inside each document's feature array; no shuffle and no pivot.
     """
     feats = shared.features(spark, root)
-    return feats.select(
-        "doc_id",
-        *[F.size(F.filter("features", lambda x, w=w: x == F.lit(w))).cast("long").alias(w) for w in words],
-    )
+    return feats.select("doc_id", *[_count_of(w).alias(w) for w in words])
+
+
+def _count_of(word: str):
+    """Occurrences of ``word`` in the row's feature array."""
+    return F.size(F.filter("features", lambda x: x == F.lit(word))).cast("long")
 
 
 def flag_documents(

@@ -20,7 +20,7 @@ from lexigroup.functions.tokens import statistics_tokens
 from lexigroup.plans import corpus as corpus_jobs
 from lexigroup.session import work_path
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _WRITTEN: dict[tuple, str] = {}
 
 
