@@ -259,3 +259,42 @@ def pending_fetches(manifest: DataFrame, blocks: DataFrame) -> DataFrame:
         .distinct()
         .join(have, KEY, "left_anti")
     )
+
+
+def apply_overrides(manifest: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Correct single manifest records from an override table.
+
+    ``overrides`` has ``(collection, id, match_url, submission_url, format)``:
+    a row applies to the records of its key whose URL equals ``match_url``
+    (any record when NULL) and replaces only the columns it sets (non-NULL).
+    Every manifest row is kept, repeats included.  The override table is
+    small by nature and joined on the record key.
+    """
+    o = overrides.select(
+        "collection",
+        "id",
+        F.col("match_url").alias("_match"),
+        F.col("submission_url").alias("_url"),
+        F.col("format").alias("_format"),
+    )
+    m = manifest.withColumn("_row", F.monotonically_increasing_id())
+    cond = (
+        (m["collection"] == o["collection"])
+        & (m["id"] == o["id"])
+        & (o["_match"].isNull() | (o["_match"] == m["submission_url"]))
+    )
+    joined = m.join(o, cond, "left")
+    picked = joined.groupBy(m["_row"]).agg(
+        F.first(m["collection"]).alias("collection"),
+        F.first(m["id"]).alias("id"),
+        F.first(m["submission_url"]).alias("_old_url"),
+        F.first(m["format"]).alias("_old_format"),
+        F.max("_url").alias("_url"),
+        F.max("_format").alias("_format"),
+    )
+    return picked.select(
+        "collection",
+        "id",
+        F.coalesce("_url", "_old_url").alias("submission_url"),
+        F.coalesce("_format", "_old_format").alias("format"),
+    )
