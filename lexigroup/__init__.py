@@ -15,3 +15,12 @@ Layout:
 """
 
 __all__ = ["session", "schemas"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (page parsing, block-wise neighbour search) run functions of
+# this package on executors.  Shipping them by value means executors need
+# no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

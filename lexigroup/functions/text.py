@@ -132,7 +132,7 @@ def date_from_url(c) -> Column:
     d = F.regexp_extract(col_(c), rx, 3)
     month_no = F.array_position(F.array(*[F.lit(x) for x in _MONTHS.split("|")]), m)
     text = F.format_string("%s-%02d-%02d", y, month_no.cast("int"), d.cast("int"))
-    return F.when(y != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(y != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def percent(num, den, digits: int | None = None) -> Column:
