@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from lexigroup.functions.text import col_
 
@@ -32,7 +33,7 @@ def chi2_signed(a, b, c, d) -> Column:
     return F.when(denom > 0, value)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _erfc_half_sqrt(x: pd.Series) -> pd.Series:
     return x.map(lambda v: math.erfc(math.sqrt(abs(v) / 2.0)) if pd.notna(v) else None).astype("float64")
 
