@@ -57,6 +57,12 @@ def manifest_records(manifest: DataFrame, catalogue: DataFrame) -> tuple[DataFra
     return valid, quarantine
 
 
+def single_records(manifest: DataFrame) -> DataFrame:
+    """Keys listed with exactly one distinct record (exact repeats count once)."""
+    grouped = manifest.groupBy(*KEY).agg(F.collect_set(F.struct(*_RECORD_COLS)).alias("records"))
+    return grouped.where(F.size("records") == 1).select(*KEY, *[F.col("records")[0][c].alias(c) for c in _RECORD_COLS])
+
+
 def page_bounds(records: DataFrame) -> DataFrame:
     """Page range of each valid record: 0-based, inclusive, defaults 0 and 2^32."""
     return records.select(

@@ -61,19 +61,13 @@ def assemble_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Blocks of uniquely listed documents inside their page range."""
-    records, _ = prep.manifest_records(
-        read_table(spark, root, "manifest_rows"), read_table(spark, root, "inquiry_catalogue")
-    )
-    return prep.filter_pages(read_table(spark, root, "page_blocks"), _any_collection(records, spark, root)).select(
+    """Blocks of documents with exactly one distinct manifest record, inside its page range."""
+    records = prep.single_records(read_table(spark, root, "manifest_rows"))
+    return prep.filter_pages(read_table(spark, root, "page_blocks"), records).select(
         "collection", "submission_id", "page", "block_no", "channel", "image_id", "text"
     )
 
 
-def _any_collection(records: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    return records
-
-
 def strip_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Drop decisions for every digital-text block (the drop log, with kept rows)."""
     out = prep.strip_boilerplate(
