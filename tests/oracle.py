@@ -39,14 +39,14 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_sql(con, sql: str, columns: list[str], digits: int = 6) -> list[tuple]:
+def rows_of_sql(con, sql: str, columns: list[str], digits: int = 9) -> list[tuple]:
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
     return sorted((tuple(_norm(r[i], digits) for i in idx) for r in rel.fetchall()), key=repr)
 
 
-def rows_of_df(df, columns: list[str], digits: int = 6) -> list[tuple]:
+def rows_of_df(df, columns: list[str], digits: int = 9) -> list[tuple]:
     return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.select(*columns).collect()), key=repr)
 
 
@@ -57,3 +57,23 @@ def difference(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
     extra = list((g - w).elements())[:limit]
     missing = list((w - g).elements())[:limit]
     return f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
+
+
+def same(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    """Equal as multisets, with floats compared within a tolerance."""
+    if len(got) != len(want):
+        return False
+
+    def key(r):
+        return repr(tuple("<f>" if isinstance(v, float) else v for v in r))
+
+    g = sorted(got, key=lambda r: (key(r), repr(r)))
+    w = sorted(want, key=lambda r: (key(r), repr(r)))
+    for a, b in zip(g, w):
+        if key(a) != key(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol):
+                    return False
+    return True
