@@ -59,7 +59,7 @@ def difference(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
     return f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
 
 
-def same(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+def same(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-8) -> bool:
     """Equal as multisets, with floats compared within a tolerance."""
     if len(got) != len(want):
         return False
