@@ -102,42 +102,87 @@ def merge_deliveries(spark: SparkSession, posts: DataFrame, table: str, batch_co
 
 # ------------------------------------------------------------ monthly stream
 
+_STATE_COLS = ["post_id", "user_id", "ts", "text", "repost_of", "received_at"]
 
-def _month_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.year("local_date").cast("int")).withColumn("month", F.month("local_date").cast("int"))
 
+def _located(df: DataFrame) -> DataFrame:
+    """Add the Sydney month and whether the post counts (window and patterns)."""
+    local = ops.local_ts("ts")
+    matched = (
+        (local >= F.lit(ops.STUDY_START).cast("timestamp_ntz"))
+        & (local < F.lit(ops.STUDY_END).cast("timestamp_ntz"))
+        & ops.any_pattern(F.col("text"), ops.BASIN_PATTERNS)
+    )
+    return df.select(
+        *_STATE_COLS,
+        F.year(F.to_date(local)).cast("int").alias("year"),
+        F.month(F.to_date(local)).cast("int").alias("month"),
+        F.coalesce(matched, F.lit(False)).alias("matched"),
+    )
+
+
+def _month_filter(months) -> "F.Column":
+    cond = F.lit(False)
+    for y, m in months:
+        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
+    return cond
 
-def _update_months(spark: SparkSession, state: str, counts: str):
-    """The ``foreachBatch`` body: add new matching posts, recount the months they touch."""
+
+def _update_months(spark: SparkSession, work: str):
+    """The ``foreachBatch`` body.
+
+    ``canonical`` holds, per post id, its earliest delivery, partitioned by
+    Sydney month; ``monthly`` holds the counts per month.  A batch merges its
+    deliveries with the canonical rows of the same ids (``min_by`` on
+    ``received_at``, which is idempotent), then rewrites only the months
+    those ids were or are now in, and recounts those months.
+    """
+    canonical = f"{work}/canonical"
+    counts = f"{work}/monthly"
 
     def run(batch: DataFrame, epoch: int) -> None:
-        matched = _month_key(ops.match_posts(batch)).persist()
-        months = [(r["year"], r["month"]) for r in matched.select("year", "month").distinct().collect()]
-        if not months:
-            matched.unpersist()
-            return
-        month_filter = F.lit(False)
-        for y, m in months:
-            month_filter = month_filter | ((F.col("year") == y) & (F.col("month") == m))
+        incoming = batch.where(F.col("post_id").isNotNull() & F.col("ts").isNotNull()).select(*_STATE_COLS)
+        ids = incoming.select("post_id").distinct()
         try:
-            seen = spark.read.parquet(state).where(month_filter & (F.col("epoch") != epoch)).select("post_id")
+            current = spark.read.parquet(canonical)
         except Exception:
-            seen = spark.createDataFrame([], "post_id bigint")
-        fresh = matched.join(seen, "post_id", "left_anti").withColumn("epoch", F.lit(epoch))
+            current = None
+        old = current.join(ids, "post_id", "left_semi") if current is not None else None
+        pool = incoming if old is None else incoming.unionByName(old.select(*_STATE_COLS))
+        merged = _located(ops.first_delivery(pool))
+        staging = f"{work}/staging/epoch={epoch}"
+        merged.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+        touched = merged.select("year", "month")
+        if old is not None:
+            touched = touched.unionByName(old.select("year", "month"))
+        months = [(r["year"], r["month"]) for r in touched.distinct().collect() if r["year"] is not None]
+        if not months:
+            return
+        keep = _month_filter(months)
+        rest = current.where(keep).join(ids, "post_id", "left_anti") if current is not None else None
+        rewritten = merged.where(keep) if rest is None else merged.where(keep).unionByName(rest.select(*merged.columns))
+        rewritten.write.mode("overwrite").parquet(f"{staging}-months")
         (
-            fresh.write.mode("overwrite")
+            spark.read.parquet(f"{staging}-months")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month", "epoch")
-            .parquet(state)
+            .partitionBy("year", "month")
+            .parquet(canonical)
+        )
+        in_months = spark.read.parquet(canonical).where(keep & F.col("matched"))
+        dated = in_months.withColumn("local_date", F.make_date("year", "month", F.lit(1))).withColumn(
+            "is_repost", F.col("repost_of").isNotNull()
         )
-        recount = ops.monthly_counts(spark.read.parquet(state).where(month_filter))
+        recount = ops.monthly_counts(dated)
+        grid = spark.createDataFrame(months, "year int, month int")
+        full = grid.join(recount, ["year", "month"], "left").fillna(0)
         (
-            recount.write.mode("overwrite")
+            full.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
             .parquet(counts)
         )
-        matched.unpersist()
 
     return run
 
@@ -145,29 +190,27 @@ def _update_months(spark: SparkSession, state: str, counts: str):
 def monthly_counts_stream(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Run the monthly post-count stream over the files in ``source`` until caught up.
 
-    Posts are read as a stream of Parquet files.  Each micro-batch keeps the
-    matching posts whose id is not yet in the state table (redeliveries and
-    repeats never count twice), stores them partitioned by Sydney month, and
-    rewrites only the counts of the months it touched, so a post arriving
-    months late updates its own month.  The stream's checkpoint records
-    finished batches; a restarted run resumes after the last one, and a
-    replayed batch overwrites its own state partitions.
+    Posts are read as a stream of Parquet files.  Every post id keeps its
+    earliest delivery however the deliveries are spread over batches, so
+    redelivered posts never count twice, a post arriving months late
+    updates its own month, and a delivery that turns out to be earlier than
+    the stored one replaces it.  The stream's checkpoint records finished
+    batches; a restarted run resumes after the last one, and a replayed
+    batch recomputes the same partitions.
     """
-    state = f"{work}/state"
-    counts = f"{work}/monthly"
     stream = (
         spark.readStream.schema(SCHEMAS["posts"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source)
     )
     query = (
-        stream.writeStream.foreachBatch(_update_months(spark, state, counts))
+        stream.writeStream.foreachBatch(_update_months(spark, work))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(counts).select(
+    return spark.read.parquet(f"{work}/monthly").where(F.col("total") > 0).select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "total", "num_rt", "num_not_rt", "num_unique", "num_unique_users",
