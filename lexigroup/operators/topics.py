@@ -433,7 +433,7 @@ _NEIGHBOUR_SCHEMA = "doc_id string, neighbour string, distance double"
 def _block_neighbours(k: int):
     def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"doc_id": [], "neighbour": [], "distance": []})
+            return _neighbour_frame([], [], [])
         q = np.vstack(left["v"].to_numpy())
         r = np.vstack(right["v"].to_numpy())
         rid = right["doc_id"].to_numpy()
@@ -453,11 +453,21 @@ def _block_neighbours(k: int):
                 out_q.extend([qid] * len(sel))
                 out_n.extend(rid[sel].tolist())
                 out_d.extend(d[sel].tolist())
-        return pd.DataFrame({"doc_id": out_q, "neighbour": out_n, "distance": out_d})
+        return _neighbour_frame(out_q, out_n, out_d)
 
     return run
 
 
+def _neighbour_frame(q, n, d) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "doc_id": pd.Series(q, dtype="object"),
+            "neighbour": pd.Series(n, dtype="object"),
+            "distance": pd.Series(d, dtype="float64"),
+        }
+    )
+
+
 def nearest_documents(theta: DataFrame, k: int = 15, block_rows: int = 2_000) -> DataFrame:
     """Exact ``k`` nearest documents by Euclidean distance of topic mixes.
 

@@ -68,6 +68,8 @@ def _decode(decoders: dict[str, Decoder]):
                         rows.append((coll, sid, page, block_no, channel, image_id, text, None))
                 except Exception as exc:
                     rows.append((coll, sid, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+            if not rows:
+                continue
             yield pd.DataFrame(
                 rows,
                 columns=["collection", "submission_id", "page", "block_no", "channel", "image_id", "text", "error"],

@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -25,18 +26,25 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, "sf0.01")
+def data_dir():
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, "sf0.001")
+def data_root(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session")
+def small_root(data_dir):
+    return os.path.join(data_dir, "sf0.001")
