@@ -37,14 +37,12 @@ def test_merge_is_idempotent_and_order_free(spark):
     for name in batches + batches:
         stream.merge_batch(spark, posts.where(F.col("_batch") == name).drop("_batch"), b, name)
     second = stream.current_posts(spark, b).collect()
-    key = lambda r: r["post_id"]
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     by_id = {r["post_id"]: r for r in first}
     assert by_id[1]["deliveries"] == 2
     assert by_id[1]["first_received"] < by_id[1]["last_received"]
     assert 5 not in by_id
-    assert sorted(by_id, key=lambda i: i) == [1, 2, 3, 4]
-    del key
+    assert sorted(by_id) == [1, 2, 3, 4]
 
 
 def test_stream_equals_batch_counts_and_survives_restart(spark):
@@ -60,8 +58,11 @@ def test_stream_equals_batch_counts_and_survives_restart(spark):
     first = stream.monthly_counts_stream(spark, landing, work, 1).collect()
     again = stream.monthly_counts_stream(spark, landing, work, 1).collect()
     batch = ops.monthly_counts(ops.match_posts(posts)).collect()
-    norm = lambda rows: sorted(tuple(r) for r in rows)
-    assert norm(first) == norm(batch) == norm(again)
+    assert _sorted(first) == _sorted(batch) == _sorted(again)
+
+
+def _sorted(rows):
+    return sorted(tuple(r) for r in rows)
 
 
 def test_lda_fit_laws(spark):
