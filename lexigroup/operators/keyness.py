@@ -50,6 +50,7 @@ def keyness(
     group_col: str = "label",
     within=(),
     with_p: bool = True,
+    max_groups: int = 100_000,
 ) -> DataFrame:
     """Signed chi-squared of every feature for every group against the rest.
 
@@ -58,32 +59,58 @@ def keyness(
     the slice, also those without features.  Output has one row per
     ``(*within, group, feature)`` for every feature of the slice, zeros
     included, with ``n_target``, ``n_reference``, ``chi2`` and ``p``.
+
+    Plan: the weights are checkpointed once (they feed two aggregates); the
+    group totals are a small aggregate (groups x slices, gathered behind a
+    guard) that becomes a literal map; one shuffle on ``(slice, feature)``
+    gathers each feature's per-group weights, and every group of the slice
+    is scored inside that row.  There is no join.
     """
     within = list(within)
-    user_within = list(within)
-    if not within:
-        # One slice: a constant slice key keeps every total an equi-join.
-        weights = weights.withColumn("_all", F.lit(""))
-        groups = groups.withColumn("_all", F.lit(""))
-        within = ["_all"]
-    feature_totals = weights.groupBy(*within, "feature").agg(F.sum("a").alias("_ft"))
-    group_totals = weights.groupBy(*within, group_col).agg(F.sum("a").alias("_gt"))
-    slice_totals = group_totals.groupBy(*within).agg(F.sum("_gt").alias("_st"))
-    lookup = groups_per_slice(groups, group_col, within)
-    grid = feature_totals.withColumn(group_col, F.explode(lookup))
-    scored = grid.join(weights, [*within, group_col, "feature"], "left").fillna(0, subset=["a"])
-    gt = groups.select(*within, group_col).distinct().join(group_totals, [*within, group_col], "left").fillna(
-        0, subset=["_gt"]
+    spark = weights.sparkSession
+    w = weights.select(*within, group_col, "feature", F.col("a").cast("long").alias("a"))
+    w = _checkpointed(w)
+    key = _slice_key(within)
+    totals = small_rows(
+        w.groupBy(key.alias("_k"), F.col(group_col).alias("_g")).agg(F.sum("a").alias("_gt")), max_groups
+    )
+    group_total: dict[str, dict] = {}
+    for r in totals:
+        group_total.setdefault(r["_k"], {})[r["_g"]] = int(r["_gt"])
+    group_rows = small_rows(groups.select(key.alias("_k"), F.col(group_col).alias("_g")).distinct(), max_groups)
+    group_list: dict[str, list] = {}
+    for r in group_rows:
+        group_list.setdefault(r["_k"], []).append(r["_g"])
+    entries = []
+    for k in sorted(group_list):
+        gs = sorted(group_list[k], key=lambda v: (v is None, v))
+        gts = group_total.get(k, {})
+        st = sum(gts.values())
+        structs = [
+            F.struct(F.lit(g).alias("g"), F.lit(gts.get(g, 0)).cast("long").alias("gt")) for g in gs
+        ]
+        entries += [F.lit(k), F.struct(F.array(*structs).alias("groups"), F.lit(st).cast("long").alias("st"))]
+    if not entries:
+        schema = ", ".join([*(f"{c} string" for c in within), f"{group_col} string", "feature string",
+                            "chi2 double", "n_target bigint", "n_reference bigint"] + (["p double"] if with_p else []))
+        return spark.createDataFrame([], schema)
+    slice_info = F.element_at(F.create_map(*entries), key)
+    per_feature = w.groupBy(*within, "feature").agg(
+        F.sum("a").alias("_ft"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(group_col), F.col("a")))).alias("_amap"),
     )
-    scored = scored.join(F.broadcast(gt), [*within, group_col], "left")
-    scored = scored.join(F.broadcast(slice_totals), within, "left")
-    a = F.col("a")
+    scored = per_feature.select(
+        *within, "feature", "_ft", "_amap", slice_info.alias("_slice")
+    ).select(
+        *within, "feature", "_ft", "_amap", F.col("_slice.st").alias("_st"), F.explode("_slice.groups").alias("_grp")
+    )
+    a = F.coalesce(F.element_at(F.col("_amap"), F.col("_grp.g")), F.lit(0))
     b = F.col("_ft") - a
-    c = F.col("_gt") - a
-    d = (F.col("_st") - F.col("_gt")) - b
+    c = F.col("_grp.gt") - a
+    d = (F.col("_st") - F.col("_grp.gt")) - b
     out = scored.select(
-        *user_within,
-        group_col,
+        *within,
+        F.col("_grp.g").alias(group_col),
         "feature",
         chi2_signed(a, b, c, d).alias("chi2"),
         a.cast("long").alias("n_target"),
@@ -92,3 +119,14 @@ def keyness(
     if with_p:
         out = out.withColumn("p", chi2_p_value("chi2"))
     return out
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's reliable checkpoint folder."""
+    from lexigroup.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)

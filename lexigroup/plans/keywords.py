@@ -33,15 +33,23 @@ def keyness(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ) -> D
 
 
 def top_keywords(spark: SparkSession, root: str, k: int = 50, min_docfreq: int = MIN_DOCFREQ) -> DataFrame:
-    """The ``k`` most distinctive features of each label, by presence keyness."""
-    feats = shared.features(spark, root)
-    weights = kw.presence_weights(feats, "label", min_docfreq)
-    from lexigroup.operators.keyness import keyness as score
+    """The ``k`` most distinctive features of each label, by presence keyness.
 
-    scores = score(weights, feats.select("label").distinct(), "label", with_p=False)
-    return kw.top_keywords(scores, "label", k).select(
-        "label", "rank", "feature", "chi2", "p", "n_target", "n_reference"
-    )
+    The result is small (k x labels) and feeds collocates, concordance
+    samples and densities, so it is written once per session and input.
+    """
+
+    def build() -> DataFrame:
+        feats = shared.features(spark, root)
+        weights = kw.presence_weights(feats, "label", min_docfreq)
+        from lexigroup.operators.keyness import keyness as score
+
+        scores = score(weights, feats.select("label").distinct(), "label", with_p=False)
+        return kw.top_keywords(scores, "label", k).select(
+            "label", "rank", "feature", "chi2", "p", "n_target", "n_reference"
+        )
+
+    return shared.materialized(spark, root, f"top_keywords_k{k}_df{min_docfreq}", build)
 
 
 def keyword_matrix(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
