@@ -17,6 +17,7 @@ from lexigroup.functions.stats import average_rank, chi2_signed
 from lexigroup.functions.text import col_
 from lexigroup.operators.concordance import hit_positions
 from lexigroup.operators.keyness import keyness
+from lexigroup.operators.segments import SEGMENT_HALO, core_tokens, in_core
 from lexigroup.operators.terms import ranked
 
 
@@ -28,37 +29,48 @@ def window_positions(hits, n, window: int) -> Column:
     return F.array_distinct(F.flatten(spans))
 
 
-def _with_targets(docs: DataFrame, targets: DataFrame, group_col: str) -> DataFrame:
-    """Each document row with the targets of its group, only where a target word occurs."""
+def _with_targets(segs: DataFrame, targets: DataFrame, group_col: str) -> DataFrame:
+    """Each segment row with the targets of its group, only those whose words occur in it."""
     lists = targets.groupBy(group_col).agg(F.collect_list(F.struct("target", "words")).alias("_targets"))
-    joined = docs.join(F.broadcast(lists), group_col, "inner")
-    exploded = joined.select(
-        "doc_id", group_col, "features", F.explode("_targets").alias("_tg")
-    ).select("doc_id", group_col, "features", "_tg.target", "_tg.words")
-    return exploded.where(F.arrays_overlap("features", "words"))
+    joined = segs.join(F.broadcast(lists), group_col, "inner")
+    present = F.filter("_targets", lambda t: F.arrays_overlap(F.col("tokens"), t["words"]))
+    return joined.select(
+        "doc_id", group_col, "start", "core_from", "core_to", "tokens", F.explode(present).alias("_tg")
+    ).select("doc_id", group_col, "start", "core_from", "core_to", "tokens", "_tg.target", "_tg.words")
 
 
-def window_counts(docs: DataFrame, targets: DataFrame, group_col: str, window: int, keep_hits: bool) -> DataFrame:
-    """Per document and target: hit count, window size and the window's features.
+def window_counts(segs: DataFrame, targets: DataFrame, group_col: str, window: int, keep_hits: bool) -> DataFrame:
+    """Per segment and target: hits and window positions counted at core positions only.
 
-    ``docs`` has ``(doc_id, group, features)``; ``targets`` has ``(group,
-    target, words)``.  With ``keep_hits`` false the hit positions are removed
-    from the window (collocates); with true they stay (contrast windows).
+    ``segs`` is a segment table (``operators.segments``) with a group
+    column; ``targets`` has ``(group, target, words)``.  Hits in the halo
+    still open windows into the core, so the counts are those of the whole
+    document.  With ``keep_hits`` false the hits are removed from the
+    window (collocates); with true they stay (contrast windows).
     """
-    rows = _with_targets(docs, targets, group_col)
-    n = F.size("features")
+    if window > SEGMENT_HALO:
+        raise ValueError(f"window must be at most the segment halo ({SEGMENT_HALO})")
+    rows = _with_targets(segs, targets, group_col)
+    n = F.size("tokens")
     step = rows.select(
         "doc_id",
         group_col,
         "target",
-        "features",
-        hit_positions("features", lambda x: F.array_contains(F.col("words"), x)).alias("_hits"),
+        "tokens",
+        "core_from",
+        "core_to",
+        hit_positions("tokens", lambda x: F.array_contains(F.col("words"), x)).alias("_hits"),
     )
-    inside = window_positions("_hits", n, window)
+    inside = F.filter(window_positions("_hits", n, window), lambda p: in_core(p))
     if not keep_hits:
         inside = F.array_except(inside, F.col("_hits"))
     step = step.select(
-        "doc_id", group_col, "target", "features", F.size("_hits").alias("n_hits"), inside.alias("_inside")
+        "doc_id",
+        group_col,
+        "target",
+        "tokens",
+        F.size(F.filter("_hits", lambda p: in_core(p))).alias("n_hits"),
+        inside.alias("_inside"),
     )
     return step.select(
         "doc_id",
@@ -66,12 +78,12 @@ def window_counts(docs: DataFrame, targets: DataFrame, group_col: str, window: i
         "target",
         "n_hits",
         F.size("_inside").alias("n_inside"),
-        F.transform("_inside", lambda p: F.element_at(F.col("features"), p)).alias("inside_features"),
+        F.transform("_inside", lambda p: F.element_at(F.col("tokens"), p)).alias("inside_features"),
     )
 
 
 def collocates(
-    docs: DataFrame,
+    segs: DataFrame,
     targets: DataFrame,
     group_col: str = "label",
     window: int = 10,
@@ -84,10 +96,11 @@ def collocates(
     hits; outside is every position in no window.  ``a`` is the inside count
     of a feature and ``b = group count - a``; totals are inside tokens and
     ``group tokens - inside - hits``.  Keeps ``a > min_count``, then the ``k``
-    highest chi2 (ties by feature), ranked with average ranks.  Output:
+    highest chi2 (ties by feature), ranked with average ranks.  ``segs`` is a
+    segment table of lower-cased features with a group column.  Output:
     ``group, target, feature, chi2, n_inside, n_outside, rank, collocates``.
     """
-    wc = window_counts(docs, targets, group_col, window, keep_hits=False)
+    wc = window_counts(segs, targets, group_col, window, keep_hits=False)
     totals = wc.groupBy(group_col, "target").agg(
         F.sum("n_inside").alias("_in_total"), F.sum("n_hits").alias("_hits_total")
     )
@@ -97,9 +110,11 @@ def collocates(
         .agg(F.count("*").alias("a"))
         .where(F.col("a") > min_count)
     )
-    counted = docs.select(group_col, F.explode("features").alias("feature"))
+    counted = segs.select(group_col, F.explode(core_tokens()).alias("feature"))
     group_counts = counted.groupBy(group_col, "feature").agg(F.count("*").alias("_n_grp"))
-    group_tokens = docs.groupBy(group_col).agg(F.sum(F.size("features")).alias("_grp_tokens"))
+    group_tokens = segs.groupBy(group_col).agg(
+        F.sum(F.col("core_to") - F.col("core_from") + 1).alias("_grp_tokens")
+    )
     joined = (
         a.join(group_counts, [group_col, "feature"], "inner")
         .join(totals, [group_col, "target"], "inner")
@@ -138,6 +153,7 @@ def rank_collocates(scored: DataFrame, by: list[str], k: int) -> DataFrame:
 
 
 def contrast_collocates(
+    segs: DataFrame,
     docs: DataFrame,
     words: list[str],
     group_col: str = "label",
@@ -147,11 +163,13 @@ def contrast_collocates(
     """Within each word's windows, what one group says that the other groups do not.
 
     Windows keep the keyword; weights are document presence inside the
-    window; each word is a slice of one keyness pass over groups.  Output:
-    ``word, group, feature, chi2, n_target, n_reference, group_rel_freq,
+    window (distinct features per document and word, across segments);
+    each word is a slice of one keyness pass over groups.  ``docs`` lists
+    the documents with their group, for group sizes.  Output: ``word,
+    group, feature, chi2, n_target, n_reference, group_rel_freq,
     overall_rel_freq``.
     """
-    spark = docs.sparkSession
+    spark = segs.sparkSession
     word_list = sorted({w.lower() for w in words})
     if not word_list:
         schema = (
@@ -163,12 +181,11 @@ def contrast_collocates(
         group_col,
         F.explode(F.array(*[F.struct(F.lit(w).alias("target"), F.array(F.lit(w)).alias("words")) for w in word_list])).alias("_t"),
     ).select(group_col, "_t.target", "_t.words")
-    wc = window_counts(docs, targets, group_col, window, keep_hits=True)
-    weights = (
-        wc.select(F.col("target").alias("word"), group_col, F.explode(F.array_distinct("inside_features")).alias("feature"))
-        .groupBy("word", group_col, "feature")
-        .agg(F.count("*").alias("a"))
-    )
+    wc = window_counts(segs, targets, group_col, window, keep_hits=True)
+    present = wc.select(
+        "doc_id", F.col("target").alias("word"), group_col, F.explode(F.array_distinct("inside_features")).alias("feature")
+    ).distinct()
+    weights = present.groupBy("word", group_col, "feature").agg(F.count("*").alias("a"))
     groups = weights.select("word", group_col).distinct()
     scores = keyness(weights, groups, group_col, within=["word"], with_p=False)
     top = ranked(scores, ["word", group_col], [F.col("chi2").desc_nulls_last(), F.col("feature").asc()], k)
@@ -188,21 +205,26 @@ def contrast_collocates(
     )
 
 
-def window_pairs(tokens: DataFrame, window: int = 10, tokens_col: str = "tokens") -> DataFrame:
+def window_pairs(segs: DataFrame, window: int = 10) -> DataFrame:
     """Counts of ordered feature pairs at distance 1..window within a document.
 
-    Each pair of positions counts once and is reported in both directions.
-    The pairs at one distance are a zip of the array with itself shifted,
-    so no self-join is needed; partial aggregation folds repeats before the
-    shuffle.
+    ``segs`` is a segment table.  Each pair of positions counts once, in the
+    segment whose core holds its first position, and is reported in both
+    directions.  The pairs at one distance are a zip of the core with the
+    tokens shifted by that distance, so no self-join is needed; partial
+    aggregation folds repeats before the shuffle.
     """
-    t = F.col(tokens_col)
-    step = tokens.select(t.alias("_t"), F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d"))
-    length = F.greatest(F.lit(0), F.size("_t") - F.col("_d"))
+    if window > SEGMENT_HALO:
+        raise ValueError(f"window must be at most the segment halo ({SEGMENT_HALO})")
+    step = segs.select(
+        "tokens", "core_from", "core_to", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d")
+    )
+    core_len = F.greatest(F.lit(0), F.col("core_to") - F.col("core_from") + 1)
     zipped = F.arrays_zip(
-        F.slice("_t", F.lit(1), length).alias("l"), F.slice("_t", F.col("_d") + 1, length).alias("r")
+        F.slice("tokens", F.col("core_from"), core_len).alias("l"),
+        F.slice("tokens", F.col("core_from") + F.col("_d"), core_len).alias("r"),
     )
-    pairs = step.where(F.size("_t") > F.col("_d")).select(F.explode(zipped).alias("_p"))
+    pairs = step.where(core_len > 0).select(F.explode(zipped).alias("_p")).where(F.col("_p.r").isNotNull())
     both = pairs.select(
         F.explode(
             F.array(

@@ -17,17 +17,20 @@ from lexigroup.schemas import FALLBACK_LABEL, LABEL_COLUMNS
 SHEET_KEY = ["collection", "submission_id"]
 
 
-def labels_to_long(sheet: DataFrame, label_cols: list[str] = LABEL_COLUMNS) -> DataFrame:
+def labels_to_long(sheet: DataFrame, label_cols: list[str] = LABEL_COLUMNS, keep=()) -> DataFrame:
     """One row per non-null label cell of each distinct sheet row, with status.
 
     The status of a cell is decided inside its row with array functions, so
     there is no shuffle beyond the de-duplication of repeated sheet rows.
+    ``keep`` names extra columns carried to the output.
     """
+    keep = list(keep)
     rows = sheet.distinct()
     cells = F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).alias("priority")) for c in label_cols])
     vals = F.array(*[F.col(c) for c in label_cols])
     exploded = rows.select(
         *SHEET_KEY,
+        *keep,
         vals.alias("_vals"),
         F.posexplode(cells).alias("_i", "_cell"),
     ).where(F.col("_cell.priority").isNotNull())
@@ -39,6 +42,7 @@ def labels_to_long(sheet: DataFrame, label_cols: list[str] = LABEL_COLUMNS) -> D
     )
     long = exploded.select(
         *SHEET_KEY,
+        *keep,
         F.col("_cell.label").alias("label"),
         F.col("_cell.priority").cast("int").alias("priority"),
         status.alias("status"),
@@ -46,6 +50,7 @@ def labels_to_long(sheet: DataFrame, label_cols: list[str] = LABEL_COLUMNS) -> D
     all_blank = F.forall(vals, lambda v: v.isNull())
     fallback = rows.where(all_blank).select(
         *SHEET_KEY,
+        *keep,
         F.lit(FALLBACK_LABEL).alias("label"),
         F.lit(1).cast("int").alias("priority"),
         F.lit("accepted").alias("status"),

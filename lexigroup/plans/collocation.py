@@ -20,8 +20,8 @@ FAMILIES = {
 COOCCURRENCE_PROBES = ["equity", "fair", "fairness", "justice", "just", "rights", "unfair"]
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return shared.features(spark, root).select("doc_id", "label", "features")
+def _segs(spark: SparkSession, root: str) -> DataFrame:
+    return shared.segments(spark, root, "features")
 
 
 def collocates(spark: SparkSession, root: str, window: int = 10, k: int = 10) -> DataFrame:
@@ -29,7 +29,7 @@ def collocates(spark: SparkSession, root: str, window: int = 10, k: int = 10) ->
     targets = keyword_jobs.top_keywords(spark, root).select(
         "label", F.col("feature").alias("target"), F.array(F.col("feature")).alias("words")
     )
-    out = coll.collocates(_docs(spark, root), targets, "label", window, k)
+    out = coll.collocates(_segs(spark, root), targets, "label", window, k)
     return out.select(
         "label", F.col("target").alias("keyword"), "feature", "chi2", "n_inside", "n_outside", "rank", "collocates"
     )
@@ -37,9 +37,10 @@ def collocates(spark: SparkSession, root: str, window: int = 10, k: int = 10) ->
 
 def family_collocates(spark: SparkSession, root: str, window: int = 10, k: int = 20) -> DataFrame:
     """Collocates of word families for the whole corpus ('all') and for each label."""
-    docs = _docs(spark, root)
-    scoped = docs.select(
-        "doc_id", F.explode(F.array(F.lit("all"), F.col("label"))).alias("scope"), "features"
+    segs = _segs(spark, root)
+    scoped = segs.select(
+        "doc_id", F.explode(F.array(F.lit("all"), F.col("label"))).alias("scope"),
+        "start", "core_from", "core_to", "tokens",
     )
     fams = F.array(*[F.struct(F.lit(n).alias("target"), F.array(*[F.lit(w) for w in ws]).alias("words")) for n, ws in FAMILIES.items()])
     targets = scoped.select("scope").distinct().select("scope", F.explode(fams).alias("_f")).select(
@@ -54,7 +55,8 @@ def contrast_collocates(spark: SparkSession, root: str, window: int = 10, k: int
     from lexigroup.session import small_values
 
     words = small_values(keyword_jobs.salient_keywords(spark, root), "word", 100_000)
-    return coll.contrast_collocates(_docs(spark, root), words, "label", window, k)
+    docs = shared.corpus(spark, root).select("doc_id", "label")
+    return coll.contrast_collocates(_segs(spark, root), docs, words, "label", window, k)
 
 
 def _cooc_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ def _cooc_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def window_cooccurrence(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Ordered feature pairs within ``window`` tokens, counted across the corpus."""
-    return coll.window_pairs(_cooc_tokens(spark, root), window)
+    return coll.window_pairs(shared.segments(spark, root, "cooccurrence"), window)
 
 
 def top_cooccurring(spark: SparkSession, root: str, k: int = 10, min_count: int = 10) -> DataFrame:

@@ -112,11 +112,20 @@ def accepted_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Label columns of the built documents, refreshed from the sheet."""
+    """Label columns of the built documents, refreshed from the sheet.
+
+    The label columns live in their own table beside the documents
+    (``corpus/document_labels_wide``, partitioned by collection), keyed by
+    document; a refresh rewrites only that table, so text is never
+    re-extracted or rewritten.
+    """
     docs = documents(spark, root).select("collection", "id")
-    return lab.apply_labels(docs, accepted_labels(spark, root)).select(
+    wide = lab.apply_labels(docs, accepted_labels(spark, root)).select(
         "collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL
     )
+    out = work_path(spark, root, "corpus", "document_labels_wide")
+    sinks.write_partitions(wide, out, "collection")
+    return spark.read.parquet(out).select("collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL)
 
 
 def labelled_corpus_from(docs: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -215,13 +224,9 @@ def validate_tables(manifest: DataFrame, blocks: DataFrame, sheet: DataFrame, ca
         F.lit("duplicate_key").alias("rule"), F.lit("manifest_rows").alias("source_table"), key.alias("key"),
         F.lit(None).cast("string").alias("detail"), F.col("_rows").alias("n"),
     )
-    rep_m = (
-        manifest.groupBy(*manifest.columns).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-        .groupBy("collection", "id").agg(F.sum("_copies").alias("n"))
-        .select(
-            F.lit("repeated_row").alias("rule"), F.lit("manifest_rows").alias("source_table"), key.alias("key"),
-            F.lit(None).cast("string").alias("detail"), "n",
-        )
+    rep_m = m.where((F.col("_distinct") == 1) & (F.col("_rows") > 1)).select(
+        F.lit("repeated_row").alias("rule"), F.lit("manifest_rows").alias("source_table"), key.alias("key"),
+        F.lit(None).cast("string").alias("detail"), F.col("_rows").alias("n"),
     )
     s = rows_by_key(sheet, ["collection", "submission_id"])
     skey = F.concat_ws(" ", "collection", "submission_id")
@@ -229,13 +234,9 @@ def validate_tables(manifest: DataFrame, blocks: DataFrame, sheet: DataFrame, ca
         F.lit("duplicate_key").alias("rule"), F.lit("label_sheet").alias("source_table"), skey.alias("key"),
         F.lit(None).cast("string").alias("detail"), F.col("_rows").alias("n"),
     )
-    rep_s = (
-        sheet.groupBy(*sheet.columns).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-        .groupBy("collection", "submission_id").agg(F.sum("_copies").alias("n"))
-        .select(
-            F.lit("repeated_row").alias("rule"), F.lit("label_sheet").alias("source_table"), skey.alias("key"),
-            F.lit(None).cast("string").alias("detail"), "n",
-        )
+    rep_s = s.where((F.col("_distinct") == 1) & (F.col("_rows") > 1)).select(
+        F.lit("repeated_row").alias("rule"), F.lit("label_sheet").alias("source_table"), skey.alias("key"),
+        F.lit(None).cast("string").alias("detail"), F.col("_rows").alias("n"),
     )
     fmt = manifest.where(~F.col("format").isin(KNOWN_FORMATS)).groupBy("collection", "id", "format").agg(
         F.count("*").alias("n")
@@ -282,23 +283,20 @@ def validate_tables(manifest: DataFrame, blocks: DataFrame, sheet: DataFrame, ca
         F.lit("bad_page_range").alias("rule"), F.lit("manifest_rows").alias("source_table"), key.alias("key"),
         "detail", "n",
     )
-    long = lab.labels_to_long(sheet)
-    counts = sheet.groupBy(*sheet.columns).agg(F.count("*").alias("_copies"))
-    cells = lab.labels_to_long(counts.drop("_copies"))
-    # Each distinct sheet row may stand for several input rows; weight by copies.
-    weighted = cells.join(
-        counts.select("collection", "submission_id", "_copies").groupBy("collection", "submission_id").agg(
-            F.sum("_copies").alias("_copies")
-        ),
-        ["collection", "submission_id"],
-    )
-    del long
-    sheet_rules = weighted.where(F.col("status").isin("out_of_range", "repeated_priority")).groupBy(
-        "status", "collection", "submission_id", "label", "priority"
+    # Cell rules are judged once per distinct sheet row; n counts the input
+    # rows (copies included) that show a given offending value.
+    copies = sheet.groupBy(*sheet.columns).agg(F.count("*").alias("_copies"))
+    row_id = F.sha2(F.to_json(F.struct(*[F.col(c) for c in sheet.columns])), 256)
+    with_id = copies.withColumn("_row", row_id)
+    cells = lab.labels_to_long(with_id.drop("_copies"), keep=["_row"])
+    bad = cells.where(F.col("status").isin("out_of_range", "repeated_priority")).select(
+        "_row", "status", "collection", "submission_id", F.col("priority").cast("string").alias("detail")
+    ).distinct()
+    sheet_rules = bad.join(with_id.select("_row", "_copies"), "_row").groupBy(
+        "status", "collection", "submission_id", "detail"
     ).agg(F.sum("_copies").alias("n")).select(
         F.col("status").alias("rule"), F.lit("label_sheet").alias("source_table"), skey.alias("key"),
-        F.concat(F.col("label"), F.lit("="), F.col("priority").cast("string")).alias("detail"),
-        F.col("n").cast("long").alias("n"),
+        "detail", F.col("n").cast("long").alias("n"),
     )
     parts = [dup_m, rep_m, dup_s, rep_s, fmt, unk_m, unk_b, unk_s, orphan, decode, pages, sheet_rules]
     out = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])

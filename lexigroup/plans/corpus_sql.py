@@ -208,3 +208,65 @@ DISTINCT_MANIFEST_ROWS = """
 SELECT DISTINCT collection, id, submitter, submission_url, format, attachment_urls, page_start, page_end
 FROM manifest_rows
 """
+
+_SHEET_CELLS = " UNION ALL ".join(
+    f"SELECT rid, collection, submission_id, copies, {i} AS i, {c} AS priority FROM sc"
+    for i, c in enumerate(
+        ["environmental", "regional", "consumptive", "research", "firstnations", "resourcemanagers",
+         "government", "commercialnon", "electedrep"],
+        start=1,
+    )
+)
+
+RULE_VIOLATIONS = f"""
+WITH mc AS (SELECT *, count(*) AS copies FROM manifest_rows GROUP BY ALL),
+mk AS (SELECT collection, id, count(*) AS distinct_rows, sum(copies) AS n FROM mc GROUP BY collection, id),
+sc0 AS (SELECT *, count(*) AS copies FROM label_sheet GROUP BY ALL),
+sc AS (SELECT *, row_number() OVER () AS rid FROM sc0),
+sk AS (SELECT collection, submission_id, count(*) AS distinct_rows, sum(copies) AS n FROM sc GROUP BY 1, 2),
+cells AS (SELECT * FROM ({_SHEET_CELLS}) WHERE priority IS NOT NULL),
+judged AS (
+  SELECT c.*, CASE
+      WHEN c.priority NOT BETWEEN 1 AND 3 THEN 'out_of_range'
+      WHEN EXISTS (SELECT 1 FROM cells e WHERE e.rid = c.rid AND e.i < c.i AND e.priority = c.priority)
+        THEN 'repeated_priority'
+      ELSE 'accepted' END AS status
+  FROM cells c
+),
+cell_rules AS (
+  SELECT DISTINCT rid, collection, submission_id, copies, status, CAST(priority AS VARCHAR) AS detail
+  FROM judged WHERE status <> 'accepted'
+),
+cat AS (SELECT collection FROM inquiry_catalogue),
+all_rules AS (
+  SELECT 'duplicate_key' AS rule, 'manifest_rows' AS source_table, collection || ' ' || id AS key,
+         CAST(NULL AS VARCHAR) AS detail, n FROM mk WHERE distinct_rows > 1
+  UNION ALL SELECT 'repeated_row', 'manifest_rows', collection || ' ' || id, NULL, n
+            FROM mk WHERE distinct_rows = 1 AND n > 1
+  UNION ALL SELECT 'duplicate_key', 'label_sheet', collection || ' ' || submission_id, NULL, n
+            FROM sk WHERE distinct_rows > 1
+  UNION ALL SELECT 'repeated_row', 'label_sheet', collection || ' ' || submission_id, NULL, n
+            FROM sk WHERE distinct_rows = 1 AND n > 1
+  UNION ALL SELECT 'unknown_format', 'manifest_rows', collection || ' ' || id, format, count(*)
+            FROM manifest_rows WHERE format NOT IN {KNOWN_FORMATS_SQL} GROUP BY collection, id, format
+  UNION ALL SELECT 'unknown_collection', 'manifest_rows', collection || ' ' || id, collection, count(*)
+            FROM manifest_rows WHERE collection NOT IN (SELECT collection FROM cat) GROUP BY collection, id
+  UNION ALL SELECT 'unknown_collection', 'page_blocks', collection || ' ' || submission_id, collection, count(*)
+            FROM page_blocks WHERE collection NOT IN (SELECT collection FROM cat) GROUP BY collection, submission_id
+  UNION ALL SELECT 'unknown_collection', 'label_sheet', collection || ' ' || submission_id, collection, count(*)
+            FROM label_sheet WHERE collection NOT IN (SELECT collection FROM cat) GROUP BY collection, submission_id
+  UNION ALL SELECT 'orphan_block', 'page_blocks', collection || ' ' || submission_id, NULL, count(*)
+            FROM page_blocks b
+            WHERE NOT EXISTS (SELECT 1 FROM manifest_rows m WHERE m.collection = b.collection AND m.id = b.submission_id)
+            GROUP BY collection, submission_id
+  UNION ALL SELECT 'decode_error', 'page_blocks', collection || ' ' || submission_id, error, count(*)
+            FROM page_blocks WHERE error IS NOT NULL GROUP BY collection, submission_id, error
+  UNION ALL SELECT 'bad_page_range', 'manifest_rows', collection || ' ' || id,
+                   concat_ws('-', CAST(page_start AS VARCHAR), CAST(page_end AS VARCHAR)), count(*)
+            FROM manifest_rows WHERE page_start > page_end OR page_start < 0 OR page_end < 0
+            GROUP BY collection, id, concat_ws('-', CAST(page_start AS VARCHAR), CAST(page_end AS VARCHAR))
+  UNION ALL SELECT status, 'label_sheet', collection || ' ' || submission_id, detail, sum(copies)
+            FROM cell_rules GROUP BY status, collection, submission_id, detail
+)
+SELECT rule, source_table, key, detail, CAST(n AS BIGINT) AS n FROM all_rules
+"""

@@ -80,3 +80,24 @@ def tokens_with(spark: SparkSession, root: str, preset: str, name: str | None =
         return c.select("doc_id", "label", "collection", tokenize("text", preset).alias("tokens"))
 
     return materialized(spark, root, name or f"tokens_{preset}", build)
+
+
+def segments(spark: SparkSession, root: str, preset: str = "features") -> DataFrame:
+    """Overlapping token segments of every corpus document, written once per session.
+
+    ``preset`` is ``features`` (lower-cased statistics tokens) or a
+    tokenising preset.  Rows are hash-partitioned on (document, segment)
+    before writing, so the segments of one very long document land in many
+    files and later window jobs read them in parallel.
+    """
+    from lexigroup.operators.segments import segment
+
+    def build() -> DataFrame:
+        if preset == "features":
+            base = features(spark, root).select("doc_id", "label", "collection", F.col("features").alias("tokens"))
+        else:
+            base = tokens_with(spark, root, preset)
+        segs = segment(base, keys=("doc_id", "label", "collection"))
+        return segs.repartition("doc_id", "seg")
+
+    return materialized(spark, root, f"segments_{preset}", build)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigroup.functions.stats import chi2_signed
-from lexigroup.operators import collocation, concordance, topics, web
+from lexigroup.operators import collocation, concordance, segments, topics, web
 
 WORDS = ["water", "fair", "river", "plan", "basin", "town", "farm", "flow", "just", "the"]
 
@@ -65,14 +65,16 @@ def brute_collocates(docs, targets, window, k, min_count):
     return out
 
 
-def test_collocates_match_brute_force(spark):
+@pytest.mark.parametrize("size", [5, 7, 4096])
+def test_collocates_match_brute_force(spark, size):
     docs = _corpus()
     df = spark.createDataFrame(docs, "doc_id string, label string, features array<string>")
+    segs = segments.segment(df, keys=("doc_id", "label"), tokens_col="features", size=size, halo=4)
     targets = [(g, w, [w]) for g in ("g1", "g2", "g3") for w in ("water", "fair")]
     tdf = spark.createDataFrame(targets, "label string, target string, words array<string>")
     got = {
         (r["label"], r["target"], r["feature"]): (r["chi2"], r["n_inside"], r["n_outside"])
-        for r in collocation.collocates(df, tdf, "label", 3, 5, 2).collect()
+        for r in collocation.collocates(segs, tdf, "label", 3, 5, 2).collect()
     }
     want = brute_collocates(docs, targets, 3, 5, 2)
     assert set(got) == set(want)
@@ -81,10 +83,12 @@ def test_collocates_match_brute_force(spark):
         assert got[key][0] == pytest.approx(chi2)
 
 
-def test_window_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("size", [3, 9, 4096])
+def test_window_pairs_match_brute_force(spark, size):
     docs = _corpus(seed=3, n_docs=15)
     df = spark.createDataFrame([(d, f) for d, _, f in docs], "doc_id string, tokens array<string>")
-    got = {(r["feature"], r["neighbour"]): r["n"] for r in collocation.window_pairs(df, 4).collect()}
+    segs = segments.segment(df, size=size, halo=6)
+    got = {(r["feature"], r["neighbour"]): r["n"] for r in collocation.window_pairs(segs, 4).collect()}
     want = Counter()
     for _, _, t in docs:
         for i in range(len(t)):

@@ -29,6 +29,7 @@ CASES = [
     ("strip_boilerplate", corpus.strip_boilerplate, corpus_sql.BOILERPLATE_DECISIONS),
     ("dedupe_images", corpus.dedupe_images, corpus_sql.FIRST_IMAGE_OCCURRENCES),
     ("export_manifest", corpus.export_manifest, corpus_sql.DISTINCT_MANIFEST_ROWS),
+    ("validate_corpus", corpus.validate_corpus, corpus_sql.RULE_VIOLATIONS),
     ("tokenize_corpus", keywords.tokenize_corpus, keywords_sql.TOKENIZED_CORPUS),
     ("keyness", keywords.keyness, keywords_sql.KEYNESS),
     ("top_keywords", keywords.top_keywords, keywords_sql.TOP_KEYWORDS),
@@ -61,7 +62,7 @@ CASES = [
 # Dirty inputs (nulls, repeated rows and keys) for the jobs that clean them.
 DIRTY = {
     "build_corpus", "import_labels", "labels_to_long", "labelled_corpus", "filter_pages",
-    "strip_boilerplate", "dedupe_images", "match_posts", "post_counts", "top_keywords",
+    "strip_boilerplate", "dedupe_images", "match_posts", "validate_corpus", "post_counts", "top_keywords",
 }
 
 

@@ -128,3 +128,23 @@ def test_complete_linkage_cut():
     order, history = similarity.complete_linkage(keys, dist)
     assert sorted(order) == keys
     assert similarity.cut_tree(4, history, 2) == [1, 1, 2, 2]
+
+
+def test_manifest_csv_round_trip(spark, tmp_path):
+    from lexigroup.sources import sinks
+
+    # Made-up manifest rows with quotes, commas, pipes and missing page bounds.
+    rows = [
+        ("c1", "12", 'Ann "Bo" Vale, Inc', "https://x.example.gov/a.pdf", "pdf", "https://x.example.gov/b.pdf|https://x.example.gov/c.pdf", None, None),
+        ("c1", "DR3", "", "", "", "", 0, 4),
+        ("c2", "7a", "Name withheld", "https://x.example.gov/7a.txt", "txt", "", 2, None),
+    ]
+    schema = ("collection string, id string, submitter string, submission_url string, format string, "
+              "attachment_urls string, page_start long, page_end long")
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "manifests")
+    sinks.write_manifest(df, path)
+    back = sinks.read_manifest(spark, path)
+    assert sorted(map(tuple, back.select(*df.columns).collect()), key=str) == sorted(rows, key=str)
+    text = "".join(open(p).read() for p in __import__("glob").glob(path + "/collection=c1/*.csv"))
+    assert text.splitlines()[0] == '"id","submitter","submission_url","format","attachment_urls","page_start","page_end"'
