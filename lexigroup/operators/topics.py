@@ -355,8 +355,12 @@ def topic_coherence(phi: DataFrame, counts: DataFrame, n: int = 10) -> DataFrame
         F.try_divide(F.log(pij / (pi * pj)), -F.log(pij))
     )
     umass = F.log((F.col("_dij") + 1.0) / F.col("_dj"))
-    return scored.groupBy("topic").agg(F.sum(umass).alias("umass"), F.avg(npmi).alias("npmi")).select(
-        F.col("topic").cast("int").alias("topic"), "umass", "npmi"
+    per_topic = scored.groupBy("topic").agg(F.sum(umass).alias("umass"), F.avg(npmi).alias("npmi"))
+    # A topic with a single top word has no pairs: an empty sum (0) and no mean.
+    return (
+        top.select("topic").distinct()
+        .join(per_topic, "topic", "left")
+        .select(F.col("topic").cast("int").alias("topic"), F.coalesce("umass", F.lit(0.0)).alias("umass"), "npmi")
     )
 
 
