@@ -98,13 +98,15 @@ def test_window_pairs_match_brute_force(spark, size):
     assert got == dict(want)
 
 
-def test_kwic_sample_takes_exact_quota_of_real_hits(spark):
+@pytest.mark.parametrize("size", [6, 4096])
+def test_kwic_sample_takes_exact_quota_of_real_hits(spark, size):
     docs = _corpus(seed=11)
     toks = spark.createDataFrame([(d, f) for d, _, f in docs], "doc_id string, tokens array<string>")
+    segs = segments.segment(toks, size=size, halo=3)
     words = spark.createDataFrame([("water",), ("fair",), ("absent",)], "word string")
-    hits = concordance.word_hits(toks, words)
+    hits = concordance.word_hits(segs, words)
     sampled = concordance.sample_hits(hits.select("word", "doc_id", "pos"), ["word"], 4, seed=5)
-    lines = concordance.context_for(sampled, toks, 2).collect()
+    lines = concordance.context_for(sampled, segs, 2, size=size).collect()
     by_doc = {d: f for d, _, f in docs}
     per_word = Counter(r["word"] for r in lines)
     total = Counter(x for _, _, f in docs for x in f)
@@ -190,3 +192,31 @@ def test_page_reader_on_made_up_listing(spark):
     assert art["body"] == "First para"
     names = [r["name"] for r in web.section_links(pages).orderBy("pos").collect()]
     assert names == ["Ann & Bo", "Ann & Bo - Attachment 1"]
+
+
+@pytest.mark.parametrize("size", [5, 4096])
+def test_kwic_lines_match_brute_force(spark, size):
+    docs = _corpus(seed=13)
+    toks = spark.createDataFrame([(d, f) for d, _, f in docs], "doc_id string, tokens array<string>")
+    segs = segments.segment(toks, size=size, halo=3)
+    got = sorted(
+        (r["doc_id"], r["pos"], r["pattern"], r["pre"], r["keyword"], r["post"])
+        for r in concordance.kwic(segs, concordance.glob_patterns(["fa*", "water"]), 3).collect()
+    )
+    want = []
+    for d, _, t in docs:
+        for i, x in enumerate(t):
+            for pat, ok in (("fa*", x.startswith("fa")), ("water", x == "water")):
+                if ok:
+                    want.append((d, i + 1, pat, " ".join(t[max(0, i - 3): i]), x, " ".join(t[i + 1: i + 4])))
+    assert got == sorted(want)
+    near = sorted(
+        (r["doc_id"], r["pos"]) for r in concordance.kwic_near(segs, ["water"], ["fair"], 3).collect()
+    )
+    want_near = sorted(
+        (d, i + 1)
+        for d, _, t in docs
+        for i, x in enumerate(t)
+        if x == "fair" and any(y == "water" and abs(j - i) <= 3 for j, y in enumerate(t))
+    )
+    assert near == want_near
