@@ -270,3 +270,35 @@ all_rules AS (
 )
 SELECT rule, source_table, key, detail, CAST(n AS BIGINT) AS n FROM all_rules
 """
+
+_LABEL_PIVOT = ",\n".join(
+    f"  max(CASE WHEN a.label = '{c}' THEN a.priority END) AS {c}"
+    for c in ["environmental", "regional", "consumptive", "research", "firstnations", "resourcemanagers",
+              "government", "commercialnon", "electedrep", "notcategorisable"]
+)
+
+REFRESHED_LABEL_COLUMNS = f"""
+WITH {CORPUS_CTES}
+SELECT d.collection, d.id,
+{_LABEL_PIVOT}
+FROM documents d LEFT JOIN accepted a ON a.collection = d.collection AND a.submission_id = d.id
+GROUP BY d.collection, d.id
+"""
+
+LABEL_SHEET_EXPORT = f"""
+WITH {CORPUS_CTES},
+wide AS (
+  SELECT d.collection, d.id,
+{_LABEL_PIVOT}
+  FROM documents d LEFT JOIN accepted a ON a.collection = d.collection AND a.submission_id = d.id
+  GROUP BY d.collection, d.id
+)
+SELECT d.collection, d.id AS submission_id,
+       CASE WHEN d.format = '' THEN d.collection || '/' || d.id ELSE d.collection || '/' || d.id || '.' || d.format END
+         AS filepath,
+       d.url, d.author AS submitter, d.author_normalised AS submitter_normalised,
+       CAST(NULL AS VARCHAR) AS submitter_canonical,
+       w.environmental, w.regional, w.consumptive, w.research, w.firstnations, w.resourcemanagers,
+       w.government, w.commercialnon, w.electedrep
+FROM documents d JOIN wide w USING (collection, id)
+"""

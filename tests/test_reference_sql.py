@@ -4,6 +4,7 @@ import pytest
 
 import oracle
 from lexigroup.plans import (
+    collocation,
     concordance,
     concordance_sql,
     corpus,
@@ -30,6 +31,11 @@ CASES = [
     ("dedupe_images", corpus.dedupe_images, corpus_sql.FIRST_IMAGE_OCCURRENCES),
     ("export_manifest", corpus.export_manifest, corpus_sql.DISTINCT_MANIFEST_ROWS),
     ("validate_corpus", corpus.validate_corpus, corpus_sql.RULE_VIOLATIONS),
+    ("refresh_labels", corpus.refresh_labels, corpus_sql.REFRESHED_LABEL_COLUMNS),
+    ("export_label_sheet", corpus.export_label_sheet, corpus_sql.LABEL_SHEET_EXPORT),
+    ("window_cooccurrence", collocation.window_cooccurrence, keywords_sql.WINDOW_COOCCURRENCE),
+    ("top_cooccurring", collocation.top_cooccurring, keywords_sql.TOP_COOCCURRING),
+    ("keyword_sensitivity", keywords.keyword_sensitivity, keywords_sql.SENSITIVITY_TOP_KEYWORDS),
     ("tokenize_corpus", keywords.tokenize_corpus, keywords_sql.TOKENIZED_CORPUS),
     ("keyness", keywords.keyness, keywords_sql.KEYNESS),
     ("top_keywords", keywords.top_keywords, keywords_sql.TOP_KEYWORDS),
@@ -89,3 +95,22 @@ def test_matches_reference_sql(spark, data_root, name, job, sql):
 )
 def test_matches_reference_sql_on_dirty_rows(spark, odd_root, name, job, sql):
     _check(spark, odd_root, job, sql, name)
+
+
+def test_approximate_monthly_counts_are_within_bounds(spark, data_root):
+    exact = {(r["year"], r["month"]): r for r in posts.post_counts(spark, data_root).where("grain = 'month'").collect()}
+    approx = posts.approx_post_counts(spark, data_root).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r["year"], r["month"])]
+        for m in ("total", "num_rt", "num_not_rt"):
+            assert r[m] == e[m]
+        for m in ("num_unique", "num_unique_users"):
+            bound = 2 if e[m] < 100 else 0.02 * e[m]
+            assert abs(r[m] - e[m]) <= bound
+
+
+def test_label_sheet_is_sorted_by_normalised_author(spark, data_root):
+    rows = corpus.export_label_sheet(spark, data_root).collect()
+    keys = [(r["submitter_normalised"], r["collection"], r["submission_id"]) for r in rows]
+    assert keys == sorted(keys)
