@@ -12,16 +12,14 @@ from lexigroup.operators.terms import ranked
 from lexigroup.session import small_rows, small_values
 
 
-def presence_weights(features: DataFrame, group_col: str, min_docfreq: int, within=()) -> DataFrame:
+def presence_weights(counts: DataFrame, group_col: str, min_docfreq: int, within=()) -> DataFrame:
     """Document presence summed per (group, feature), trimmed by document frequency.
 
-    ``features`` has one row per document with an array ``features``.  The
-    presence of a feature in a document is decided inside the row
-    (``array_distinct``), so only (group, feature) partial counts shuffle.
+    ``counts`` has one row per (document, feature) used, so presence is a
+    row count; only (group, feature) partial counts shuffle.
     """
     within = list(within)
-    pres = features.select(*within, group_col, F.explode(F.array_distinct("features")).alias("feature"))
-    a = pres.groupBy(*within, group_col, "feature").agg(F.count("*").alias("a"))
+    a = counts.groupBy(*within, group_col, "feature").agg(F.count("*").alias("a"))
     return trim_by_docfreq(a, min_docfreq, within)
 
 
@@ -53,13 +51,15 @@ def top_keywords(scores: DataFrame, group_col: str = "label", k: int = 50, withi
     return out
 
 
-def keyness_by_presence(features: DataFrame, group_col: str = "label", min_docfreq: int = 10) -> DataFrame:
-    weights = presence_weights(features, group_col, min_docfreq)
-    groups = features.select(group_col).distinct()
-    return keyness(weights, groups, group_col)
+def keyness_by_presence(counts: DataFrame, docs: DataFrame, group_col: str = "label", min_docfreq: int = 10) -> DataFrame:
+    """Keyness of every kept feature for every group of ``docs`` on document presence."""
+    weights = presence_weights(counts, group_col, min_docfreq)
+    return keyness(weights, docs.select(group_col).distinct(), group_col)
 
 
-def keyword_matrix(features: DataFrame, variables=("label", "collection"), min_docfreq: int = 10, k: int = 50) -> DataFrame:
+def keyword_matrix(
+    counts: DataFrame, docs: DataFrame, variables=("label", "collection"), min_docfreq: int = 10, k: int = 50
+) -> DataFrame:
     """Keyness of every group of every variable under presence and count weights.
 
     The variable and the weighting become slice keys, so all four slices are
@@ -67,30 +67,13 @@ def keyword_matrix(features: DataFrame, variables=("label", "collection"), min_d
     in some (slice, group) is at most ``k``; every slice's row is reported for
     selected features.
     """
-    rows = []
+    docfreq = counts.groupBy("feature").agg(F.count("*").alias("docfreq"))
+    kept = counts.join(docfreq.where(F.col("docfreq") >= min_docfreq).select("feature"), "feature", "left_semi")
+    stacked = None
     for v in variables:
-        rows.append(
-            features.select(
-                F.lit(v).alias("variable"),
-                F.col(v).cast("string").alias("grp"),
-                "doc_id",
-                "features",
-            )
-        )
-    stacked = rows[0]
-    for r in rows[1:]:
-        stacked = stacked.unionByName(r)
-    counts = (
-        stacked.select("variable", "grp", "doc_id", F.explode("features").alias("feature"))
-        .groupBy("variable", "grp", "doc_id", "feature")
-        .agg(F.count("*").alias("n"))
-    )
-    docfreq = counts.where(F.col("variable") == variables[0]).groupBy("feature").agg(
-        F.count("*").alias("docfreq")
-    )
-    kept = docfreq.where(F.col("docfreq") >= min_docfreq).select("feature")
-    counts = counts.join(kept, "feature", "left_semi")
-    by_group = counts.groupBy("variable", "grp", "feature").agg(
+        part = kept.select(F.lit(v).alias("variable"), F.col(v).cast("string").alias("grp"), "feature", "n")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    by_group = stacked.groupBy("variable", "grp", "feature").agg(
         F.count("*").alias("presence"), F.sum("n").alias("count")
     )
     weights = by_group.select(
@@ -100,11 +83,11 @@ def keyword_matrix(features: DataFrame, variables=("label", "collection"), min_d
             F.struct(F.lit("count").alias("weighting"), F.col("count").alias("a")),
         )).alias("_w"),
     ).select("variable", F.col("_w.weighting").alias("weighting"), "grp", "feature", F.col("_w.a").cast("long").alias("a"))
-    groups = stacked.select("variable", "grp").distinct().select(
-        "variable",
-        F.explode(F.array(F.lit("presence"), F.lit("count"))).alias("weighting"),
-        "grp",
-    )
+    group_rows = None
+    for v in variables:
+        part = docs.select(F.lit(v).alias("variable"), F.col(v).cast("string").alias("grp")).distinct()
+        group_rows = part if group_rows is None else group_rows.unionByName(part)
+    groups = group_rows.select("variable", F.explode(F.array(F.lit("presence"), F.lit("count"))).alias("weighting"), "grp")
     scores = keyness(weights, groups, "grp", within=["variable", "weighting"], with_p=False)
     scored = ranked(
         scores,
@@ -121,7 +104,8 @@ def keyword_matrix(features: DataFrame, variables=("label", "collection"), min_d
 
 
 def keyword_sensitivity(
-    features: DataFrame,
+    counts: DataFrame,
+    docs: DataFrame,
     folds: DataFrame,
     group_col: str = "label",
     min_docfreq: int = 10,
@@ -130,10 +114,10 @@ def keyword_sensitivity(
     """Top keywords with each fold of collections held out, beside the original.
 
     ``folds`` lists ``(fold, collection)`` pairs held out; a fold with no
-    pairs (the original) is given as ``collection`` NULL.  Counts are made
-    once per (collection, group, feature); each fold then keeps the rows of
-    the collections it does not hold out, so the fold becomes a slice key of
-    one keyness pass rather than a loop of separate runs.
+    pairs (the original) is given as ``collection`` NULL.  Presence is
+    counted once per (collection, group, feature); each fold then keeps the
+    rows of the collections it does not hold out, so the fold becomes a
+    slice key of one keyness pass rather than a loop of separate runs.
     """
     fold_rows = small_rows(folds.select("fold", "collection").distinct(), 100_000)
     fold_names = sorted({r["fold"] for r in fold_rows})
@@ -142,14 +126,13 @@ def keyword_sensitivity(
         held.setdefault(r["fold"], set())
         if r["collection"] is not None:
             held[r["fold"]].add(r["collection"])
-    collections = small_values(features, "collection")
+    collections = small_values(docs, "collection")
     keep_map = []
     for c in sorted(collections):
         kept_in = [f for f in sorted(fold_names) if c not in held[f]]
         keep_map += [F.lit(c), F.array(*[F.lit(f) for f in kept_in]) if kept_in else F.array().cast("array<string>")]
     folds_of = F.element_at(F.create_map(*keep_map), F.col("collection")) if keep_map else F.array().cast("array<string>")
-    pres = features.select("collection", group_col, F.explode(F.array_distinct("features")).alias("feature"))
-    base = pres.groupBy("collection", group_col, "feature").agg(F.count("*").alias("a"))
+    base = counts.groupBy("collection", group_col, "feature").agg(F.count("*").alias("a"))
     per_fold = (
         base.select(F.explode(folds_of).alias("fold"), group_col, "feature", "a")
         .groupBy("fold", group_col, "feature")
@@ -157,7 +140,7 @@ def keyword_sensitivity(
     )
     weights = trim_by_docfreq(per_fold, min_docfreq, ["fold"])
     groups = (
-        features.select("collection", group_col).distinct()
+        docs.select("collection", group_col).distinct()
         .select(F.explode(folds_of).alias("fold"), group_col)
         .distinct()
     )
@@ -167,18 +150,23 @@ def keyword_sensitivity(
     )
 
 
-def keyword_density(features: DataFrame, words: DataFrame, group_col: str = "label") -> DataFrame:
+def keyword_density(counts: DataFrame, docs: DataFrame, words: DataFrame, group_col: str = "label") -> DataFrame:
     """Percentage of each group's documents that use each chosen word, zeros included.
 
-    ``words`` is a small list (``word``); documents are filtered to those
-    words before any shuffle, and the group x word grid comes from a literal
-    list of the groups.
+    ``words`` is a small list (``word``, bounded by top-k x groups); count
+    rows are filtered to those words before any shuffle, and the group x
+    word grid comes from a literal list of the groups.  Group sizes count
+    every document, empty ones included.
     """
     w = F.broadcast(words.select("word").distinct())
-    pres = features.select(group_col, F.explode(F.array_distinct("features")).alias("word"))
-    used = pres.join(w, "word", "left_semi").groupBy(group_col, "word").agg(F.count("*").alias("n_docs"))
-    sizes = features.groupBy(group_col).agg(F.count("*").alias("_docs"))
-    lookup = groups_per_slice(features.select(group_col).distinct(), group_col)
+    used = (
+        counts.select(group_col, F.col("feature").alias("word"))
+        .join(w, "word", "left_semi")
+        .groupBy(group_col, "word")
+        .agg(F.count("*").alias("n_docs"))
+    )
+    sizes = docs.groupBy(group_col).agg(F.count("*").alias("_docs"))
+    lookup = groups_per_slice(docs.select(group_col).distinct(), group_col)
     grid = words.select("word").distinct().withColumn(group_col, F.explode(lookup))
     return (
         grid.join(used, [group_col, "word"], "left")

@@ -177,16 +177,14 @@ def _channel_rank(c: Column) -> Column:
     return expr.otherwise(len(CHANNEL_ORDER))
 
 
-def assemble_text(blocks: DataFrame) -> DataFrame:
-    """Join kept blocks into one text per document, in reading order.
+def page_texts(blocks: DataFrame) -> DataFrame:
+    """Join kept blocks into one text per page, in reading order.
 
-    Order is page, then digital text before image OCR, then block number.
-    Two stages: blocks are joined per page first, which spreads a very long
-    document over many tasks, and only the short page strings are gathered
-    per document.
+    Order is text before image OCR, then block number.  Pages are bounded
+    in size, so this aggregate never gathers a whole long document.
     """
     ordered = blocks.withColumn("_rank", _channel_rank(F.col("channel")))
-    pages = ordered.groupBy(*BLOCK_KEY, "page").agg(
+    return ordered.groupBy(*BLOCK_KEY, "page").agg(
         F.array_sort(F.collect_list(F.struct("_rank", "block_no", "text"))).alias("_parts"),
     ).select(
         *BLOCK_KEY,
@@ -194,6 +192,17 @@ def assemble_text(blocks: DataFrame) -> DataFrame:
         F.array_join(F.transform("_parts", lambda x: x["text"]), " ").alias("page_text"),
         F.size("_parts").alias("n"),
     )
+
+
+def assemble_text(blocks: DataFrame) -> DataFrame:
+    """Join kept blocks into one text per document, in reading order.
+
+    Order is page, then digital text before image OCR, then block number.
+    Two stages: blocks are joined per page first, which spreads a very long
+    document over many tasks, and only the page strings are gathered per
+    document.
+    """
+    pages = page_texts(blocks)
     return pages.groupBy(*BLOCK_KEY).agg(
         F.array_sort(F.collect_list(F.struct("page", "page_text"))).alias("_pages"),
         F.sum("n").alias("n_blocks"),
@@ -205,6 +214,26 @@ def assemble_text(blocks: DataFrame) -> DataFrame:
     )
 
 
+def labelled_pages(manifest: DataFrame, blocks: DataFrame, catalogue: DataFrame, primary: DataFrame) -> DataFrame:
+    """Page texts of labelled documents: ``(doc_id, label, collection, page, text)``.
+
+    The same blocks, order and apostrophe folding as the labelled corpus,
+    kept one row per page.  Joining the pages with single spaces gives the
+    document text, and no token spans a space, so tokens of the pages in
+    page order are the tokens of the document.
+    """
+    records, _ = manifest_records(manifest, catalogue)
+    pages = page_texts(kept_blocks(blocks, records, catalogue))
+    labels = primary.select("collection", F.col("id").alias("submission_id"), "label")
+    return pages.join(labels, BLOCK_KEY, "inner").select(
+        F.concat_ws(" ", "collection", "submission_id").alias("doc_id"),
+        "label",
+        "collection",
+        "page",
+        F.translate("page_text", "\u2019", "'").alias("text"),
+    )
+
+
 def build_documents(
     manifest: DataFrame,
     blocks: DataFrame,

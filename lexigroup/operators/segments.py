@@ -61,3 +61,66 @@ def core_tokens(tokens="tokens") -> Column:
 def document_position(p: Column) -> Column:
     """1-based position in the document of a 1-based position in the segment."""
     return (F.col("start") + p).cast("int")
+
+
+def segments_from_pages(
+    pages: DataFrame,
+    keys=("doc_id",),
+    tokens_col: str = "tokens",
+    size: int = SEGMENT_TOKENS,
+    halo: int = SEGMENT_HALO,
+) -> DataFrame:
+    """Segments of documents given as ordered page token arrays, never a whole document.
+
+    ``pages`` has ``(*keys, page, tokens)``.  Each page's position in its
+    document comes from a running sum over narrow ``(document, page, size)``
+    rows; each page then sends the pieces of its tokens that fall in a
+    segment's core or halo to that segment, and segments are assembled by a
+    shuffle on ``(document, segment)``.  Documents without tokens give no
+    segments.  The result has the columns of :func:`segment`.
+    """
+    keys = list(keys)
+    from pyspark.sql import Window
+
+    sized = pages.select(*keys, "page", F.col(tokens_col).alias("_t"), F.size(tokens_col).alias("_n"))
+    doc = Window.partitionBy(*keys)
+    before = doc.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    # Offsets are computed on narrow rows; the token arrays join back by page.
+    offsets = sized.select(*keys, "page", "_n").select(
+        *keys,
+        "page",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(doc).alias("_total"),
+    )
+    placed = sized.where(F.col("_n") > 0).join(offsets, [*keys, "page"]).select(*keys, "_t", "_n", "_off", "_total")
+    n_seg = F.ceil(F.col("_total") / F.lit(size)).cast("long")
+    k_min = F.greatest(F.lit(0), F.floor((F.col("_off") - halo) / F.lit(size)) - 1)
+    k_max = F.least(n_seg - 1, F.floor((F.col("_off") + F.col("_n") - 1 + halo) / F.lit(size)))
+    pieces = placed.select(
+        *keys, "_t", "_n", "_off", "_total", F.explode(F.sequence(k_min.cast("long"), k_max.cast("long"))).alias("seg")
+    )
+    seg_from = F.greatest(F.lit(0), F.col("seg") * size - halo)
+    seg_to = F.least(F.col("_total"), (F.col("seg") + 1) * size + halo)
+    lo = F.greatest(F.col("_off"), seg_from)
+    hi = F.least(F.col("_off") + F.col("_n"), seg_to)
+    cut = pieces.where(hi > lo).select(
+        *keys,
+        "seg",
+        "_total",
+        lo.alias("_lo"),
+        F.slice("_t", (lo - F.col("_off") + 1).cast("int"), (hi - lo).cast("int")).alias("_piece"),
+    )
+    grouped = cut.groupBy(*keys, "seg").agg(
+        F.first("_total").alias("_total"),
+        F.array_sort(F.collect_list(F.struct("_lo", "_piece"))).alias("_pieces"),
+    )
+    core_start = F.col("seg") * size
+    start = F.greatest(F.lit(0), core_start - halo)
+    return grouped.select(
+        *keys,
+        F.col("seg").cast("int").alias("seg"),
+        start.cast("int").alias("start"),
+        (core_start - start + 1).cast("int").alias("core_from"),
+        (F.least(F.col("_total"), core_start + size) - start).cast("int").alias("core_to"),
+        F.flatten(F.transform("_pieces", lambda p: p["_piece"])).alias("tokens"),
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigroup.operators import collocation as coll
-from lexigroup.operators import terms
 from lexigroup.plans import keywords as keyword_jobs
 from lexigroup.plans import shared
 
@@ -59,10 +58,6 @@ def contrast_collocates(spark: SparkSession, root: str, window: int = 10, k: int
     return coll.contrast_collocates(_segs(spark, root), docs, words, "label", window, k)
 
 
-def _cooc_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return shared.tokens_with(spark, root, "cooccurrence")
-
-
 def window_cooccurrence(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     """Ordered feature pairs within ``window`` tokens, counted across the corpus."""
     return coll.window_pairs(shared.segments(spark, root, "cooccurrence"), window)
@@ -70,12 +65,14 @@ def window_cooccurrence(spark: SparkSession, root: str, window: int = 10) -> Dat
 
 def top_cooccurring(spark: SparkSession, root: str, k: int = 10, min_count: int = 10) -> DataFrame:
     """Most common window neighbours of frequent probe words."""
-    toks = _cooc_tokens(spark, root)
-    freq = toks.select(F.explode("tokens").alias("feature")).groupBy("feature").agg(F.count("*").alias("frequency"))
+    from lexigroup.operators.segments import core_tokens
+
+    segs = shared.segments(spark, root, "cooccurrence")
+    freq = segs.select(F.explode(core_tokens()).alias("feature")).groupBy("feature").agg(F.count("*").alias("frequency"))
     return coll.top_cooccurring(window_cooccurrence(spark, root), freq, COOCCURRENCE_PROBES, k, min_count)
 
 
 def document_cooccurrence(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Features co-occurring with probe words in the same document, weighted by counts."""
-    counts = terms.term_counts(shared.tokens(spark, root))
+    counts = shared.term_counts(spark, root).select("doc_id", "feature", "n")
     return coll.document_cooccurrence(counts, COOCCURRENCE_PROBES, k)

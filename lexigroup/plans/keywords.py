@@ -26,8 +26,8 @@ def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def keyness(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ) -> DataFrame:
     """Signed chi-squared of every kept feature for each label, on document presence."""
-    feats = shared.features(spark, root)
-    return kw.keyness_by_presence(feats, "label", min_docfreq).select(
+    counts = shared.term_counts(spark, root)
+    return kw.keyness_by_presence(counts, shared.documents(spark, root), "label", min_docfreq).select(
         "label", "feature", "chi2", "p", "n_target", "n_reference"
     )
 
@@ -40,11 +40,11 @@ def top_keywords(spark: SparkSession, root: str, k: int = 50, min_docfreq: int =
     """
 
     def build() -> DataFrame:
-        feats = shared.features(spark, root)
-        weights = kw.presence_weights(feats, "label", min_docfreq)
+        weights = kw.presence_weights(shared.term_counts(spark, root), "label", min_docfreq)
         from lexigroup.operators.keyness import keyness as score
 
-        scores = score(weights, feats.select("label").distinct(), "label", with_p=False)
+        docs = shared.documents(spark, root)
+        scores = score(weights, docs.select("label").distinct(), "label", with_p=False)
         return kw.top_keywords(scores, "label", k).select(
             "label", "rank", "feature", "chi2", "p", "n_target", "n_reference"
         )
@@ -54,7 +54,9 @@ def top_keywords(spark: SparkSession, root: str, k: int = 50, min_docfreq: int =
 
 def keyword_matrix(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Keyness by label and by collection under presence and count weights."""
-    return kw.keyword_matrix(shared.features(spark, root), ("label", "collection"), MIN_DOCFREQ, k)
+    return kw.keyword_matrix(
+        shared.term_counts(spark, root), shared.documents(spark, root), ("label", "collection"), MIN_DOCFREQ, k
+    )
 
 
 def collection_folds(catalogue: DataFrame) -> DataFrame:
@@ -73,7 +75,9 @@ def collection_folds(catalogue: DataFrame) -> DataFrame:
 def keyword_sensitivity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ten keywords per label with each fold of collections held out."""
     folds = collection_folds(read_table(spark, root, "inquiry_catalogue"))
-    return kw.keyword_sensitivity(shared.features(spark, root), folds, "label", MIN_DOCFREQ, k)
+    return kw.keyword_sensitivity(
+        shared.term_counts(spark, root), shared.documents(spark, root), folds, "label", MIN_DOCFREQ, k
+    )
 
 
 def _top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +86,9 @@ def _top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_density(spark: SparkSession, root: str) -> DataFrame:
     """Share of each label's documents using each top keyword, zeros included."""
-    return kw.keyword_density(shared.features(spark, root), _top_words(spark, root), "label")
+    return kw.keyword_density(
+        shared.term_counts(spark, root), shared.documents(spark, root), _top_words(spark, root), "label"
+    )
 
 
 def salient_keywords(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
@@ -109,7 +115,7 @@ def keyword_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
-    return terms.term_counts(shared.tokens(spark, root), keys=("doc_id", "label"))
+    return shared.term_counts(spark, root)
 
 
 def top_terms_by_group(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -140,11 +146,10 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def type_token_ratio(spark: SparkSession, root: str, min_termfreq: int = 5) -> DataFrame:
     """Distinct kept features over kept tokens per document (words preset, trimmed)."""
-    toks = shared.tokens(spark, root).select("doc_id", drop_numbers("tokens").alias("tokens"))
-    counts = terms.term_counts(toks)
-    kept = terms.trim_terms(counts, min_termfreq=min_termfreq)
+    words = _counts(spark, root).where(~F.col("feature").rlike(r"\p{Nd}")).select("doc_id", "feature", "n")
+    kept = terms.trim_terms(words, min_termfreq=min_termfreq)
     per_doc = kept.groupBy("doc_id").agg(F.count("*").alias("n_types"), F.sum("n").alias("n_tokens"))
-    docs = shared.corpus(spark, root).select("doc_id")
+    docs = shared.documents(spark, root).select("doc_id")
     return docs.join(per_doc, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_types", F.lit(0)).cast("long").alias("n_types"),
@@ -155,8 +160,8 @@ def type_token_ratio(spark: SparkSession, root: str, min_termfreq: int = 5) -> D
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Proportional TF x inverse document frequency for every document and feature."""
-    counts = terms.term_counts(shared.tokens(spark, root))
-    n_docs = shared.corpus(spark, root).agg(F.count("*").alias("D"))
+    counts = _counts(spark, root).select("doc_id", "feature", "n")
+    n_docs = shared.documents(spark, root).agg(F.count("*").alias("D"))
     return terms.tfidf_weights(counts, n_docs)
 
 
@@ -166,15 +171,26 @@ PROBE_WORDS = ["equity", "fairness", "justice", "water"]
 def probe_counts(spark: SparkSession, root: str, words: list[str] = PROBE_WORDS) -> DataFrame:
     """One count column per probe word for every corpus document, zeros included.
 
-    Counted inside each document's feature array; no shuffle and no pivot.
+    Count rows are filtered to the probe words and pivoted over that fixed
+    list, then joined to the document list, so documents without a probe
+    word get zeros.
     """
-    feats = shared.features(spark, root)
-    return feats.select("doc_id", *[_count_of(w).alias(w) for w in words])
+    return word_count_columns(spark, root, words, "")
 
 
-def _count_of(word: str):
-    """Occurrences of ``word`` in the row's feature array."""
-    return F.size(F.filter("features", lambda x: x == F.lit(word))).cast("long")
+def word_count_columns(spark: SparkSession, root: str, words: list[str], prefix: str) -> DataFrame:
+    """``doc_id`` and one count column per word (named ``prefix + word``), zeros included."""
+    wide = (
+        _counts(spark, root)
+        .where(F.col("feature").isin(words))
+        .groupBy("doc_id")
+        .pivot("feature", words)
+        .agg(F.sum("n"))
+    )
+    docs = shared.documents(spark, root).select("doc_id")
+    return docs.join(wide, "doc_id", "left").select(
+        "doc_id", *[F.coalesce(F.col(f"`{w}`"), F.lit(0)).cast("long").alias(prefix + w) for w in words]
+    )
 
 
 def flag_documents(
@@ -183,11 +199,12 @@ def flag_documents(
     include: str = "^(equit|fair|just)",
     exclude: str = "^(justif|fairly)",
 ) -> DataFrame:
-    """Flag documents using any feature matching ``include`` but not ``exclude``."""
-    feats = shared.features(spark, root)
-    used = F.filter("features", lambda x: x.rlike(include) & ~x.rlike(exclude))
-    return feats.select(
-        "doc_id", (F.size(used) > 0).alias("flagged"), F.size(used).cast("long").alias("n_terms")
+    """Flag documents using any vocabulary feature matching ``include`` but not ``exclude``."""
+    used = _counts(spark, root).where(F.col("feature").rlike(include) & ~F.col("feature").rlike(exclude))
+    per_doc = used.groupBy("doc_id").agg(F.sum("n").alias("_n"))
+    docs = shared.documents(spark, root).select("doc_id")
+    return docs.join(per_doc, "doc_id", "left").select(
+        "doc_id", (F.coalesce("_n", F.lit(0)) > 0).alias("flagged"), F.coalesce("_n", F.lit(0)).cast("long").alias("n_terms")
     )
 
 
@@ -197,7 +214,7 @@ def model_input(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ)
     The vocabulary index is a dense rank over the kept features in binary
     order: a global sort of the (small) vocabulary, not of the counts.
     """
-    counts = terms.trim_terms(terms.term_counts(shared.tokens(spark, root)), min_docfreq=min_docfreq)
+    counts = terms.trim_terms(_counts(spark, root).select("doc_id", "feature", "n"), min_docfreq=min_docfreq)
     vocab = counts.select("feature").distinct()
     from pyspark.sql import Window
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigroup.operators import lexicon as lex
-from lexigroup.operators import terms
 from lexigroup.plans import shared
 from lexigroup.sources.tables import read_table
 
 
 def lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's score on every lexicon dimension, plus the matched ratio."""
-    counts = terms.term_counts(shared.tokens(spark, root))
-    docs = shared.corpus(spark, root).select("doc_id")
+    counts = shared.term_counts(spark, root).select("doc_id", "feature", "n")
+    docs = shared.documents(spark, root).select("doc_id")
     return lex.lexicon_scores(counts, docs, read_table(spark, root, "lexicon_weights"))
 
 

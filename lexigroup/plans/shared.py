@@ -82,22 +82,66 @@ def tokens_with(spark: SparkSession, root: str, preset: str, name: str | None =
     return materialized(spark, root, name or f"tokens_{preset}", build)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Texts of the labelled documents one page per row, written once per session."""
+    from lexigroup.operators import labels as lab
+    from lexigroup.operators import prepare as prep
+    from lexigroup.sources.tables import read_table
+
+    def build() -> DataFrame:
+        primary = lab.primary_labels(corpus_jobs.accepted_labels(spark, root))
+        return prep.labelled_pages(
+            read_table(spark, root, "manifest_rows"),
+            read_table(spark, root, "page_blocks"),
+            read_table(spark, root, "inquiry_catalogue"),
+            primary,
+        )
+
+    return materialized(spark, root, "page_texts", build)
+
+
 def segments(spark: SparkSession, root: str, preset: str = "features") -> DataFrame:
     """Overlapping token segments of every corpus document, written once per session.
 
     ``preset`` is ``features`` (lower-cased statistics tokens) or a
-    tokenising preset.  Rows are hash-partitioned on (document, segment)
-    before writing, so the segments of one very long document land in many
-    files and later window jobs read them in parallel.
+    tokenising preset.  Tokens are made page by page and segments are
+    assembled by a shuffle on (document, segment), so no step holds a whole
+    long document in one row or one task.
     """
-    from lexigroup.operators.segments import segment
+    from lexigroup.functions.tokens import tokenize
+    from lexigroup.operators.segments import segments_from_pages
 
     def build() -> DataFrame:
+        pages = page_texts(spark, root)
         if preset == "features":
-            base = features(spark, root).select("doc_id", "label", "collection", F.col("features").alias("tokens"))
+            toks = F.transform(statistics_tokens("text"), lambda x: F.lower(x))
         else:
-            base = tokens_with(spark, root, preset)
-        segs = segment(base, keys=("doc_id", "label", "collection"))
-        return segs.repartition("doc_id", "seg")
+            toks = tokenize("text", preset)
+        paged = pages.select("doc_id", "label", "collection", "page", toks.alias("tokens"))
+        return segments_from_pages(paged, keys=("doc_id", "label", "collection"))
 
     return materialized(spark, root, f"segments_{preset}", build)
+
+
+def term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, label, collection, feature, n)``: feature counts of every corpus document.
+
+    Counted over segment cores, so a very long document is spread over many
+    tasks; partial aggregation folds repeats before the shuffle.
+    """
+    from lexigroup.operators.segments import core_tokens
+
+    def build() -> DataFrame:
+        segs = segments(spark, root, "features")
+        return (
+            segs.select("doc_id", "label", "collection", F.explode(core_tokens()).alias("feature"))
+            .groupBy("doc_id", "label", "collection", "feature")
+            .agg(F.count("*").cast("long").alias("n"))
+        )
+
+    return materialized(spark, root, "term_counts", build)
+
+
+def documents(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, label, collection)`` of every corpus document, empty ones included."""
+    return corpus(spark, root).select("doc_id", "label", "collection")

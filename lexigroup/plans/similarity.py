@@ -12,8 +12,8 @@ from lexigroup.session import small_values
 
 
 def _tfidf(spark: SparkSession, root: str) -> DataFrame:
-    counts = terms.term_counts(shared.tokens(spark, root))
-    n_docs = shared.corpus(spark, root).agg(F.count("*").alias("D"))
+    counts = shared.term_counts(spark, root).select("doc_id", "feature", "n")
+    n_docs = shared.documents(spark, root).agg(F.count("*").alias("D"))
     return terms.tfidf_weights(counts, n_docs)
 
 
@@ -40,7 +40,10 @@ def document_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard (feature presence) and TF-IDF cosine between one author's documents."""
     corpus = shared.corpus(spark, root).select("doc_id", "collection", "author_normalised")
     pairs = sim.same_author_pairs(corpus)
-    feats = shared.features(spark, root).select("doc_id", F.array_distinct("features").alias("_set"))
+    sets = shared.term_counts(spark, root).groupBy("doc_id").agg(F.collect_set("feature").alias("_set"))
+    feats = shared.documents(spark, root).select("doc_id").join(sets, "doc_id", "left").select(
+        "doc_id", F.coalesce("_set", F.array().cast("array<string>")).alias("_set")
+    )
     weights = _tfidf(spark, root).groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("feature", "weight"))).alias("_m"),
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"),

@@ -220,3 +220,20 @@ def test_kwic_lines_match_brute_force(spark, size):
         if x == "fair" and any(y == "water" and abs(j - i) <= 3 for j, y in enumerate(t))
     )
     assert near == want_near
+
+
+@pytest.mark.parametrize("size,halo", [(4, 2), (7, 3), (4096, 64)])
+def test_segments_from_pages_equal_segments_of_documents(spark, size, halo):
+    rng = random.Random(5)
+    pages = []
+    for d in range(12):
+        for p in range(rng.choice([1, 2, 5])):
+            pages.append((f"d{d}", p, [f"w{rng.randint(0, 9)}" for _ in range(rng.choice([0, 1, 3, 9]))]))
+    pdf = spark.createDataFrame(pages, "doc_id string, page int, tokens array<string>")
+    got = sorted(map(tuple, segments.segments_from_pages(pdf, size=size, halo=halo).collect()))
+    docs = {}
+    for d, p, t in sorted(pages):
+        docs.setdefault(d, []).extend(t)
+    ddf = spark.createDataFrame([(d, t) for d, t in docs.items() if t], "doc_id string, tokens array<string>")
+    want = sorted(map(tuple, segments.segment(ddf, size=size, halo=halo).collect()))
+    assert got == want
