@@ -48,16 +48,20 @@ def fit_lda(
     exactly 1 per document and per topic.
     """
     from pyspark.ml.clustering import LDA
-    from pyspark.ml.feature import CountVectorizerModel
     from pyspark.ml.functions import vector_to_array
 
     vocab_rows = small_rows(counts.select("term_index", "feature").distinct().orderBy("term_index"), max_vocabulary)
     vocab = [r["feature"] for r in vocab_rows]
-    docs = counts.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array_repeat(F.col("feature"), F.col("n").cast("int")))).alias("_terms")
-    )
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_terms", outputCol="features")
-    vectors = cv.transform(docs).select("doc_id", "features").persist()
+    size = len(vocab)
+    pairs = counts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_index", "n"))).alias("_p"))
+    vectors = pairs.select(
+        "doc_id",
+        _sparse_vector(
+            F.lit(size),
+            F.transform("_p", lambda x: x["term_index"]),
+            F.transform("_p", lambda x: x["n"].cast("double")),
+        ).alias("features"),
+    ).persist()
     n_docs = vectors.count()
     rate = min(1.0, max(0.05, 1000.0 / max(n_docs, 1)))
     lda = LDA(k=k, seed=seed, maxIter=iterations, optimizer="online", subsamplingRate=rate, featuresCol="features")
@@ -79,6 +83,20 @@ def fit_lda(
     return model, theta, phi
 
 
+def _sparse_vector(size, indices, values) -> Column:
+    """A sparse count vector per document from its sorted (index, count) pairs.
+
+    A small per-document helper: its size is bounded by the vocabulary,
+    never by the document's length.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    def build(n, idx, vals):
+        return SparseVector(n, idx, vals)
+
+    return F.udf(build, VectorUDT())(size, indices, values)
+
+
 def normalise(df: DataFrame, by: str) -> DataFrame:
     """Divide ``value`` by its sum within ``by``."""
     total = F.sum("value").over(Window.partitionBy(by))

@@ -54,7 +54,7 @@ def contrast_collocates(spark: SparkSession, root: str, window: int = 10, k: int
     from lexigroup.session import small_values
 
     words = small_values(keyword_jobs.salient_keywords(spark, root), "word", 100_000)
-    docs = shared.corpus(spark, root).select("doc_id", "label")
+    docs = shared.documents(spark, root).select("doc_id", "label")
     return coll.contrast_collocates(_segs(spark, root), docs, words, "label", window, k)
 
 

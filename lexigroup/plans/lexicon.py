@@ -18,5 +18,5 @@ def lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def scores_by_group(spark: SparkSession, root: str, drop_unmatched: bool = False) -> DataFrame:
     """Mean lexicon score per label and dimension."""
-    labels = shared.corpus(spark, root).select("doc_id", "label")
+    labels = shared.documents(spark, root).select("doc_id", "label")
     return lex.scores_by_group(lexicon_scores(spark, root), labels, drop_unmatched)

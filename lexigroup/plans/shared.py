@@ -143,5 +143,29 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    """``(doc_id, label, collection)`` of every corpus document, empty ones included."""
-    return corpus(spark, root).select("doc_id", "label", "collection")
+    """Metadata of every corpus document, empty ones included, without its text.
+
+    ``(doc_id, label, collection, name, context, author_normalised)``, built
+    from the valid manifest records and the primary labels, so analyses that
+    need the document list never read assembled texts.
+    """
+    from lexigroup.functions.text import normalise_author, strip_ws
+    from lexigroup.operators import labels as lab
+    from lexigroup.operators import prepare as prep
+    from lexigroup.sources.tables import read_table
+
+    def build() -> DataFrame:
+        catalogue = read_table(spark, root, "inquiry_catalogue")
+        records, _ = prep.manifest_records(read_table(spark, root, "manifest_rows"), catalogue)
+        primary = lab.primary_labels(corpus_jobs.accepted_labels(spark, root))
+        cat = F.broadcast(catalogue.select("collection", "name", "context"))
+        return records.join(primary, ["collection", "id"], "inner").join(cat, "collection", "left").select(
+            F.concat_ws(" ", "collection", "id").alias("doc_id"),
+            "label",
+            "collection",
+            "name",
+            "context",
+            normalise_author(strip_ws("submitter")).alias("author_normalised"),
+        )
+
+    return materialized(spark, root, "documents", build)

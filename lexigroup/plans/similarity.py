@@ -19,7 +19,7 @@ def _tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 def group_similarity(spark: SparkSession, root: str, by: str = "collection") -> DataFrame:
     """Cosine between groups' summed TF-IDF vectors, with complete-linkage leaf order."""
-    corpus = shared.corpus(spark, root)
+    corpus = shared.documents(spark, root)
     summed = terms.group_terms(_tfidf(spark, root), corpus, by, "weight").select(
         F.col(by).alias("grp"), "feature", F.col("weight").alias("value")
     )
@@ -38,7 +38,7 @@ def group_similarity(spark: SparkSession, root: str, by: str = "collection") ->
 
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard (feature presence) and TF-IDF cosine between one author's documents."""
-    corpus = shared.corpus(spark, root).select("doc_id", "collection", "author_normalised")
+    corpus = shared.documents(spark, root).select("doc_id", "collection", "author_normalised")
     pairs = sim.same_author_pairs(corpus)
     sets = shared.term_counts(spark, root).groupBy("doc_id").agg(F.collect_set("feature").alias("_set"))
     feats = shared.documents(spark, root).select("doc_id").join(sets, "doc_id", "left").select(
