@@ -97,35 +97,31 @@ def _measures() -> list[Column]:
 def post_counts(matched: DataFrame, extra_keys=()) -> DataFrame:
     """The five measures at grains all, year and month (Sydney calendar).
 
-    One ``GROUPING SETS`` aggregate; ``grain`` comes from ``grouping_id``.
-    ``extra_keys`` (for example ``keyword``) is kept in every grouping set.
+    One grouping-sets aggregate; ``grain`` comes from ``grouping()`` of the
+    calendar columns.  ``extra_keys`` (for example ``keyword``) is kept in
+    every grouping set.
     """
     extra = list(extra_keys)
     dated = matched.select(
         *extra,
-        F.year("local_date").alias("year"),
-        F.month("local_date").alias("month"),
+        F.year("local_date").cast("int").alias("year"),
+        F.month("local_date").cast("int").alias("month"),
         "post_id",
         "user_id",
         "repost_of",
         "is_repost",
     )
-    sets = ", ".join(f"({', '.join([*extra, *g])})" for g in ([], ["year"], ["year", "month"]))
-    dated.createOrReplaceTempView("_dated_posts")
-    extra_sel = "".join(f"{c}, " for c in extra)
-    spark = matched.sparkSession
-    out = spark.sql(
-        f"""
-        SELECT CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS grain,
-               {extra_sel}CAST(year AS INT) AS year, CAST(month AS INT) AS month,
-               count(*) AS total, count_if(is_repost) AS num_rt, count_if(NOT is_repost) AS num_not_rt,
-               count(DISTINCT coalesce(repost_of, post_id)) AS num_unique,
-               count(DISTINCT user_id) AS num_unique_users
-        FROM _dated_posts
-        GROUP BY GROUPING SETS ({sets})
-        """
+    sets = [[F.col(c) for c in extra], [*[F.col(c) for c in extra], F.col("year")],
+            [*[F.col(c) for c in extra], F.col("year"), F.col("month")]]
+    out = dated.groupingSets(sets, *extra, "year", "month").agg(
+        *_measures(),
+        F.grouping("year").alias("_gy"),
+        F.grouping("month").alias("_gm"),
+    )
+    grain = F.when(F.col("_gm") == 0, "month").when(F.col("_gy") == 0, "year").otherwise("all")
+    return out.select(
+        grain.alias("grain"), *extra, "year", "month", *[F.col(m).cast("long").alias(m) for m in _MEASURES]
     )
-    return out.select("grain", *extra, "year", "month", *[F.col(m).cast("long").alias(m) for m in _MEASURES])
 
 
 def monthly_counts(matched: DataFrame) -> DataFrame:
