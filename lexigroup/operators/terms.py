@@ -54,16 +54,18 @@ def boolean_weights(counts: DataFrame) -> DataFrame:
 def tfidf_weights(counts: DataFrame, n_documents) -> DataFrame:
     """``(n / document tokens) * log10(documents / df)`` per document and feature.
 
-    ``n_documents`` is a one-row DataFrame (or int) with the number of
-    documents, empty ones included.  Document totals and document
-    frequencies are aggregates joined back on their keys.
+    ``n_documents`` is an int or a one-row DataFrame with the number of
+    documents, empty ones included; a DataFrame becomes a scalar subquery.
+    Document totals and document frequencies are aggregates joined back on
+    their keys.
     """
     totals = counts.groupBy("doc_id").agg(F.sum("n").alias("_total"))
     dfreq = counts.groupBy("feature").agg(F.count("*").alias("_df"))
-    d = F.lit(float(n_documents)) if isinstance(n_documents, (int, float)) else F.col("_D")
+    if isinstance(n_documents, (int, float)):
+        d = F.lit(float(n_documents))
+    else:
+        d = n_documents.select(F.col(n_documents.columns[0])).scalar()
     joined = counts.join(totals, "doc_id").join(dfreq, "feature")
-    if not isinstance(n_documents, (int, float)):
-        joined = joined.join(F.broadcast(n_documents.select(F.col(n_documents.columns[0]).alias("_D"))), how="left")
     return joined.select(
         "doc_id",
         "feature",
