@@ -80,6 +80,33 @@ def keyword_sensitivity(spark: SparkSession, root: str, k: int = 10) -> DataFram
     )
 
 
+def keyword_stability(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """How many of each label's original top-k keywords stay in its top k with each fold held out.
+
+    One row per (fold, label) with ``kept`` (keywords shared with the
+    original list) and ``share`` (kept / size of the original list).  A label
+    absent from a fold (all its documents held out) keeps nothing.
+    """
+    tops = keyword_sensitivity(spark, root, k)
+    original = tops.where(F.col("fold") == "original").select("label", "feature")
+    sizes = original.groupBy("label").agg(F.count("*").alias("_n"))
+    from lexigroup.session import small_values
+
+    folds = small_values(tops, "fold", 100_000)
+    grid = sizes.select("label", "_n", F.explode(F.array(*[F.lit(f) for f in folds])).alias("fold"))
+    shared_words = (
+        tops.join(original, ["label", "feature"], "inner")
+        .groupBy("fold", "label")
+        .agg(F.count("*").alias("_kept"))
+    )
+    return grid.join(shared_words, ["fold", "label"], "left").select(
+        "fold",
+        "label",
+        F.coalesce("_kept", F.lit(0)).cast("long").alias("kept"),
+        (F.coalesce("_kept", F.lit(0)) / F.col("_n")).alias("share"),
+    )
+
+
 def _top_words(spark: SparkSession, root: str) -> DataFrame:
     return top_keywords(spark, root).select(F.col("feature").alias("word")).distinct()
 
