@@ -95,3 +95,9 @@ def ranked(df: DataFrame, by, order, k: int | None = None, rank_col: str = "rank
     if k is not None:
         out = out.where(F.col(rank_col) <= k)
     return out
+
+
+def order_by_levels(df: DataFrame, col: str, levels: list, *then) -> DataFrame:
+    """Sort by an explicit category order of ``col`` (unknown values last), then by ``then``."""
+    position = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
+    return df.orderBy(F.when(position > 0, position).otherwise(F.lit(len(levels) + 1)), *then)

@@ -93,3 +93,10 @@ def extract_blocks(files: DataFrame, manifest: DataFrame, decoders: dict[str, De
         "collection", "submission_id", "format", "content"
     )
     return joined.mapInPandas(_decode(decoders), BLOCK_SCHEMA)
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each plain-text file under ``path`` whole, as one row: ``(path, text)``."""
+    return spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
+    )

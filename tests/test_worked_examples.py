@@ -148,3 +148,21 @@ def test_manifest_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.select(*df.columns).collect()), key=str) == sorted(rows, key=str)
     text = "".join(open(p).read() for p in __import__("glob").glob(path + "/collection=c1/*.csv"))
     assert text.splitlines()[0] == '"id","submitter","submission_url","format","attachment_urls","page_start","page_end"'
+
+
+def test_order_by_levels(spark):
+    from lexigroup.operators.terms import order_by_levels
+
+    df = spark.createDataFrame([("b", 1), ("z", 2), ("a", 3), ("c", 4)], "g string, v int")
+    got = [r["g"] for r in order_by_levels(df, "g", ["c", "a", "b"], "v").collect()]
+    assert got == ["c", "a", "b", "z"]
+
+
+def test_read_text_files_whole(spark, tmp_path):
+    from lexigroup.sources.files import read_text_files
+
+    # Made-up submission texts with line breaks and a form feed.
+    (tmp_path / "a.txt").write_text("first line\nsecond line\n")
+    (tmp_path / "b.txt").write_text("page one\fpage two")
+    got = {r["path"].rsplit("/", 1)[-1]: r["text"] for r in read_text_files(spark, str(tmp_path)).collect()}
+    assert got == {"a.txt": "first line\nsecond line\n", "b.txt": "page one\fpage two"}
