@@ -34,6 +34,26 @@ def collocates(spark: SparkSession, root: str, window: int = 10, k: int = 10) ->
     )
 
 
+def collocates_by_collection(spark: SparkSession, root: str, window: int = 10, k: int = 10, top: int = 50) -> DataFrame:
+    """Collocates of each collection's top keywords against the rest of that collection's text.
+
+    The same analysis as ``collocates`` with the collection, not the
+    stakeholder group, as the group: it shows how the inquiries themselves
+    frame their most distinctive words.
+    """
+    from lexigroup.operators import keywords as kw
+    from lexigroup.operators.keyness import keyness
+
+    weights = kw.presence_weights(shared.term_counts(spark, root), "collection", keyword_jobs.MIN_DOCFREQ)
+    groups = shared.documents(spark, root).select("collection").distinct()
+    tops = kw.top_keywords(keyness(weights, groups, "collection", with_p=False), "collection", top, with_p=False)
+    targets = tops.select("collection", F.col("feature").alias("target"), F.array(F.col("feature")).alias("words"))
+    out = coll.collocates(_segs(spark, root), targets, "collection", window, k)
+    return out.select(
+        "collection", F.col("target").alias("keyword"), "feature", "chi2", "n_inside", "n_outside", "rank", "collocates"
+    )
+
+
 def family_collocates(spark: SparkSession, root: str, window: int = 10, k: int = 20) -> DataFrame:
     """Collocates of word families for the whole corpus ('all') and for each label."""
     segs = _segs(spark, root)

@@ -115,3 +115,20 @@ def test_label_sheet_is_sorted_by_normalised_author(spark, data_root):
     rows = corpus.export_label_sheet(spark, data_root).collect()
     keys = [(r["submitter_normalised"], r["collection"], r["submission_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_collocates_by_collection_counts_add_up(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from lexigroup.plans import shared
+
+    out = collocation.collocates_by_collection(spark, data_root).collect()
+    totals = {
+        (r["collection"], r["feature"]): r["n"]
+        for r in shared.term_counts(spark, data_root).groupBy("collection", "feature").agg(F.sum("n").alias("n")).collect()
+    }
+    assert out
+    for r in out:
+        assert r["feature"] != r["keyword"]
+        assert r["n_inside"] > 2
+        assert r["n_inside"] + r["n_outside"] == totals[(r["collection"], r["feature"])]
