@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigroup.functions.text import fold_quotes, normalise_author as normalise_author_col, strip_ws
+from lexigroup.functions.text import fold_quotes, normalise_author as normalise_author_col
 from lexigroup.operators import labels as lab
 from lexigroup.operators import prepare as prep
 from lexigroup.schemas import FALLBACK_LABEL, KNOWN_FORMATS, LABEL_COLUMNS
@@ -41,13 +41,14 @@ def build_corpus(spark: SparkSession, root: str, collections: list[str] | None =
     parts = _documents(spark, root, collections)
     out = work_path(spark, root, "corpus")
     docs = parts["documents"]
-    sinks.write_partitions(docs, f"{out}/documents", "collection", replace_only=collections is not None)
-    sinks.write_partitions(parts["quarantine"], f"{out}/quarantine", "collection", replace_only=collections is not None)
+    sinks.write_partitions(docs, f"{out}/documents", "collection", replace_only=collections is not None, replace=True)
+    sinks.write_partitions(parts["quarantine"], f"{out}/quarantine", "collection", replace_only=collections is not None, replace=True)
     sinks.write_partitions(
         parts["drops"].select("collection", "submission_id", "page", "block_no", "reason", "text"),
         f"{out}/drops",
         "collection",
         replace_only=collections is not None,
+        replace=True,
     )
     written = spark.read.parquet(f"{out}/documents")
     if collections is not None:
@@ -124,7 +125,7 @@ def refresh_labels(spark: SparkSession, root: str) -> DataFrame:
         "collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL
     )
     out = work_path(spark, root, "corpus", "document_labels_wide")
-    sinks.write_partitions(wide, out, "collection")
+    sinks.write_partitions(wide, out, "collection", replace=True)
     return spark.read.parquet(out).select("collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL)
 
 
@@ -163,7 +164,7 @@ def export_label_sheet(spark: SparkSession, root: str) -> DataFrame:
         *LABEL_COLUMNS,
     ).orderBy("submitter_normalised", "collection", "submission_id")
     out = work_path(spark, root, "exports", "label_sheet")
-    sinks.write_single_csv(sheet, out)
+    sinks.write_single_csv(sheet, out, replace=True)
     return sheet
 
 
@@ -176,7 +177,7 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The standard seven-column manifest, one quoted CSV per collection."""
     rows = read_table(spark, root, "manifest_rows").distinct()
     out = work_path(spark, root, "exports", "manifests")
-    sinks.write_manifest(rows, out)
+    sinks.write_manifest(rows, out, replace=True)
     return rows.select(
         "collection", "id", "submitter", "submission_url", "format", "attachment_urls", "page_start", "page_end"
     )
@@ -303,17 +304,22 @@ def validate_tables(manifest: DataFrame, blocks: DataFrame, sheet: DataFrame, ca
     return out.select("rule", "source_table", "key", "detail", F.col("n").cast("long").alias("n"))
 
 
-def write_corpus(spark: SparkSession, root: str, tables: dict[str, DataFrame], out: str) -> None:
-    """Write corpus tables under ``out``; documents are partitioned by collection."""
+def write_corpus(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], out: str, replace: bool = False
+) -> None:
+    """Write corpus tables under ``out``; documents are partitioned by collection.
+
+    An existing table is replaced only with ``replace=True``.
+    """
     for name, df in tables.items():
         if "collection" in df.columns:
-            sinks.write_partitions(df, f"{out}/{name}", "collection")
+            sinks.write_partitions(df, f"{out}/{name}", "collection", replace=replace)
         else:
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out}/{name}")
 
 
 __all__ = [
     "build_corpus", "import_labels", "refresh_labels", "validate_corpus", "labelled_corpus",
     "export_label_sheet", "pending_fetches", "export_manifest", "corpus_summary", "normalise_author",
-    "assemble_text", "filter_pages", "strip_boilerplate", "dedupe_images", "labels_to_long", "strip_ws",
+    "assemble_text", "filter_pages", "strip_boilerplate", "dedupe_images", "labels_to_long",
 ]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigroup.functions.tokens import drop_numbers
 from lexigroup.operators import keywords as kw
 from lexigroup.operators import terms
 from lexigroup.plans import shared

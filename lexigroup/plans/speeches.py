@@ -57,7 +57,7 @@ def speech_texts(spark: SparkSession, root: str, drop_scripts: bool = False) ->
     pages = read_table(spark, root, "hansard_pages")
     texts = web.html_to_text(pages, "page_html", drop_scripts)
     out = work_path(spark, root, "speeches", "texts")
-    sinks.write_texts(texts, out, "page_id")
+    sinks.write_texts(texts, out, "page_id", replace=True)
     return spark.read.parquet(out).select("page_id", "text")
 
 
@@ -90,7 +90,7 @@ def speech_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("long").alias("page_start"),
         F.lit(None).cast("long").alias("page_end"),
     )
-    sinks.write_manifest(manifest, f"{out}/speech_manifest")
+    sinks.write_manifest(manifest, f"{out}/speech_manifest", replace=True)
     catalogue = read_table(spark, root, "inquiry_catalogue").select("collection", "name", "context")
     as_documents = docs.join(F.broadcast(catalogue), "collection", "left").select(
         "collection", "id", "name", "context", "url", "format", "author", "author_normalised", "text",

@@ -7,9 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
-from lexigroup.functions.stats import chi2_signed
 from lexigroup.operators import collocation, concordance, segments, topics, web
 
 WORDS = ["water", "fair", "river", "plan", "basin", "town", "farm", "flow", "just", "the"]
