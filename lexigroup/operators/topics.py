@@ -61,7 +61,11 @@ def fit_lda(
             F.transform("_p", lambda x: x["term_index"]),
             F.transform("_p", lambda x: x["n"].cast("double")),
         ).alias("features"),
-    ).persist()
+    )
+    # Each iteration's per-document inference is CPU-bound: spread the
+    # vectors over every core rather than the few partitions a small
+    # shuffle may be coalesced into.
+    vectors = vectors.repartition(max(1, counts.sparkSession.sparkContext.defaultParallelism)).persist()
     n_docs = vectors.count()
     rate = min(1.0, max(0.05, 1000.0 / max(n_docs, 1)))
     lda = LDA(k=k, seed=seed, maxIter=iterations, optimizer="online", subsamplingRate=rate, featuresCol="features")
