@@ -38,6 +38,7 @@ CASES = [
     ("keyword_sensitivity", keywords.keyword_sensitivity, keywords_sql.SENSITIVITY_TOP_KEYWORDS),
     ("keyword_stability", keywords.keyword_stability, keywords_sql.KEYWORD_STABILITY),
     ("keyword_matrix", keywords.keyword_matrix, keywords_sql.KEYWORD_MATRIX),
+    ("collocates", collocation.collocates, keywords_sql.COLLOCATES),
     ("tokenize_corpus", keywords.tokenize_corpus, keywords_sql.TOKENIZED_CORPUS),
     ("keyness", keywords.keyness, keywords_sql.KEYNESS),
     ("top_keywords", keywords.top_keywords, keywords_sql.TOP_KEYWORDS),
