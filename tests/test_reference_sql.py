@@ -14,6 +14,7 @@ from lexigroup.plans import (
     lexicon,
     posts,
     posts_sql,
+    similarity,
     speeches,
 )
 
@@ -39,6 +40,7 @@ CASES = [
     ("keyword_stability", keywords.keyword_stability, keywords_sql.KEYWORD_STABILITY),
     ("keyword_matrix", keywords.keyword_matrix, keywords_sql.KEYWORD_MATRIX),
     ("collocates", collocation.collocates, keywords_sql.COLLOCATES),
+    ("document_similarity", similarity.document_similarity, keywords_sql.DOCUMENT_SIMILARITY),
     ("tokenize_corpus", keywords.tokenize_corpus, keywords_sql.TOKENIZED_CORPUS),
     ("keyness", keywords.keyness, keywords_sql.KEYNESS),
     ("top_keywords", keywords.top_keywords, keywords_sql.TOP_KEYWORDS),
