@@ -273,7 +273,9 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
     freq = counts.groupBy("feature").agg(F.sum("n").alias("_cnt"))
     all_tokens = counts.agg(F.sum("n")).scalar()
     by_feature = Window.partitionBy("feature")
-    by_topic_phi = Window.partitionBy("topic").orderBy("value")
+    # Equal weights computed along different paths can differ in the last
+    # bits; ranks and empirical distributions treat them as ties.
+    by_topic_phi = Window.partitionBy("topic").orderBy(F.round("value", 12))
     p = phi.join(freq, "feature", "left").select(
         "topic",
         "feature",
@@ -283,7 +285,7 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
         (F.col("value") / F.sum("value").over(by_feature)).alias("_excl"),
     )
     p = p.withColumn("_ecdf_phi", F.cume_dist().over(by_topic_phi)).withColumn(
-        "_ecdf_excl", F.cume_dist().over(Window.partitionBy("topic").orderBy("_excl"))
+        "_ecdf_excl", F.cume_dist().over(Window.partitionBy("topic").orderBy(F.round("_excl", 12)))
     )
     p = p.withColumn("frex", 1.0 / (0.5 / F.col("_ecdf_excl") + 0.5 / F.col("_ecdf_phi")))
     long = p.select(
@@ -298,7 +300,8 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
             )
         ).alias("_m"),
     ).select("topic", "feature", "_m.measure", F.col("_m.v").alias("value"))
-    return ranked(long, ["topic", "measure"], [F.col("value").desc(), F.col("feature").asc()], n).select(
+    order = [F.round("value", 12).desc(), F.col("feature").asc()]
+    return ranked(long, ["topic", "measure"], order, n).select(
         F.col("topic").cast("int").alias("topic"), "measure", "rank", "feature", "value"
     )
 
