@@ -42,6 +42,7 @@ CASES = [
     ("collocates", collocation.collocates, keywords_sql.COLLOCATES),
     ("document_similarity", similarity.document_similarity, keywords_sql.DOCUMENT_SIMILARITY),
     ("family_collocates", collocation.family_collocates, keywords_sql.FAMILY_COLLOCATES),
+    ("contrast_collocates", collocation.contrast_collocates, keywords_sql.CONTRAST_COLLOCATES),
     ("tokenize_corpus", keywords.tokenize_corpus, keywords_sql.TOKENIZED_CORPUS),
     ("keyness", keywords.keyness, keywords_sql.KEYNESS),
     ("top_keywords", keywords.top_keywords, keywords_sql.TOP_KEYWORDS),
