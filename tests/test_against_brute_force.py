@@ -234,3 +234,22 @@ def test_segments_from_pages_equal_segments_of_documents(spark, size, halo):
     ddf = spark.createDataFrame([(d, t) for d, t in docs.items() if t], "doc_id string, tokens array<string>")
     want = sorted(map(tuple, segments.segment(ddf, size=size, halo=halo).collect()))
     assert got == want
+
+
+def test_manifest_from_links_on_made_up_list(spark):
+    # A made-up link list: numbered submissions with size decorations and one unnumbered link.
+    html = (
+        "<ul><li><a href='files/sub12.pdf'>12. Ann Vale (82 KB)</a>"
+        "<li><a href='files/subdr3.PDF'>DR3. Bo Esk (PDF 1.2 MB)</a>"
+        "<li><a href='files/notes.pdf'>Hearing notes</a>"
+        "<li><a href='about.html'>About</a><li><a href='files/empty.pdf'></a></ul>"
+    )
+    pages = spark.createDataFrame(
+        [(1, "c", "https://x.example.gov/c/list?page=1", html)], "page_id long, collection string, url string, html string"
+    )
+    got = sorted(map(tuple, web.manifest_from_links(pages).collect()))
+    assert got == [
+        ("c", "12", "Ann Vale", "https://x.example.gov/c/files/sub12.pdf", "pdf"),
+        ("c", "3", "Hearing notes", "https://x.example.gov/c/files/notes.pdf", "pdf"),
+        ("c", "DR3", "Bo Esk", "https://x.example.gov/c/files/subdr3.PDF", "pdf"),
+    ]

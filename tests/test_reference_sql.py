@@ -138,3 +138,17 @@ def test_collocates_by_collection_counts_add_up(spark, data_root):
         assert r["feature"] != r["keyword"]
         assert r["n_inside"] > 2
         assert r["n_inside"] + r["n_outside"] == totals[(r["collection"], r["feature"])]
+
+
+def test_group_similarity_laws(spark, data_root):
+    rows = similarity.group_similarity(spark, data_root).collect()
+    cos = {(r["left_group"], r["right_group"]): r["cosine"] for r in rows}
+    groups = {g for g, _ in cos}
+    assert len(cos) == len(groups) ** 2
+    for (a, b), c in cos.items():
+        assert c is None or -1e-9 <= c <= 1 + 1e-9
+        assert c == cos[(b, a)] or abs(c - cos[(b, a)]) < 1e-12
+    assert all(abs(cos[(g, g)] - 1) < 1e-9 for g in groups if cos[(g, g)] is not None)
+    order = {r["left_group"]: r["left_order"] for r in rows}
+    assert sorted(order.values()) == list(range(1, len(groups) + 1))
+    assert all(order[r["right_group"]] == r["right_order"] for r in rows)
