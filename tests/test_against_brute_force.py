@@ -253,3 +253,27 @@ def test_manifest_from_links_on_made_up_list(spark):
         ("c", "3", "Hearing notes", "https://x.example.gov/c/files/notes.pdf", "pdf"),
         ("c", "DR3", "Bo Esk", "https://x.example.gov/c/files/subdr3.PDF", "pdf"),
     ]
+
+
+def test_group_attachment_rows_on_made_up_table(spark):
+    # A made-up listing where attachments have their own rows, one before any head.
+    html = (
+        "<table>"
+        "<tr><td>Attachment Z</td><td><a href='z.pdf'>Attachment Z</a></td></tr>"
+        "<tr><td>6</td><td><a href='sub6.pdf'>Robin Vale</a></td></tr>"
+        "<tr><td>Attachment A</td><td><a href='sub6-0.pdf'>Attachment A</a></td></tr>"
+        "<tr><td>Late submissions</td></tr>"
+        "<tr><td>Attachment B</td><td><a href='sub6-1.pdf'>Attachment B</a></td></tr>"
+        "<tr><td>DR7</td><td><a href='subdr7.pdf'>Ngaio Esk</a></td></tr>"
+        "<tr><td>Attachment A</td><td><a href='subdr7-0.pdf'>Attachment A</a></td></tr>"
+        "</table>"
+    )
+    pages = spark.createDataFrame(
+        [(1, "c", "https://x.example.gov/c/subs", html)], "page_id long, collection string, url string, html string"
+    )
+    got = sorted((r["row_no"], r["id"], r["document_url"], list(r["attachments"])) for r in web.group_attachment_rows(pages).collect())
+    base = "https://x.example.gov/c/"
+    assert got == [
+        (2, "6", base + "sub6.pdf", [base + "sub6-0.pdf", base + "sub6-1.pdf"]),
+        (6, "DR7", base + "subdr7.pdf", [base + "subdr7-0.pdf"]),
+    ]
