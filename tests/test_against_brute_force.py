@@ -277,3 +277,24 @@ def test_group_attachment_rows_on_made_up_table(spark):
         (2, "6", base + "sub6.pdf", [base + "sub6-0.pdf", base + "sub6-1.pdf"]),
         (6, "DR7", base + "subdr7.pdf", [base + "subdr7-0.pdf"]),
     ]
+
+
+def test_merge_coauthors_on_made_up_records(spark):
+    # Made-up listing records: co-authors sharing one file, a conflicting id and a withheld row.
+    rows = [
+        (1, 1, 2, "c", "10", "Ann Vale", "https://x.example.gov/a.pdf"),
+        (1, 1, 3, "c", "11", "Bo Esk", "https://x.example.gov/a.pdf"),
+        (1, 1, 4, "c", "12", "Cy Ward", "https://x.example.gov/b.pdf"),
+        (1, 1, 5, "c", "12", "Cy Ward", "https://x.example.gov/b2.pdf"),
+        (1, 1, 6, "c", "13", "Name withheld", ""),
+    ]
+    df = spark.createDataFrame(
+        rows, "page_id long, table_no int, row_no int, collection string, id string, submitter string, submission_url string"
+    )
+    got = sorted(map(tuple, web.merge_coauthors(df).collect()))
+    assert got == [
+        ("c", "10", "Ann Vale, Bo Esk", "https://x.example.gov/a.pdf", 2, True),
+        ("c", "12", "Cy Ward", "https://x.example.gov/b.pdf", 1, False),
+        ("c", "12", "Cy Ward", "https://x.example.gov/b2.pdf", 1, False),
+        ("c", "13", "Name withheld", "", 1, True),
+    ]
