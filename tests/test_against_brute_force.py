@@ -298,3 +298,17 @@ def test_merge_coauthors_on_made_up_records(spark):
         ("c", "12", "Cy Ward", "https://x.example.gov/b2.pdf", 1, False),
         ("c", "13", "Name withheld", "", 1, True),
     ]
+
+
+def test_extract_articles_on_made_up_article(spark):
+    import datetime as dt
+
+    # A made-up article page with an entity in the title and unclosed paragraphs.
+    html = "<html><body><h1>Water &amp; Fairness</h1><p>First point.<p>Second point.</body></html>"
+    pages = spark.createDataFrame(
+        [(5, "c", "https://news.example.gov/2019/mar/7/water-fairness", html)],
+        "page_id long, collection string, url string, html string",
+    )
+    first = web.extract_articles(pages).first()
+    assert (first["title"], first["body"], first["date"]) == ("Water & Fairness", "First point.", dt.date(2019, 3, 7))
+    assert web.extract_articles(pages, all_paragraphs=True).first()["body"] == "First point.\nSecond point."
