@@ -312,3 +312,13 @@ def test_extract_articles_on_made_up_article(spark):
     first = web.extract_articles(pages).first()
     assert (first["title"], first["body"], first["date"]) == ("Water & Fairness", "First point.", dt.date(2019, 3, 7))
     assert web.extract_articles(pages, all_paragraphs=True).first()["body"] == "First point.\nSecond point."
+
+
+def test_html_to_text_on_made_up_page(spark):
+    # A made-up proceedings page with an entity, a no-break space and a script.
+    html = "<div class='speech'><p>Mr Vale:&nbsp;the river</p><script>var x='</p>';</script><p>fair &amp; just</p></div>"
+    pages = spark.createDataFrame([(9, html), (10, "")], "page_id long, page_html string")
+    kept = {r["page_id"]: r["text"] for r in web.html_to_text(pages, "page_html").collect()}
+    assert kept == {9: "Mr Vale: the river var x='</p>'; fair & just", 10: ""}
+    dropped = {r["page_id"]: r["text"] for r in web.html_to_text(pages, "page_html", drop_scripts=True).collect()}
+    assert dropped[9] == "Mr Vale: the river fair & just"
