@@ -322,3 +322,27 @@ def test_html_to_text_on_made_up_page(spark):
     assert kept == {9: "Mr Vale: the river var x='</p>'; fair & just", 10: ""}
     dropped = {r["page_id"]: r["text"] for r in web.html_to_text(pages, "page_html", drop_scripts=True).collect()}
     assert dropped[9] == "Mr Vale: the river fair & just"
+
+
+def test_extract_blocks_decodes_text_and_reports_bad_files(spark):
+    from lexigroup.sources.files import extract_blocks
+
+    # Made-up stored files: a two-page text, bytes that are not UTF-8, and a PDF with no decoder.
+    files = spark.createDataFrame(
+        [
+            ("c", "1", bytearray("Intro para\n\nSecond para\fPage two".encode())),
+            ("c", "2", bytearray(b"\xff\xfe\xfa")),
+            ("c", "3", bytearray(b"%PDF-1.4")),
+        ],
+        "collection string, submission_id string, content binary",
+    )
+    manifest = spark.createDataFrame(
+        [("c", "1", "u1", "txt"), ("c", "2", "u2", "txt"), ("c", "3", "u3", "pdf"), ("c", "4", "", "txt")],
+        "collection string, id string, submission_url string, format string",
+    )
+    rows = extract_blocks(files, manifest).collect()
+    good = sorted((r["page"], r["block_no"], r["text"]) for r in rows if r["submission_id"] == "1")
+    assert good == [(0, 0, "Intro para"), (0, 1, "Second para"), (1, 0, "Page two")]
+    errors = {r["submission_id"]: r["error"] for r in rows if r["error"] is not None}
+    assert set(errors) == {"2", "3"}
+    assert "UnicodeDecodeError" in errors["2"] and "no decoder" in errors["3"]
