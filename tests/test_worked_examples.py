@@ -166,3 +166,16 @@ def test_read_text_files_whole(spark, tmp_path):
     (tmp_path / "b.txt").write_text("page one\fpage two")
     got = {r["path"].rsplit("/", 1)[-1]: r["text"] for r in read_text_files(spark, str(tmp_path)).collect()}
     assert got == {"a.txt": "first line\nsecond line\n", "b.txt": "page one\fpage two"}
+
+
+def test_clean_text_steps(spark):
+    from lexigroup.functions.text import clean_text
+
+    # Made-up text with a curly apostrophe, a line break, a zero-width space and punctuation.
+    df = spark.createDataFrame([("  Don’t\nstop​ the  Flow! ",)], "t string")
+    row = df.select(
+        clean_text("t").alias("quotes"),
+        clean_text("t", printable=True, lower=True, punct=True, squish=True).alias("all"),
+    ).first()
+    assert row["quotes"] == "  Don't\nstop​ the  Flow! "
+    assert row["all"] == "dont stop the flow"
