@@ -117,11 +117,12 @@ def whole_sets(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(hash_texts, "node long, shingles array<long>")
 
 
-def early_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """One row for each token that may bring a set together with a partner.
+def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What may bring a set together with a partner: (tokens, facts).
 
-    Tokens of a single set come first in the order and pair nothing, so a set
-    with many of its own has few tokens left here, or none.
+    ``tokens`` has a row for each set and early token, ``facts`` one for each
+    set.  Tokens of a single set come first in the order and pair nothing, so
+    a set with many of its own has few tokens left here, or none.
     """
     samples = sets.select("node", F.explode("samples").alias("s")).select("node", F.explode(F.arrays_zip("s.tokens", "s.marks")).alias("t"), "s.level")
     tokens = samples.select("level", F.col("t.tokens").alias("token"), "node", F.col("t.marks").alias("mark"))
@@ -136,24 +137,34 @@ def early_tokens(sets: DataFrame, percent: int) -> DataFrame:
     )
     sizes = sets.select("node", "n_shingles", F.explode("samples").alias("s")).select("node", "n_shingles", "s.level", "s.size").dropDuplicates(["node", "level"])
     early = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    return (
+    found = written(
         known.join(sizes, ["node", "level"])
         .withColumn("own", F.col("size") - F.size("tokens"))
         .withColumn("left", (early - F.col("own")).cast("int"))
         .where("left > 0")
-        .select("node", "n_shingles", "own", *(f"order{k}" for k in range(ORDERS)), F.explode(F.slice("tokens", F.lit(1), F.col("left"))).alias("t"))
-        .select("node", "n_shingles", "own", *(f"order{k}" for k in range(ORDERS)), F.col("t.token").alias("token"))
+        .withColumn("tokens", F.transform(F.slice("tokens", F.lit(1), F.col("left")), lambda t: t["token"])),
+        "early-tokens",
+    )
+    facts = found.groupBy("node", "n_shingles").agg(
+        F.max("own").alias("own"), *(F.flatten(F.collect_list(f"order{k}")).alias(f"order{k}") for k in range(ORDERS))
     )
+    return found.select("node", "n_shingles", "own", F.explode("tokens").alias("token")), facts
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can reach the threshold by their sizes, own tokens and early tokens."""
+def sizes_fit(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can reach the threshold, given their sizes and the tokens that no other set has."""
     size = [F.col(f"{x}.n_shingles") for x in (a, b)]
     common = F.least(*(n - F.col(f"{x}.own") for n, x in zip(size, (a, b))))
-    fits = (100 + percent) * common >= percent * (size[0] + size[1])
+    return (100 + percent) * common >= percent * (size[0] + size[1])
+
+
+def filtered_pairs(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that also share an early token under each of the other orders."""
+    x, y = facts.alias("x"), facts.alias("y")
+    fits = sizes_fit("x", "y", percent)
     for k in range(ORDERS):
-        fits &= F.arrays_overlap(f"{a}.order{k}", f"{b}.order{k}")
-    return fits
+        fits &= F.arrays_overlap(f"x.order{k}", f"y.order{k}")
+    return pairs.join(x, F.col("x.node") == F.col("a")).join(y, F.col("y.node") == F.col("b")).where(fits).select("a", "b")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,6 +179,11 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def node_pairs(joined: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of nodes that two joined sides x and y bring together."""
+    return joined.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of ``documents`` whose texts are linked, directly or through others.
 
@@ -180,17 +196,12 @@ def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(hashed_sets(texts, percent), "shingle-samples")
     usable = sets.where("doc_id is not null and n_shingles > 0")
-    members = written(early_tokens(usable, percent), "early-tokens")
-
-    typical = members.groupBy("token").agg(F.min(F.struct("own", "node")).alias("first"))
-    pivots = members.join(typical.select("token", F.col("first.node").alias("pivot")), "token").where("node <> pivot").select("node", "pivot").distinct()
-    facts = members.select("node", "n_shingles", "own", *(f"order{k}" for k in range(ORDERS))).dropDuplicates(["node"])
-    first = written(
-        pivots.join(facts.alias("x"), F.col("x.node") == pivots["node"]).join(facts.alias("y"), F.col("y.node") == F.col("pivot"))
-        .where(may_link("x", "y", percent))
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct(),
-        "pairs",
-    )
+    members, facts = early_tokens(usable, percent)
+
+    typical = members.groupBy("token").agg(F.min(F.struct("own", "node", "n_shingles")).alias("first"))
+    x, y = members.alias("x"), typical.select("token", "first.*").alias("y")
+    pivots = x.join(y, F.col("x.token") == F.col("y.token")).where((F.col("x.node") != F.col("y.node")) & sizes_fit("x", "y", percent))
+    first = written(filtered_pairs(node_pairs(pivots), facts, percent), "pairs")
     wanted = members.select("node").distinct()
     ids = usable.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     chosen = texts.join(broadcast_if_small(documents.sparkSession, ids), "doc_id", "left_semi")
@@ -202,11 +213,8 @@ def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     open_members = written(labelled.join(mixed, "token", "left_semi"), "open-tokens")
     x, y = open_members.alias("x"), open_members.alias("y")
-    rest = (
-        x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & may_link("x", "y", percent))
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
+    apart = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & sizes_fit("x", "y", percent))
+    rest = filtered_pairs(node_pairs(apart).join(first, ["a", "b"], "left_anti"), facts, percent)
     more = linked_pairs(rest, whole, percent)
     components = connected_components(links.unionByName(more))
 
