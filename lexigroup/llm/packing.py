@@ -10,6 +10,7 @@ piece goes then follows from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ from lexigroup.session import broadcast_if_small
 
 #: Split on the white space that the tokenizers drop between words.
 WORDS = re.compile(r"[^ \t\r\n]+")
-#: Words whose token ids a task remembers.
-REMEMBERED = 300_000
+#: Punctuation that the tokenizers always split from a letter before it.
+PUNCTUATION = ".,;:!?*%$#&"
+#: Entries that a task's tables of words and of stems hold.
+WORDS_HELD, STEMS_HELD = 500_000, 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, task long, nth long"
 
@@ -35,23 +38,42 @@ class WordTokenizer:
     """Token ids of a text, for tokenizers that drop white space between words."""
 
     def __init__(self, path: str):
+        # Each task has one core; the library's own threads would only compete for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenise new words; a word and its closing punctuation are looked up apart."""
+        if not words:
+            return
+        for table, most in ((self.words, WORDS_HELD), (self.stems, STEMS_HELD)):
+            if len(table) + len(words) > most:
+                table.clear()
+        parts = {}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if not stem or not stem[-1].lower().isalpha():
+                stem = word
+            parts[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
+        new = [p for p in {p for pair in parts.values() for p in pair if p} if p not in self.stems]
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.stems[part] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, end) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[end] if end else self.stems[stem]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = WORDS.findall(text or "")
-            new = list(set(words) - self.known.keys())
-            if new:
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+        for low in range(0, len(texts), 100):
+            split = [WORDS.findall(text or "") for text in texts[low : low + 100]]
+            words = set().union(*split)
+            self.learn({w for w in words if w not in self.words})
+            self.learn({w for w in words if w not in self.words})  # those that emptying the table has lost
+            for found in split:
+                yield b"".join(map(self.words.__getitem__, found))
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
