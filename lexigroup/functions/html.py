@@ -20,6 +20,14 @@ _CLOSES_P = {
 }
 
 
+def resolve(base_url: str, href: str) -> str:
+    """The absolute address of a link; one that can't be parsed stays as written."""
+    try:
+        return urljoin(base_url, href)
+    except ValueError:
+        return href
+
+
 class PageReader(HTMLParser):
     """Collects anchors, table rows, headings, paragraphs and text nodes."""
 
@@ -39,11 +47,13 @@ class PageReader(HTMLParser):
         self._last_heading: str | None = None
         self._h1_parts: list[str] | None = None
         self._p: list[str] | None = None
+        self._tables = 0
         self._table_no = 0
-        self._table_depth = 0
         self._row_no = 0
         self._row: dict | None = None
         self._cell: dict | None = None
+        self._outer: list[tuple] = []
+        self._in_text = False
 
     # -- helpers
     def _close_anchor(self):
@@ -56,15 +66,14 @@ class PageReader(HTMLParser):
     def _close_cell(self):
         if self._cell is not None and self._row is not None:
             c = self._cell
-            self._row["cells"].append(
-                {"text": "".join(c["parts"]).strip(), "strong": c["strong"], "links": c["links"]}
-            )
+            text = "".join(t for t, _ in c["parts"]).strip()
+            self._row["cells"].append({"text": text, "strong": c["strong"], "links": c["links"]})
+            self._row["parts"].append(c["parts"])
+            self._row["header"] &= c["header"] or c["strong"]
         self._cell = None
 
     def _close_row(self):
         self._close_cell()
-        if self._row is not None:
-            self.rows.append(self._row)
         self._row = None
 
     def _close_p(self):
@@ -75,6 +84,7 @@ class PageReader(HTMLParser):
     # -- parser events
     def handle_starttag(self, tag, attrs):
         attrs = dict(attrs)
+        self._in_text = False
         if tag in ("script", "style"):
             self._stack_script += 1
         if tag in _CLOSES_P:
@@ -88,7 +98,7 @@ class PageReader(HTMLParser):
                 self._anchor = {
                     "pos": len(self.links) + 1,
                     "href": href,
-                    "url": urljoin(self.base_url, href),
+                    "url": resolve(self.base_url, href),
                     "section": self._last_heading,
                     "_parts": [],
                 }
@@ -101,21 +111,24 @@ class PageReader(HTMLParser):
             if tag == "h1" and self.h1 is None:
                 self._h1_parts = []
         if tag == "table":
-            self._close_row()
-            self._table_no += 1
-            self._table_depth += 1
-            self._row_no = 0
-        if tag == "tr" and self._table_depth > 0:
+            self._outer.append((self._table_no, self._row_no, self._row, self._cell))
+            self._tables += 1
+            self._table_no, self._row_no, self._row, self._cell = self._tables, 0, None, None
+        if tag == "tr" and self._outer:
             self._close_row()
             self._row_no += 1
-            self._row = {"table_no": self._table_no, "row_no": self._row_no, "cells": [], "urls": []}
+            self._row = {
+                "table_no": self._table_no, "row_no": self._row_no, "cells": [], "urls": [], "parts": [], "header": True,
+            }
+            self.rows.append(self._row)
         if tag in ("td", "th") and self._row is not None:
             self._close_cell()
-            self._cell = {"parts": [], "strong": False, "links": []}
+            self._cell = {"parts": [], "strong": False, "links": [], "header": tag == "th"}
         if tag in ("strong", "b") and self._cell is not None:
             self._cell["strong"] = True
 
     def handle_endtag(self, tag):
+        self._in_text = False
         if tag in ("script", "style"):
             self._stack_script = max(0, self._stack_script - 1)
         if tag in _CLOSES_P:
@@ -132,13 +145,20 @@ class PageReader(HTMLParser):
             self._close_cell()
         if tag == "tr":
             self._close_row()
-        if tag == "table":
+        if tag == "table" and self._outer:
             self._close_row()
-            self._table_depth = max(0, self._table_depth - 1)
+            self._table_no, self._row_no, self._row, self._cell = self._outer.pop()
+
+    def handle_comment(self, data):
+        self._in_text = False
 
     def handle_data(self, data):
-        self.texts.append(data)
-        self.script_texts.append(self._stack_script > 0)
+        if self._in_text:
+            self.texts[-1] += data  # a literal "<" splits what is one text node
+        else:
+            self.texts.append(data)
+            self.script_texts.append(self._stack_script > 0)
+            self._in_text = True
         if self._anchor is not None:
             self._anchor["_parts"].append(data)
         if self._heading is not None:
@@ -147,13 +167,18 @@ class PageReader(HTMLParser):
             self._h1_parts.append(data)
         if self._p is not None and self._stack_script == 0:
             self._p.append(data)
-        if self._cell is not None and self._stack_script == 0:
-            self._cell["parts"].append(data)
+        link = self._anchor["pos"] if self._anchor is not None else 0
+        for cell in [self._cell, *(outer[3] for outer in self._outer)]:
+            if cell is not None:
+                cell["parts"].append((data, link))
 
     def finish(self) -> "PageReader":
         self.close()
         self._close_anchor()
         self._close_row()
+        while self._outer:
+            self._table_no, self._row_no, self._row, self._cell = self._outer.pop()
+            self._close_row()
         self._close_p()
         if self._h1_parts is not None:
             self.h1 = "".join(self._h1_parts).strip()

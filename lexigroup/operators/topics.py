@@ -25,6 +25,10 @@ from lexigroup.session import small_rows, small_values
 # ---------------------------------------------------------------- fitting
 
 
+#: Partitions of the documents that a model is fitted on.
+VECTOR_PARTITIONS = 64
+
+
 def document_vectors(theta: DataFrame) -> DataFrame:
     """``(doc_id, v)`` with ``v`` the topic shares ordered by topic number."""
     return theta.groupBy("doc_id").agg(
@@ -37,12 +41,13 @@ def fit_lda(
     k: int = 30,
     seed: int = 1,
     iterations: int = 50,
-    max_vocabulary: int = 5_000_000,
+    sampling_rate: float = 1.0,
 ):
     """Fit MLlib's online LDA on ``(doc_id, feature, term_index, n)`` counts.
 
-    The vocabulary (already trimmed) is gathered once, with a guard: MLlib
-    keeps the topic x vocabulary matrix on the driver anyway.  Documents
+    Each iteration draws the share ``sampling_rate`` of the documents, at any
+    corpus size; by default all of them take part.  MLlib keeps the topic x
+    vocabulary matrix on the driver, so trim the vocabulary first.  Documents
     become sparse count vectors through ``CountVectorizerModel``.  Returns
     ``(model, theta, phi)`` with ``theta`` and ``phi`` renormalised to sum to
     exactly 1 per document and per topic.
@@ -50,9 +55,7 @@ def fit_lda(
     from pyspark.ml.clustering import LDA
     from pyspark.ml.functions import vector_to_array
 
-    vocab_rows = small_rows(counts.select("term_index", "feature").distinct().orderBy("term_index"), max_vocabulary)
-    vocab = [r["feature"] for r in vocab_rows]
-    size = len(vocab)
+    size = (counts.agg(F.max("term_index")).first()[0] or 0) + 1
     pairs = counts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_index", "n"))).alias("_p"))
     vectors = pairs.select(
         "doc_id",
@@ -62,18 +65,15 @@ def fit_lda(
             F.transform("_p", lambda x: x["n"].cast("double")),
         ).alias("features"),
     )
-    # Each iteration's per-document inference is CPU-bound: spread the
-    # vectors over every core rather than the few partitions a small
-    # shuffle may be coalesced into.
-    vectors = vectors.repartition(max(1, counts.sparkSession.sparkContext.defaultParallelism)).persist()
-    n_docs = vectors.count()
-    rate = min(1.0, max(0.05, 1000.0 / max(n_docs, 1)))
-    lda = LDA(k=k, seed=seed, maxIter=iterations, optimizer="online", subsamplingRate=rate, featuresCol="features")
+    # A fixed number of sorted partitions gives one model for one seed on any
+    # number of cores.
+    vectors = vectors.repartition(VECTOR_PARTITIONS, "doc_id").sortWithinPartitions("doc_id").persist()
+    lda = LDA(k=k, seed=seed, maxIter=iterations, optimizer="online", subsamplingRate=sampling_rate, featuresCol="features")
     model = lda.fit(vectors)
     raw = model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("_t"))
     theta = raw.select("doc_id", F.posexplode("_t").alias("topic", "value"))
     theta = normalise(theta, "doc_id")
-    topics = model.describeTopics(maxTermsPerTopic=len(vocab))
+    topics = model.describeTopics(maxTermsPerTopic=size)
     terms = counts.select("term_index", "feature").distinct()
     phi = (
         topics.select("topic", F.arrays_zip("termIndices", "termWeights").alias("_z"))

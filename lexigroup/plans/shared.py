@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lexigroup.functions.tokens import statistics_tokens
 from lexigroup.plans import corpus as corpus_jobs
-from lexigroup.session import work_path
+from lexigroup.session import full_path, work_path
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple, str] = {}
@@ -40,7 +40,7 @@ def materialized(spark: SparkSession, root: str, name: str, build: Callable[[],
     """Write ``build()`` once per session and input, then read it back."""
     app = spark.sparkContext.applicationId
     sig = _signature(root)
-    key = (app, os.path.abspath(root), name, sig)
+    key = (app, full_path(root), name, sig)
     with _LOCK:
         path = _WRITTEN.get(key)
         if path is None:

@@ -41,13 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def full_path(root: str) -> str:
+    """A local path made absolute; a URI such as ``hdfs://...`` as it is."""
+    return root if "://" in root else os.path.abspath(root)
+
+
 def work_path(spark: SparkSession, root: str, *parts: str) -> str:
     """A path under the shared folder, keyed by the input folder ``root``.
 
     Keying by the input folder keeps tables built from different inputs
     apart, so a rerun on the same input replaces its own outputs only.
     """
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(root).encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), f"input-{tag}", *parts])
 
 

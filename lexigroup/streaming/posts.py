@@ -9,6 +9,7 @@ adding rows twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +26,20 @@ def _log_path(table: str) -> str:
     return f"{table}/_batches"
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet; other read errors stop the batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def processed_batches(spark: SparkSession, table: str) -> DataFrame:
     """The batch log: one row per batch merged into the table, with its snapshot."""
-    try:
-        return spark.read.parquet(_log_path(table))
-    except Exception:
-        return spark.createDataFrame([], "batch string, version long")
+    log = _existing(spark, _log_path(table))
+    return spark.createDataFrame([], "batch string, version long") if log is None else log
 
 
 def current_posts(spark: SparkSession, table: str) -> DataFrame:
@@ -143,10 +152,7 @@ def _update_months(spark: SparkSession, work: str):
     def run(batch: DataFrame, epoch: int) -> None:
         incoming = batch.where(F.col("post_id").isNotNull() & F.col("ts").isNotNull()).select(*_STATE_COLS)
         ids = incoming.select("post_id").distinct()
-        try:
-            current = spark.read.parquet(canonical)
-        except Exception:
-            current = None
+        current = _existing(spark, canonical)
         old = current.join(ids, "post_id", "left_semi") if current is not None else None
         pool = incoming if old is None else incoming.unionByName(old.select(*_STATE_COLS))
         merged = _located(ops.first_delivery(pool))

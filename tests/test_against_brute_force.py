@@ -293,7 +293,7 @@ def test_merge_coauthors_on_made_up_records(spark):
     )
     got = sorted(map(tuple, web.merge_coauthors(df).collect()))
     assert got == [
-        ("c", "10", "Ann Vale, Bo Esk", "https://x.example.gov/a.pdf", 2, True),
+        ("c", "10", "Ann Vale | Bo Esk", "https://x.example.gov/a.pdf", 2, True),
         ("c", "12", "Cy Ward", "https://x.example.gov/b.pdf", 1, False),
         ("c", "12", "Cy Ward", "https://x.example.gov/b2.pdf", 1, False),
         ("c", "13", "Name withheld", "", 1, True),
