@@ -48,7 +48,7 @@ def fit_lda(
     Each iteration draws the share ``sampling_rate`` of the documents, at any
     corpus size; by default all of them take part.  MLlib keeps the topic x
     vocabulary matrix on the driver, so trim the vocabulary first.  Documents
-    become sparse count vectors through ``CountVectorizerModel``.  Returns
+    become sparse count vectors.  Returns
     ``(model, theta, phi)`` with ``theta`` and ``phi`` renormalised to sum to
     exactly 1 per document and per topic.
     """
