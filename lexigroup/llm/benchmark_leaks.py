@@ -1,8 +1,8 @@
 """Benchmark items inside documents, also with small edits.
 
 Documents and items are sequences of words.  A lossless filter first keeps the
-windows of an item's size that hold enough of the benchmark's word pairs to be
-within the allowed number of edits.  Each window and each item is then
+windows of an item's size that hold enough of the word triples of such items to
+be within the allowed number of edits.  Each window and each item is then
 embedded by repeated CGK random walks, which turn edit distance into Hamming
 distance; sampled steps of the walks are the keys of a locality-sensitive hash.
 Colliding items are verified by their exact edit distance.
@@ -26,6 +26,8 @@ WORD = re.compile(r"\w+")
 #: Walks per window, and steps compared in each; tests measure the recall.
 WALKS, SAMPLED = 48, 2
 MIN_WORDS = 5
+#: Characters of text searched at once; a longer text is searched alone.
+STRETCH = 1 << 22
 
 
 def best_substring(pattern: list[int], text: list[int]) -> tuple[int, int]:
@@ -53,8 +55,19 @@ def best_substring(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
+def listed(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value its index in the sorted ``known``, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, values), known.size - 1)
+    return at, known[at] == values
+
+
+def distinct_words(windows: np.ndarray) -> np.ndarray:
+    """The number of distinct words in each window."""
+    return 1 + (np.diff(np.sort(windows, axis=1), axis=1) != 0).sum(axis=1)
+
+
 class LeakIndex:
-    """The benchmark's word pairs and the hashed random walks of its items."""
+    """The benchmark's word pairs and triples, and the hashed random walks of its items."""
 
     def __init__(self, items: list[tuple[int, str]], min_similarity: float):
         random = np.random.default_rng(20)
@@ -66,8 +79,11 @@ class LeakIndex:
                 by_size[len(found)].append((item_id, [self.words.setdefault(w, len(self.words) + 1) for w in found]))
         self.codes = random.integers(1, 2**63, len(self.words) + 2, np.uint64) | np.uint64(1)
         self.base = len(self.words) + 1
-        pairs = {a * self.base + b for group in by_size.values() for _, ids in group for a, b in zip(ids, ids[1:])}
-        self.pairs = np.array(sorted(pairs), np.int64)
+        texts = [np.array(ids) for group in by_size.values() for _, ids in group]
+        pairs = [ids[:-1] * self.base + ids[1:] for ids in texts]
+        self.pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+        triples = [listed(pair[:-1], self.pairs)[0] * self.base + ids[2:] for pair, ids in zip(pairs, texts)]
+        self.triples = np.unique(np.concatenate(triples)) if triples else np.zeros(0, np.int64)
         self.groups = []
         for size, group in sorted(by_size.items()):
             edits = math.floor(size * (1 - min_similarity) + 1e-9)
@@ -81,8 +97,9 @@ class LeakIndex:
             for w in range(WALKS):
                 for k, key in enumerate(keys[w].tolist()):
                     buckets[w, key].append(k)
-            self.groups.append((size, edits, size - 1 - 2 * edits, group, walk, dict(buckets), np.unique(keys)))
-        self.least = min((max(1, need) for _, _, need, *_ in self.groups), default=0)
+            own = np.unique(np.concatenate([self.triples_at(np.array(ids)) for _, ids in group]))
+            variety = min(len(set(ids)) for _, ids in group) - edits
+            self.groups.append((size, edits, variety, own, group, walk, dict(buckets), np.unique(keys)))
 
     def embed(self, windows: np.ndarray, walk: dict) -> np.ndarray:
         """Hash keys (walk, window) of the sampled steps of each random walk.
@@ -103,55 +120,80 @@ class LeakIndex:
             at = np.minimum(at + ((seen * walk["odd"][step]) >> np.uint64(63)).astype(np.int64), size)
         return keys
 
+    def triples_at(self, ids: np.ndarray) -> np.ndarray:
+        """The benchmark's word triple that begins at each word; their number stands for none."""
+        pair, known = listed(ids[:-1] * self.base + ids[1:], self.pairs)
+        known &= (ids[:-1] > 0) & (ids[1:] > 0)
+        both = np.flatnonzero(known[:-1] & known[1:])
+        triple, known = listed(pair[both] * self.base + ids[both + 2], self.triples)
+        found = np.full(len(ids), self.triples.size)
+        found[both[known]] = triple[known]
+        return found
+
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items it contains, each with its best place."""
+        results: list[list[dict]] = []
+        stretch, chars = [], 0
+        for text in texts:
+            if stretch and chars + len(text or "") > STRETCH:
+                results += self.search_stretch(stretch)
+                stretch, chars = [], 0
+            stretch.append(text or "")
+            chars += len(text or "")
+        return results + self.search_stretch(stretch)
+
+    def search_stretch(self, texts: list[str]) -> list[list[dict]]:
+        """Search some texts as one row of words, with room for the longest item after each."""
         results: list[list[dict]] = [[] for _ in texts]
-        if not self.groups:
+        if not self.groups or not texts:
             return results
-        held = {}
-        for n, text in enumerate(texts):
-            words = WORD.findall((text or "").lower())
-            if len(words) < MIN_WORDS - 1:
-                continue
-            ids = np.fromiter(map(self.words.get, words, (0,) * len(words)), np.int64, len(words))
-            keys = ids[:-1] * self.base + ids[1:]
-            near = np.minimum(np.searchsorted(self.pairs, keys), self.pairs.size - 1)
-            known = (self.pairs[near] == keys) & (ids[:-1] > 0) & (ids[1:] > 0)
-            if known.sum() >= self.least:
-                held[n] = ids, np.concatenate([[0], np.cumsum(known)])
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for size, edits, need, group, walk, buckets, all_keys in self.groups:
-            windows, owners = [], []
-            for n, (ids, known) in held.items():
-                if known[-1] < need or len(ids) < size - edits:
-                    continue
-                padded = np.concatenate([ids, np.zeros(size, np.int64)])
-                counts = known[np.minimum(np.arange(len(ids)) + size - 1, len(known) - 1)] - known[: len(ids)]
-                places = np.flatnonzero(counts >= max(1, need))
-                if places.size:
-                    windows.append(np.lib.stride_tricks.sliding_window_view(padded, size)[places])
-                    owners += [(n, p) for p in places.tolist()]
-            if not owners:
+        gap = np.zeros(self.groups[-1][0], np.int64)
+        held, parts, inside = [], [], []
+        for text in texts:
+            words = WORD.findall(text.lower())
+            held.append(np.fromiter(map(self.words.get, words, (0,) * len(words)), np.int64, len(words)))
+            parts += [held[-1], gap]
+            inside += [np.ones(len(words), bool), gap > 0]
+        row, inside = np.concatenate(parts), np.concatenate(inside)
+        begins = np.cumsum([0] + [len(ids) + len(gap) for ids in held])
+        triples = self.triples_at(row)
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for size, edits, variety, own, group, walk, buckets, all_keys in self.groups:
+            # An edit spoils at most three triples of a window.
+            last = len(row) - size + 1
+            counted = np.zeros(self.triples.size + 1, np.int32)
+            counted[own] = 1
+            counted[-1] = 0
+            before = np.concatenate([[0], np.cumsum(counted[triples])])
+            enough = before[size - 2 : size - 2 + last] - before[:last] >= size - 2 - 3 * edits
+            places = np.flatnonzero(enough & inside[:last])
+            windows, tried = np.lib.stride_tricks.sliding_window_view(row, size), set()
+            # An edit takes at most one distinct word away; one word over and over resembles no item.
+            varied = [distinct_words(windows[places[low : low + 4096]]) >= variety for low in range(0, len(places), 4096)]
+            if not varied or not (places := places[np.concatenate(varied)]).size:
                 continue
-            stacked, tried = np.concatenate(windows), set()
-            for low in range(0, len(stacked), 4096):
-                keys = self.embed(stacked[low : low + 4096], walk)
+            texts_of = np.searchsorted(begins, places, "right") - 1
+            owners = list(zip(texts_of.tolist(), (places - begins[texts_of]).tolist()))
+            for low in range(0, len(places), 4096):
+                keys = self.embed(windows[places[low : low + 4096]], walk)
                 for w, k in np.argwhere(np.isin(keys, all_keys)).tolist():
                     n, place = owners[low + k]
                     for item in buckets.get((w, int(keys[w, k])), ()):
-                        if (n, place, item) not in tried:
-                            tried.add((n, place, item))
-            for n, place, item in sorted(tried):
+                        tried.add((n, item, place))
+            # Windows that overlap are verified as one stretch.
+            runs: list[list[int]] = []
+            for n, item, place in sorted(tried):
+                if runs and runs[-1][:2] == [n, item] and place <= runs[-1][3] + size:
+                    runs[-1][3] = place
+                else:
+                    runs.append([n, item, place, place])
+            for n, item, first, final in runs:
                 item_id, pattern = group[item]
-                old = best.get((n, item_id))
-                if old and (old[0] == 0 or place <= old[2]):
-                    continue
-                ids = held[n][0]
-                low = max(0, place - edits)
-                part = ids[low : place + size + edits].tolist()
+                low = max(0, first - edits)
+                part = held[n][low : final + size + edits].tolist()
                 distance, end = best_substring(pattern, part)
-                if distance <= edits and (not old or distance < old[0]):
-                    back = best_substring(pattern[::-1], part[:end][::-1])[1]
+                if distance <= edits and ((n, item_id) not in best or distance < best[n, item_id][0]):
+                    back = best_substring(pattern[::-1], part[max(0, end - size - edits) : end][::-1])[1]
                     best[n, item_id] = distance, low + end - back, low + end, size
         for (n, item_id), (distance, first, end, size) in best.items():
             spans = [m.span() for m in WORD.finditer(texts[n].lower())]

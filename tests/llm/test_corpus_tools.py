@@ -148,6 +148,18 @@ def test_leaks_with_edits_are_found(spark):
     assert got <= want and len(got) >= 0.95 * len(want)
 
 
+def test_a_verbatim_item_is_reported_with_its_whole_span():
+    # Made-up words; the junk text repeats one word of the items.
+    items = [(i, " ".join(f"w{i}x{n}" for n in range(20 + i)) + " the the the") for i in range(10)]
+    index = benchmark_leaks.LeakIndex(items, 0.8)
+    texts = [f"before that {text} and after" for _, text in items] + [None, "", "the", "the " * 500]
+    found = index.search(texts)
+    assert found[10:] == [[], [], [], []]
+    for (item_id, item), text, leaks in zip(items, texts, found):
+        assert [(leak["item_id"], leak["edits"]) for leak in leaks] == [(item_id, 0)]
+        assert text[leaks[0]["start"] : leaks[0]["end"]] == item
+
+
 def test_license_spans(spark):
     text = "é Intro. Released under the\nMIT license! " + LICENSE_TEMPLATES[0][1].replace("free of charge", "free of any charge") + " end"
     rows = [(1, text), (2, None), (3, "the license of the software"), (4, "Licensed under CC BY-NC 4.0.")]
