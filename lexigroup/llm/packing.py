@@ -11,12 +11,13 @@ piece goes then follows from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,18 +25,41 @@ from pyspark.sql import functions as F
 from lexigroup.llm.storage import written
 from lexigroup.session import broadcast_if_small
 
-#: Split on the white space that the tokenizers drop between words.
-WORDS = re.compile(r"[^ \t\r\n]+")
-#: Punctuation that the tokenizers always split from a letter before it.
-PUNCTUATION = ".,;:!?*%$#&"
-#: Entries that a task's tables of words and of stems hold.
-WORDS_HELD, STEMS_HELD = 500_000, 1_000_000
+#: Punctuation that the tokenizers always split from a letter beside it.
+PUNCTUATION = b".,;:!?*%$#&"
+#: Entries that a task's table of words holds.
+WORDS_HELD = 1_000_000
+#: Bytes of text tokenised at once; a longer text is a stretch of its own.
+STRETCH = 1 << 22
 
 PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, task long, nth long"
 
 
+def words_apart(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 ``text`` with one space for each white space and between letters and punctuation.
+
+    ``bounds`` delimits the texts, in the result those of the new text.  Only
+    letters of ASCII and Latin-1 are told apart from other signs; around
+    others nothing changes, which costs a longer table of words.
+    """
+    kind = np.zeros(256, np.uint8)
+    kind[65:91] = kind[97:123] = 1
+    kind[list(PUNCTUATION)] = 2
+    plain = kind[text]
+    after = plain.copy()
+    after[1:][(text[:-1] == 0xC3) & (text[1:] != 0x97) & (text[1:] != 0xB7)] = 1
+    gaps = np.flatnonzero(((after[:-1] == 1) & (plain[1:] == 2)) | ((plain[:-1] == 2) & (plain[1:] == 1))) + 1
+    spaced = np.insert(text, gaps, 32)
+    spaced[(spaced == 9) | (spaced == 10) | (spaced == 13)] = 32
+    return spaced, bounds + np.searchsorted(gaps, bounds, "left")
+
+
 class WordTokenizer:
-    """Token ids of a text, for tokenizers that drop white space between words."""
+    """Token ids of texts, for tokenizers that drop white space between words.
+
+    The words of a stretch of texts are numbered by Arrow; only distinct words
+    reach the tokenizer, and the ids of all others are copied from there.
+    """
 
     def __init__(self, path: str):
         # Each task has one core; the library's own threads would only compete for it.
@@ -43,37 +67,49 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Tokenise new words; a word and its closing punctuation are looked up apart."""
-        if not words:
-            return
-        for table, most in ((self.words, WORDS_HELD), (self.stems, STEMS_HELD)):
-            if len(table) + len(words) > most:
-                table.clear()
-        parts = {}
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            if not stem or not stem[-1].lower().isalpha():
-                stem = word
-            parts[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
-        new = [p for p in {p for pair in parts.values() for p in pair if p} if p not in self.stems]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[part] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, end) in parts.items():
-            self.words[word] = self.stems[stem] + self.stems[end] if end else self.stems[stem]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        self.words: dict[str, bytes] = {"": b""}
+
+    def known(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words``."""
+        table = self.words
+        new = [w for w in words if w not in table]
+        if len(table) + len(new) > WORDS_HELD:
+            table.clear()
+            table[""] = b""
+            new = [w for w in words if w]
+        # Letters from a to z are one word for the model, without the steps that come before it.
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        for word in plain:
+            table[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
+        other = [w for w in new if w not in table]
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            table[word] = array("I", found.ids).tobytes()
+        return [table[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        for low in range(0, len(texts), 100):
-            split = [WORDS.findall(text or "") for text in texts[low : low + 100]]
-            words = set().union(*split)
-            self.learn({w for w in words if w not in self.words})
-            self.learn({w for w in words if w not in self.words})  # those that emptying the table has lost
-            for found in split:
-                yield b"".join(map(self.words.__getitem__, found))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        low = 0
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + STRETCH, "right")) - 1)
+            letters = data[offsets[low] : offsets[high]]
+            letters, bounds = words_apart(letters, offsets[low : high + 1] - offsets[low])
+            spaced = pa.Array.from_buffers(pa.large_string(), high - low, [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+            split = pc.split_pattern(spaced, " ")
+            coded = split.flatten().dictionary_encode()
+            found = self.known(coded.dictionary.to_pylist())
+            ids = np.frombuffer(b"".join(found), "<u4")
+            sizes = np.array([len(f) // 4 for f in found], np.int64)
+            which = coded.indices.to_numpy()
+            counts, first = sizes[which], (np.cumsum(sizes) - sizes)[which]
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            ids = ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], counts)]
+            cuts = ends[split.offsets.to_numpy()]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                yield ids[start:end].tobytes()
+            low = high
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
@@ -92,7 +128,7 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048, e
         names = [field.split()[0] for field in PIECES.split(", ")]
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode([t.as_py() for t in batch.column(1)])):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, size):
