@@ -10,7 +10,9 @@ The sample rate is so high that a text has too few of them for the argument
 above with a chance below 1e-16.  Equal sets are joined once.  Groups of many
 near copies don't give all pairs: each text is first compared with the most
 typical one it shares a token with, and afterwards only with texts that are
-not in its component yet.
+not in its component yet.  Where many texts still share a token, whole sets
+tell more than samples: a text with many shingles of its own has few others
+through which it can find a partner.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from lexigroup.session import broadcast_if_small
 #: Set sizes at which lower sample rates begin.
 STEPS = (0, 110, 400, 1400, 5000)
 ORDERS = 2
+#: Sets that may share a token before their whole sets are used to pair them.
+CROWD = 50
 
 
 def sample_rate(size: int, unshared: float) -> float:
@@ -184,6 +188,32 @@ def node_pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
+def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, component) from two components that may reach the threshold.
+
+    Tokens that few sets have come first.  The smaller set of a linked pair has
+    2 percent / (100 + percent) of its own size in common with the other, the
+    larger one ``percent``, so one of few first tokens of the smaller is also
+    among the first of the larger.  Of sets of one size, the one with more
+    tokens of its own counts as the smaller.
+    """
+    tokens = whole.join(nodes, "node").select("node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("token"))
+    shared = tokens.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("sets > 1")
+    known = shared.groupBy("node", "component", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("tokens"))
+    size, own = F.col("n_shingles"), F.col("n_shingles") - F.size("tokens")
+    first = written(
+        known.select(
+            "node", "component", "n_shingles", own.alias("own"), F.struct(size, -own, "node").alias("place"),
+            (size - F.ceil(size * 2 * percent / (100 + percent)) + 1 - own).alias("few"),
+            F.posexplode(F.slice("tokens", F.lit(1), F.greatest(F.lit(0), size - F.ceil(size * percent / 100) + 1 - own).cast("int"))).alias("nth", "t"),
+        ).withColumn("token", F.col("t.token")).drop("t"),
+        "crowded-tokens",
+    )
+    x, y = first.where("nth < few").alias("x"), first.alias("y")
+    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.place") < F.col("y.place"))
+    return node_pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & apart & sizes_fit("x", "y", percent)))
+
+
 def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group the rows of ``documents`` whose texts are linked, directly or through others.
 
@@ -210,11 +240,15 @@ def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     grouped = connected_components(links)
 
     labelled = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    open_members = written(labelled.join(mixed, "token", "left_semi"), "open-tokens")
-    x, y = open_members.alias("x"), open_members.alias("y")
+    mixed = labelled.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), (F.count(F.lit(1)) > CROWD).alias("crowded")
+    ).where("low < high").select("token", "crowded")
+    open_members = written(labelled.join(mixed, "token"), "open-tokens")
+    x, y = (open_members.where("not crowded").alias(name) for name in ("x", "y"))
     apart = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & sizes_fit("x", "y", percent))
-    rest = filtered_pairs(node_pairs(apart).join(first, ["a", "b"], "left_anti"), facts, percent)
+    crowd = open_members.where("crowded").select("node", "component").distinct()
+    pairs = node_pairs(apart).unionByName(crowded_pairs(crowd, whole, percent)).distinct()
+    rest = filtered_pairs(pairs.join(first, ["a", "b"], "left_anti"), facts, percent)
     more = linked_pairs(rest, whole, percent)
     components = connected_components(links.unionByName(more))
 
