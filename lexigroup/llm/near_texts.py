@@ -211,7 +211,10 @@ def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame
     )
     x, y = first.where("nth < few").alias("x"), first.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.place") < F.col("y.place"))
-    return node_pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & apart & sizes_fit("x", "y", percent)))
+    # If this is the first token that both have, all others come after it in both.
+    common = F.least(*(F.col(f"{s}.n_shingles") - F.col(f"{s}.own") - F.col(f"{s}.nth") for s in ("x", "y")))
+    enough = (100 + percent) * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    return node_pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & apart & enough))
 
 
 def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
