@@ -1,10 +1,12 @@
 """Corpus preparation on small made-up rows, against brute force or known answers."""
 
+import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexigroup.llm import benchmark_leaks, language, licenses, lines, near_texts, packing, page_text, revisits, url_filter, vectors
@@ -56,6 +58,21 @@ def test_near_texts_equal_brute_force(spark):
     assert near_texts.near_texts(docs.limit(0)).count() == 0
 
 
+def test_near_texts_of_a_crowded_group_equal_brute_force(spark, monkeypatch):
+    """Many edited copies of one text, some of which are linked with few others or none."""
+    monkeypatch.setattr(near_texts, "CROWD", 5)
+    base, draw, texts = words(1, 90, 10**6), random.Random(2), []
+    for _ in range(80):
+        text = list(base[: draw.choice([70, 80, 90])])
+        for _ in range(draw.randrange(5)):
+            text[draw.randrange(8) * 8] = f"x{draw.randrange(3)}"
+        texts.append(" ".join(text))
+    sets = [shingles(t) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    got = near_texts.near_texts(spark.createDataFrame(list(enumerate(texts)), TEXTS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == groups(range(len(texts)), links)
+
+
 def test_lines_of_many_documents_go(spark):
     rows = [(i, f"own {i}\n Common LINE\t\n") for i in range(12)] + [(20, None), (21, "common line"), (22, "É\né")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], TEXTS + ", n_lines string")
@@ -116,6 +133,16 @@ def test_packed_ids_round_trip(spark, tmp_path):
         assert end <= 16
 
 
+def test_words_are_tokenised_as_in_their_text(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a.b.", "é. É", "×. ÷. …. a…", "<|endoftext|> <|ENDOFTEXT|>.", "J\u030c. Y\u030a", "it's. we'll.x", "", None, "\n\t x\r", ".", "3.14,5a.b", "a\u00a0b. c"]
+    monkeypatch.setattr(packing, "WORDS_HELD", 5)
+    monkeypatch.setattr(packing, "STRETCH", 20)
+    tokenizer = packing.WordTokenizer(path)
+    want = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts))] == want
+
+
 def test_languages_of_unseen_text(spark):
     # Two made-up languages with their own syllables.
     def text(seed, syllables):
