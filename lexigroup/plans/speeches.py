@@ -28,7 +28,7 @@ def select_pages(
     named = debates.select("debate_id", F.regexp_replace("title", r"\r\n|\r|\n", " ").alias("title"))
     return (
         pages.where(F.col("date") >= F.lit(since).cast("date"))
-        .join(F.broadcast(named.where(F.col("title").isin(list(titles)))), "debate_id", "inner")
+        .join(named.where(F.col("title").isin(list(titles))), "debate_id", "inner")
         .join(speakers, "page_id", "inner")
         .select(
             "page_id",
@@ -42,13 +42,14 @@ def select_pages(
     )
 
 
-def select_speeches(spark: SparkSession, root: str, since: str = "2008-01-01") -> DataFrame:
-    """The speech manifest of water debates with a speaker."""
+def select_speeches(spark: SparkSession, root: str, since: str = "2008-01-01", titles=WATER_DEBATES) -> DataFrame:
+    """The speech manifest of the debates named in ``titles``, by default the water debates, with a speaker."""
     return select_pages(
         read_table(spark, root, "hansard_pages"),
         read_table(spark, root, "debate_titles"),
         read_table(spark, root, "page_metadata"),
         since,
+        titles,
     )
 
 
