@@ -125,7 +125,8 @@ def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What may bring a set together with a partner: (tokens, facts).
 
     ``tokens`` has a row for each set and early token, ``facts`` one for each
-    set.  Tokens of a single set come first in the order and pair nothing, so
+    set.  A set with samples at two levels may have partners at one of them
+    only, so ``facts`` has the least number of own tokens of any level.  Tokens of a single set come first in the order and pair nothing, so
     a set with many of its own has few tokens left here, or none.
     """
     samples = sets.select("node", F.explode("samples").alias("s")).select("node", F.explode(F.arrays_zip("s.tokens", "s.marks")).alias("t"), "s.level")
@@ -150,7 +151,7 @@ def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         "early-tokens",
     )
     facts = found.groupBy("node", "n_shingles").agg(
-        F.max("own").alias("own"), *(F.flatten(F.collect_list(f"order{k}")).alias(f"order{k}") for k in range(ORDERS))
+        F.min("own").alias("own"), *(F.flatten(F.collect_list(f"order{k}")).alias(f"order{k}") for k in range(ORDERS))
     )
     return found.select("node", "n_shingles", "own", F.explode("tokens").alias("token")), facts
 

@@ -58,6 +58,14 @@ def test_near_texts_equal_brute_force(spark):
     assert near_texts.near_texts(docs.limit(0)).count() == 0
 
 
+def test_near_texts_on_either_side_of_a_sampling_step(spark):
+    """The longer of two near texts shares its sample for longer texts with a third that only quotes it."""
+    long = words(1, 414, 10**6)
+    texts = [" ".join(t) for t in (long, long[:-11], long[:250] + words(2, 300, 10**6))]
+    got = near_texts.near_texts(spark.createDataFrame(list(enumerate(texts)), TEXTS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {0: 0, 1: 0, 2: 2}
+
+
 def test_near_texts_of_a_crowded_group_equal_brute_force(spark, monkeypatch):
     """Many edited copies of one text, some of which are linked with few others or none."""
     monkeypatch.setattr(near_texts, "CROWD", 5)
