@@ -85,20 +85,21 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def hashed_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Size, name and sampled tokens of each text; a task gives the tokens of equal sets once."""
+    """Size, name and sampled tokens of each text; a task gives the tokens of equal sets once, with a row that has an id."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, seen = Sampler(percent), set()
         for batch in batches:
             nodes, sizes, samples = [], [], []
-            for shingles in shingle_sets(batch.column("text")):
+            for shingles, known in zip(shingle_sets(batch.column("text")), batch.column("doc_id").is_valid().to_pylist()):
                 node = set_name(shingles)
                 nodes.append(node)
                 sizes.append(len(shingles))
-                samples.append([] if node in seen else [
+                samples.append([] if node in seen or not known else [
                     {"level": k, "size": len(t), "tokens": t.view(np.int64), "marks": m} for k, t, m in sampler.tokens(shingles)
                 ])
-                seen.add(node)
+                if known:
+                    seen.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(samples, SAMPLES)],
                 names=["doc_id", "node", "n_shingles", "samples"],

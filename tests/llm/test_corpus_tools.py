@@ -66,6 +66,13 @@ def test_near_texts_on_either_side_of_a_sampling_step(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {0: 0, 1: 0, 2: 2}
 
 
+def test_a_text_without_an_id_hides_no_equal_text(spark):
+    text = words(1, 60, 10**6)
+    rows = [(None, " ".join(text)), (1, " ".join(text)), (2, " ".join(text[:-3]))]
+    got = near_texts.near_texts(spark.createDataFrame(rows, TEXTS).coalesce(1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {None: None, 1: 1, 2: 1}
+
+
 def test_near_texts_of_a_crowded_group_equal_brute_force(spark, monkeypatch):
     """Many edited copies of one text, some of which are linked with few others or none."""
     monkeypatch.setattr(near_texts, "CROWD", 5)
