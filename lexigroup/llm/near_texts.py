@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from lexigroup.llm.components import connected_components
 from lexigroup.llm.shingles import mix, shingle_sets
@@ -122,6 +123,12 @@ def whole_sets(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(hash_texts, "node long, shingles array<long>")
 
 
+@F.arrow_udf(LongType())
+def text_name(texts: pa.Array) -> pa.Array:
+    """Name of the set of each text, null if it has no words."""
+    return pa.array([set_name(s) if len(s) else None for s in shingle_sets(texts)], pa.int64())
+
+
 def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What may bring a set together with a partner: (tokens, facts).
 
@@ -219,14 +226,10 @@ def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame
     return node_pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & apart & enough))
 
 
-def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """Group the rows of ``documents`` whose texts are linked, directly or through others.
+def grouped_sets(documents: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``near_texts`` with ``node``, the name of the row's set, and ``first_node``, that of the set to keep.
 
-    ``documents`` needs an integer ``doc_id`` and ``text``.  Two texts are
-    linked if their sets of shingles have at least ``percent`` of their union
-    in common.  Null texts, texts without words and rows without an id are
-    linked with nothing.  Returns doc_id, n_shingles and component_id, the
-    smallest id of the group, for every row; other columns are not returned.
+    The set to keep is the first by name among those with the smallest id of the group.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(hashed_sets(texts, percent), "shingle-samples")
@@ -258,22 +261,44 @@ def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
     components = connected_components(links.unionByName(more))
 
     named = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.where("doc_id is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = named.where("doc_id is not null").groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
     found = named.join(names, "component", "left")
     alone = F.col("n_shingles") == 0
-    return found.select("doc_id", "n_shingles", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    alone |= F.col("doc_id").isNull()
+    return found.select(
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        "node", F.when(alone, F.col("node")).otherwise(F.col("first.node")).alias("first_node"),
+    )
+
+
+def near_texts(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """Group the rows of ``documents`` whose texts are linked, directly or through others.
+
+    ``documents`` needs an integer ``doc_id`` and ``text``.  Two texts are
+    linked if their sets of shingles have at least ``percent`` of their union
+    in common.  Null texts, texts without words and rows without an id are
+    linked with nothing.  Returns doc_id, n_shingles and component_id, the
+    smallest id of the group, for every row; other columns are not returned.
+    """
+    return grouped_sets(documents, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of repeated rows with one id and text, one stays.  Rows without an id,
-    and those whose text is linked with nothing, all stay.
+    An id may stand for several texts, each of which is judged by itself.  Of
+    repeated rows with one id and text, one stays.  Rows without an id, and
+    those whose text is linked with nothing, all stay.
     """
     spark = documents.sparkSession
-    groups = written(near_texts(documents, percent).where("doc_id is not null"), "near-copies")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    groups = written(grouped_sets(documents, percent).where("doc_id is not null"), "near-copies")
+    copies = groups.where("doc_id <> component_id or node <> first_node").select("doc_id", "node").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    others = broadcast_if_small(spark, copies.unionByName(repeated).distinct())
-    again = documents.join(broadcast_if_small(spark, repeated.join(copies, "doc_id", "left_anti")), "doc_id", "left_semi")
-    return documents.join(others, "doc_id", "left_anti").unionByName(again.dropDuplicates(["doc_id", "text"])).select(*documents.columns)
+    others = broadcast_if_small(spark, copies.select("doc_id").unionByName(repeated).distinct())
+    again = documents.join(broadcast_if_small(spark, repeated), "doc_id", "left_semi")
+    texts = again.select("doc_id", "text", text_name("text").alias("node")).join(copies, ["doc_id", "node"], "left_anti")
+    # Texts with equal sets are copies too, unless they have no words.
+    kept = texts.groupBy("doc_id", "node", F.when(F.col("node").isNull(), F.col("text"))).agg(F.min("text").alias("text")).alias("kept")
+    same = (F.col("again.doc_id") == F.col("kept.doc_id")) & F.col("again.text").eqNullSafe(F.col("kept.text"))
+    left = again.alias("again").join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(others, "doc_id", "left_anti").select(*documents.columns).unionByName(left.select(*documents.columns))

@@ -73,6 +73,14 @@ def test_a_text_without_an_id_hides_no_equal_text(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {None: None, 1: 1, 2: 1}
 
 
+def test_near_copies_go_by_id_and_text(spark):
+    one, other = words(1, 60, 10**6), " ".join(words(2, 60, 10**6))
+    text, near, nearer = (" ".join(one[: 60 - n]) for n in (0, 3, 2))
+    rows = [(1, text), (5, near), (5, other), (5, other), (5, None), (5, ""), (6, nearer), (7, other.upper()), (None, text)]
+    kept = near_texts.drop_near_copies(spark.createDataFrame(rows, TEXTS)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, text), (5, other), (5, None), (5, ""), (None, text)]))
+
+
 def test_near_texts_of_a_crowded_group_equal_brute_force(spark, monkeypatch):
     """Many edited copies of one text, some of which are linked with few others or none."""
     monkeypatch.setattr(near_texts, "CROWD", 5)
