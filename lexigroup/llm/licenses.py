@@ -88,7 +88,7 @@ class TemplateIndex:
         for t, candidates in starts.items():
             template = self.texts[t]
             band = 2 + len(template) // 10
-            done = -1
+            done = -len(template) - 1
             for start in sorted(candidates):
                 if start <= done:
                     continue

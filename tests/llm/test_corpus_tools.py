@@ -219,6 +219,12 @@ def test_license_spans(spark):
     assert text[first["start"] : first["end"]] == "Released under the\nMIT license"
 
 
+def test_a_notice_without_its_first_word_is_found():
+    index = licenses.TemplateIndex(LICENSE_TEMPLATES, 0.9)
+    gpl = next(text for name, text in LICENSE_TEMPLATES if name == "GPL-3.0" and len(text) > 150)
+    assert [(f["license"], f["start"]) for f in index.scan(gpl.split(" ", 1)[1])] == [("GPL-3.0", 0)]
+
+
 def test_main_text_of_a_page():
     html = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies and so on.</div><article><h1>A &amp; B</h1><p>First   part<br>goes on
