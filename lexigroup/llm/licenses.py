@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,28 +22,30 @@ WORD = re.compile(r"\w+")
 RUN, WINDOW = 3, 3
 
 
-def banded_alignment(a: list[int], b: list[int], shift: int, band: int) -> tuple[int, int, int]:
+#: Bits for a place in a text, in numbers that hold (words, minus first index, minus last index).
+BITS = 21
+
+
+def banded_alignment(a: np.ndarray, b: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """Most words of ``a`` found in order in ``b``, and the first and last index of them in ``b``.
 
     Word i of ``a`` may only stand within ``band`` of index i + ``shift``.
     Among alignments with equally many words the shortest span wins.
     """
-    # Best per column: (words, minus first index, minus last index).
-    none = (0, -len(b), 0)
-    row = {}
-    for i, word in enumerate(a):
-        new = {}
-        low, high = max(0, i + shift - band), min(len(b) - 1, i + shift + band)
-        left = none
-        for j in range(low, high + 1):
-            best = max(row.get(j, none), left)
-            if b[j] == word:
-                n, first, _ = row.get(j - 1, none)
-                best = max(best, (n + 1, first if n else -j, -j))
-            new[j] = left = best
-        row = new or row
-    n, first, last = max(row.values(), default=none)
-    return n, -first, -last
+    top = (1 << BITS) - 1
+    # Best alignment that ends before each index of b.
+    row = np.full(len(b) + 1, top, np.int64)
+    for i, word in enumerate(a.tolist()):
+        low, high = max(0, i + shift - band), min(len(b), i + shift + band + 1)
+        if low >= high:
+            continue
+        at = low + np.flatnonzero(b[low:high] == word)
+        old = row[at] >> BITS
+        old = np.where(old >> BITS, old, top - at) + (1 << BITS)
+        row[at + 1] = np.maximum(row[at + 1], (old << BITS) + top - at)
+        np.maximum.accumulate(row[low : high + 1], out=row[low : high + 1])
+    best = int(row.max())
+    return best >> 2 * BITS, top - (best >> BITS & top), top - (best & top)
 
 
 class TemplateIndex:
@@ -54,9 +57,11 @@ class TemplateIndex:
         self.words: dict[str, int] = {}
         self.texts = [[self.words.setdefault(w, len(self.words) + 1) for w in WORD.findall(text.lower())] for _, text in templates]
         self.size = len(self.words) + 1
+        self.texts = [np.array(text, np.int64) for text in self.texts]
+        self.counts = [np.unique(text, return_counts=True) for text in self.texts]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for t, text in enumerate(self.texts):
-            keys = self.runs(np.array(text, np.int64)).tolist()
+            keys = self.runs(text).tolist()
             ranks = [zlib.crc32(str(k).encode()) for k in keys]
             chosen = set()
             for i in range(max(1, len(keys) - WINDOW + 1)):
@@ -80,24 +85,33 @@ class TemplateIndex:
         hits = np.flatnonzero(self.keys[np.minimum(near, self.keys.size - 1)] == keys)
         if not hits.size:
             return []
-        starts: dict[int, set[int]] = {}
+        starts: dict[int, Counter[int]] = {}
         for at in hits.tolist():
             for t, p in self.places[int(keys[at])]:
-                starts.setdefault(t, set()).add(at - p)
+                starts.setdefault(t, Counter())[at - p] += 1
         found, spans = [], None
         for t, candidates in starts.items():
             template = self.texts[t]
-            band = 2 + len(template) // 10
-            done = -len(template) - 1
-            for start in sorted(candidates):
-                if start <= done:
+            # One alignment also covers the candidates within a step of its own.
+            step = len(template) // 20
+            band = 2 + len(template) // 10 + step
+            needed = self.min_coverage * len(template)
+            if len(ids) < needed:
+                continue
+            known, counts = self.counts[t]
+            tried, taken = [], []
+            for start in sorted(candidates, key=lambda c: (-candidates[c], c)):
+                if any(abs(start - s) <= step for s in tried) or any(a - needed + band < start <= b for a, b in taken):
                     continue
                 low = max(0, start - band)
-                part = ids[low : start + len(template) + band].tolist()
+                part = ids[low : start + len(template) + band]
+                if len(part) < needed or np.minimum(np.bincount(part, minlength=self.size)[known], counts).sum() < needed:
+                    continue
+                tried.append(start)
                 n, first, last = banded_alignment(template, part, start - low, band)
-                if n < self.min_coverage * len(template):
+                if n < needed:
                     continue
-                done = low + last - 1
+                taken.append((low + first, low + last))
                 if spans is None:
                     spans = [m.span() for m in WORD.finditer(text)]
                     if len(spans) != len(words):  # lower-casing changed the words
@@ -106,11 +120,11 @@ class TemplateIndex:
                     "license": self.names[t], "template": t, "words": n, "coverage": n / len(template),
                     "start": spans[low + first][0], "end": spans[low + last][1],
                 })
-        # A notice inside a longer one is part of it.
-        found.sort(key=lambda f: (-f["words"], f["start"], f["template"]))
+        # A notice that lies mostly in a longer one is part of it, or is the same one read with a worse template.
+        found.sort(key=lambda f: (-f["words"], -f["coverage"], f["start"], f["template"]))
         outer: list[dict] = []
         for f in found:
-            if not any(o["start"] <= f["start"] and f["end"] <= o["end"] for o in outer):
+            if not any(2 * (min(o["end"], f["end"]) - max(o["start"], f["start"])) > f["end"] - f["start"] for o in outer):
                 outer.append(f)
         return sorted(outer, key=lambda f: f["start"])
 
@@ -124,7 +138,7 @@ FOUND_ARROW = pa.list_(pa.struct([
 def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]], min_coverage: float = 0.9) -> DataFrame:
     """One row per licence notice in ``documents``, which needs ``doc_id`` and ``text``.
 
-    ``templates`` is a short list of (name, text); texts of fewer than three
+    ``templates`` is a list of (name, text) that fits in memory; texts of fewer than three
     words are never found.  ``coverage`` is the share of the template's words
     that stand there in order; ``start`` and ``end`` delimit the notice in
     code points.  Null and empty texts have no rows, repeated rows each have

@@ -219,6 +219,28 @@ def test_license_spans(spark):
     assert text[first["start"] : first["end"]] == "Released under the\nMIT license"
 
 
+def test_versions_and_variants_of_licences_are_told_apart():
+    index = licenses.TemplateIndex(LICENSE_TEMPLATES, 0.9)
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+        "LGPL-2.1": gnu.format("Lesser General Public License", 2.1).replace("program", "library"),
+        "LGPL-3.0": gnu.format("Lesser General Public License", 3), "AGPL-3.0": gnu.format("Affero General Public License", 3),
+        "CC-BY-NC-4.0": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "CC-BY-NC-ND-3.0": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+    }
+    for name, text in texts.items():
+        assert [f["license"] for f in index.scan(f"Some words before. {text} And after.")] == [name]
+
+
+def test_every_template_is_found_as_itself():
+    index = licenses.TemplateIndex(LICENSE_TEMPLATES, 0.9)
+    for name, text in LICENSE_TEMPLATES:
+        best = max(index.scan(f"Before. {text} After."), key=lambda f: f["words"])
+        assert (best["license"], best["coverage"]) == (name, 1)
+
+
 def test_a_notice_without_its_first_word_is_found():
     index = licenses.TemplateIndex(LICENSE_TEMPLATES, 0.9)
     gpl = next(text for name, text in LICENSE_TEMPLATES if name == "GPL-3.0" and len(text) > 150)
