@@ -2,8 +2,8 @@
 
 Listed rules name a host and a path.  Addresses that none of them fits are
 judged by association rules: FP-growth finds combinations of address tokens
-that go with a bad label, and rules with enough support and confidence are
-kept in an inverted index from token to rule.
+that go with a bad label, and rules with enough bad examples and confidence
+are joined with the addresses on one token each.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigroup.llm.storage import ascii_lower
+from lexigroup.llm.storage import ascii_lower, written
+from lexigroup.session import broadcast_if_small
 
 BAD = "label=bad"
 
@@ -63,24 +64,21 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
     return F.array_max(fits)
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.7, min_examples: int = 20, max_tokens: int = 3
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = 0.7, min_examples: int = 20) -> DataFrame:
     """Association rules token set -> bad label, as (tokens, confidence, support).
 
-    ``labelled`` has ``tokens`` and the boolean ``bad``.  Rules of more than
-    ``max_tokens`` tokens are left out, as are rules seen in fewer than
-    ``min_examples`` bad addresses and those whose confidence a rule on fewer
-    of the same tokens reaches already.
+    ``labelled`` has ``tokens`` and the boolean ``bad``.  Left out are rules
+    seen in fewer than ``min_examples`` bad addresses, at any number of labels,
+    and those whose confidence a rule on fewer of the same tokens reaches
+    already.
     """
     baskets = labelled.where("tokens is not null and size(tokens) > 0").select(
         F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")
     )
-    support = min(1.0, max(min_support, min_examples / max(1, baskets.count())))
+    # Half an example less, so that rounding never asks for one more.
+    support = min(1.0, (min_examples - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(
-        (F.col("consequent")[0] == BAD) & (F.size("antecedent") <= max_tokens)
-    ).select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
     shorter = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("reached"), F.col("tokens")[0].alias("t"))
     longer = rules.where(F.size("tokens") > 1).select("tokens", "confidence", F.explode("tokens").alias("t"))
     implied = longer.join(shorter, "t").where(
@@ -90,21 +88,22 @@ def mine_rules(
     return rules.join(implied.select("tokens").distinct(), "tokens", "left_anti")
 
 
-def inverted_index(rules: DataFrame) -> DataFrame:
-    """One row with a map from a token to the rules kept under it.
+def blocked_addresses(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct (host, path) of ``urls`` in which all tokens of a rule occur.
 
-    Each rule stands under its first token only, which is enough to find it.
-    The support threshold bounds the number of rules at any corpus size.
+    A rule is looked up by its longest token, which few addresses have.
     """
-    by_token = rules.groupBy(F.col("tokens")[0].alias("token")).agg(F.collect_list(F.struct("confidence", "tokens")).alias("rules"))
-    return by_token.agg(F.map_from_entries(F.collect_list(F.struct("token", "rules"))).alias("index"))
+    longest = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t).alias("size"), t.alias("token"))))
+    keyed = broadcast_if_small(urls.sparkSession, rules.select(longest["token"].alias("token"), F.col("tokens").alias("needed")))
+    tokens = url_tokens(F.col("host"), F.col("path"))
+    found = urls.select("host", "path", tokens.alias("tokens")).select("*", F.explode("tokens").alias("token"))
+    return found.join(keyed, "token").where(F.size(F.array_except("needed", "tokens")) == 0).select("host", "path").distinct()
 
 
 def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: list[tuple[str, str, str]],
-    min_support: float = 0.001,
     min_confidence: float = 0.7,
     min_examples: int = 20,
 ) -> DataFrame:
@@ -121,26 +120,17 @@ def judge_urls(
         return df.select(*keep, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
     examples = parsed(labelled.where("bad is not null"), F.col("bad"))
-    mined = mine_rules(examples.select("bad", url_tokens(F.col("host"), F.col("path")).alias("tokens")), min_support, min_confidence, min_examples)
+    mined = mine_rules(examples.select("bad", url_tokens(F.col("host"), F.col("path")).alias("tokens")), min_confidence, min_examples)
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("row")
     urls = parsed(pages.select(row, "url"), F.col("row"))
-    judged = (
-        urls.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-        .withColumn("index", inverted_index(mined).scalar())
-    )
-    hit = F.exists(
-        "tokens",
-        lambda t: F.exists(
-            F.coalesce(F.try_element_at("index", t), F.array().cast("array<struct<confidence:double,tokens:array<string>>>")),
-            lambda r: F.size(F.array_except(r["tokens"], F.col("tokens"))) == 0,
-        ),
-    )
+    judged = urls.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
+    blocked = written(blocked_addresses(judged.where("listed is null"), written(mined, "address-rules")), "blocked-addresses")
+    judged = judged.join(broadcast_if_small(pages.sparkSession, blocked.withColumn("hit", F.lit(True)), 200_000), ["host", "path"], "left")
     new = {
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": F.col("listed.rule"),
-        "verdict": F.coalesce(F.col("listed.verdict"), F.when(hit, F.lit("block")).otherwise(F.lit("allow"))),
+        "verdict": F.coalesce(F.col("listed.verdict"), F.when(F.col("hit"), F.lit("block")).otherwise(F.lit("allow"))),
     }
     kept = [F.col(f"row.`{c}`").alias(c) for c in pages.columns if c not in new]
     return judged.select(*kept, *(c.alias(n) for n, c in new.items()))

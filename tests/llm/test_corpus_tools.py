@@ -287,3 +287,15 @@ def test_listed_and_mined_address_rules(spark):
         ("b.a.org", "/x1", "a.org/x", "block"), ("ba.org", "/x", "org/", "allow"), ("org", "", None, "allow"),
         ("casino.net", "/new", None, "block"), ("fine.net", "/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
     ]
+
+
+def test_address_rules_need_the_same_examples_at_any_size(spark):
+    # Made-up labels: 25 bad pages of one host among 30,000, and 25 that only four tokens together tell from the good ones.
+    labelled = [(f"https://h{i}.net/p", False) for i in range(30_000)] + [(f"https://casino.net/p{i}", True) for i in range(25)]
+    parts = ["a", "b", "c", "d"]
+    labelled += [(f"https://x{i}.org/{'/'.join(parts)}", True) for i in range(25)]
+    labelled += [(f"https://y{i}.org/{'/'.join(p for p in parts if p != parts[i % 4])}", False) for i in range(200)]
+    urls = ["https://casino.net/new", "https://new.com/a/b/c/d", "https://new.com/a/b/c", "https://new.com/a/b/c"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean"), [("allow", "a.com", "/")]).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
