@@ -525,27 +525,23 @@ def _merge_neighbours(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     )
 
 
-def approx_nearest_documents(
-    theta: DataFrame, k: int = 15, cluster_rows: int = 5_000, probes: int = 3, seed: int = 42
-) -> DataFrame:
+def approx_nearest_documents(theta: DataFrame, k: int = 15, recall: float = 0.95, sampled: int = 400, seed: int = 42) -> DataFrame:
     """Approximate ``k`` nearest documents: search only the nearest clusters.
 
-    Documents are clustered with k-means into cells of about
-    ``cluster_rows``; each document is compared, exactly, with the members
-    of its ``probes`` nearest cells.  Distances are true distances to real
-    documents; recall depends on ``probes``.
+    Documents are clustered with k-means into cells whose number grows with
+    the square root of theirs; each document is compared, exactly, with the
+    members of its nearest cells.  Distances are true distances to real
+    documents.  So many cells are searched that ``sampled`` documents find a
+    share ``recall`` of their true neighbours.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     vec = document_vectors(theta).select("doc_id", "v", array_to_vector("v").alias("features")).persist()
     n = vec.count()
-    cells = max(1, math.ceil(n / cluster_rows))
-    if cells == 1:
-        left = vec.select("doc_id", "v", F.lit(0).alias("pair"))
-        right = vec.select("doc_id", "v", F.lit(0).alias("pair"))
-        return _merge_neighbours(left, right, k)
-    model = KMeans(k=cells, seed=seed, featuresCol="features").fit(vec)
+    if n < 2:
+        return _merge_neighbours(*[vec.select("doc_id", "v", F.lit(0).alias("pair"))] * 2, k)
+    model = KMeans(k=max(2, math.ceil(math.sqrt(n) / 4)), seed=seed, featuresCol="features").fit(vec)
     centres = [c.tolist() for c in model.clusterCenters()]
     cent = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
     dists = F.transform(
@@ -555,14 +551,27 @@ def approx_nearest_documents(
             i.alias("cell"),
         ),
     )
-    with_cells = vec.select("doc_id", "v", F.array_sort(dists).alias("_near"))
-    left = with_cells.select("doc_id", "v", F.explode(F.slice("_near", 1, probes)).alias("_c")).select(
-        "doc_id", "v", F.col("_c.cell").alias("pair")
-    )
-    right = with_cells.select("doc_id", "v", F.col("_near")[0]["cell"].alias("pair"))
+    cells = vec.select("doc_id", "v", F.transform(F.array_sort(dists), lambda c: c["cell"]).alias("near")).persist()
+    probes = _probes_needed(cells, n, k, recall, sampled)
+    left = cells.select("doc_id", "v", F.explode(F.slice("near", 1, probes)).alias("pair"))
+    right = cells.select("doc_id", "v", F.col("near")[0].alias("pair"))
     return _merge_neighbours(left, right, k)
 
 
+def _probes_needed(cells: DataFrame, n: int, k: int, recall: float, sampled: int, block_rows: int = 2_000) -> int:
+    """How many of its nearest cells a document must search to find a share ``recall`` of its true neighbours."""
+    blocks = math.ceil(n / block_rows)
+    sample = cells.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
+    left = sample.select("doc_id", "v", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("pair"))
+    right = cells.select("doc_id", "v", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("pair"))
+    true = _merge_neighbours(left, right, k).select("doc_id", "neighbour")
+    homes = cells.select(F.col("doc_id").alias("neighbour"), F.col("near")[0].alias("home"))
+    places = true.join(homes, "neighbour").join(sample.select("doc_id", "near"), "doc_id").select(F.expr("array_position(near, home)").alias("place"))
+    found = sorted(row["place"] for row in small_rows(places, sampled * k))
+    # The second cell gives a neighbour to documents that are alone in theirs.
+    return max(2, int(found[math.ceil(recall * len(found)) - 1]))
+
+
 def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 100) -> DataFrame:
     """k-means clusters of topic mixes, refined to an exact fixed point.
 

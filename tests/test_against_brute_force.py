@@ -346,3 +346,22 @@ def test_extract_blocks_decodes_text_and_reports_bad_files(spark):
     errors = {r["submission_id"]: r["error"] for r in rows if r["error"] is not None}
     assert set(errors) == {"2", "3"}
     assert "UnicodeDecodeError" in errors["2"] and "no decoder" in errors["3"]
+
+
+def test_approximate_neighbours_over_many_cells(spark):
+    from pyspark.sql import functions as F
+
+    share = -F.log((F.pmod(F.xxhash64("id", "topic"), F.lit(10**6)) + 1) / 1_000_001)
+    theta = spark.range(40_000).withColumn("topic", F.explode(F.sequence(F.lit(0), F.lit(11)))).select(
+        F.col("id").cast("string").alias("doc_id"), "topic", share.alias("value")
+    )
+    rows = topics.document_vectors(theta).collect()
+    ids, vectors = np.array([r["doc_id"] for r in rows]), np.array([r["v"] for r in rows])
+    found = {}
+    for r in topics.approx_nearest_documents(theta, 5).where("cast(doc_id as int) < 200").collect():
+        found.setdefault(r["doc_id"], set()).add(r["neighbour"])
+    hits = 0
+    for i in np.flatnonzero(ids.astype(int) < 200):
+        near = np.argsort(((vectors - vectors[i]) ** 2).sum(axis=1))[1:6]
+        hits += len(found.get(ids[i], set()) & set(ids[near]))
+    assert hits / 1000 >= 0.9
