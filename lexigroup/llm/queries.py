@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigroup.llm import benchmark_leaks, language, licenses, lines, near_texts, packing, page_text, url_filter, vectors
+from lexigroup.llm import benchmark_leaks, language, licenses, lines, mixing, near_texts, packing, page_text, url_filter, vectors
 from lexigroup.llm.license_texts import LICENSE_TEMPLATES
 from lexigroup.llm.storage import read_table
+from lexigroup.operators.numbering import number_rows
 
 #: Listed address rules: verdict, host, path.
 ADDRESS_RULES = [
@@ -20,6 +21,9 @@ ADDRESS_RULES = [
     ("block", "com", "/de/"),
 ]
 
+#: Weights of the sources in a mix, in the order of their names and starting over after the last.
+SOURCE_WEIGHTS = [5, 2, 1]
+
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, and the digest of the rest."""
@@ -76,3 +80,12 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word shingles."""
     return near_texts.near_texts(read_table(spark, root, "documents"), percent=80)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources have their weights."""
+    documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    numbered = number_rows(documents.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), ((F.col("place") - 1) % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    mixed = mixing.mix_documents(documents, numbered.select("source", weight.alias("weight")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
