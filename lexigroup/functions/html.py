@@ -28,12 +28,163 @@ def resolve(base_url: str, href: str) -> str:
         return href
 
 
-class PageReader(HTMLParser):
+class LenientParser(HTMLParser):
+    """The standard parser, which also gets over declarations that it doesn't know.
+
+    It looks only once for the end of a comment that has none.
+    """
+
+    _comment_open = False
+
+    def feed(self, data: str) -> None:
+        self._comment_open = False
+        super().feed(data)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        found = -1 if self._comment_open else super().parse_comment(i, report)
+        self._comment_open = found < 0
+        return found
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # such as <![foo[x]]> or <![ endif]>
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
+
+# Elements that have no content, and those that the start of a tag closes: (tags, up to one of these).
+_EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_CLOSED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+}
+
+
+class Scope:
+    """Knows whether a reader is inside an element with a given tag or class, at any depth.
+
+    A paragraph ends at its end tag or the next paragraph; any other element
+    ends at its own end tag or with the element around it.
+    """
+
+    def __init__(self, name: str | None):
+        self.name = name
+        self._open: list[tuple[str, bool]] = []
+        self._matches = 0
+        self._tags: dict[str, int] = {}
+        self._paragraph = False
+
+    def __bool__(self) -> bool:
+        return self.name is None or self._paragraph or self._matches > 0
+
+    def start(self, tag: str, attrs: dict[str, str | None]) -> None:
+        if self.name is None or tag in _EMPTY:
+            return
+        match = tag == self.name or self.name in (attrs.get("class") or "").split()
+        if tag == "p":
+            self._paragraph = match
+            return
+        if tag in _CLOSED_BY:
+            self._close(*_CLOSED_BY[tag])
+        self._open.append((tag, match))
+        self._matches += match
+        self._tags[tag] = self._tags.get(tag, 0) + 1
+
+    def end(self, tag: str) -> None:
+        if tag == "p":
+            self._paragraph = False
+        else:
+            self._close({tag}, set())
+
+    def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self._tags.get(t) for t in tags):
+            return
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i][0] in within:
+                return
+            if self._open[i][0] in tags:
+                for tag, match in self._open[i:]:
+                    self._matches -= match
+                    self._tags[tag] -= 1
+                del self._open[i:]
+                return
+
+
+class ArticleReader(LenientParser):
+    """Title, paragraphs and links of a news page.
+
+    ``links`` has the (href, text) of the anchors inside an element with the
+    tag or class ``parent``.  A paragraph ends at its end tag or the next
+    paragraph.  The content of scripts and styles is no text.
+    """
+
+    def __init__(self, parent: str | None = "p"):
+        super().__init__(convert_charrefs=True)
+        self.scope = Scope(parent)
+        self.title: str | None = None
+        self.paragraphs: list[str] = []
+        self.links: list[tuple[str, str]] = []
+        self._texts: dict[str, list[str]] = {}
+        self._href: str | None = None
+        self._unread = 0
+
+    def _finish(self, tag: str) -> None:
+        if tag not in self._texts:
+            return
+        text = "".join(self._texts.pop(tag)).strip()
+        if tag == "p":
+            self.paragraphs.append(text)
+        elif tag == "h1":
+            self.title = text
+        elif self._href is not None:
+            self.links.append((self._href, text))
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        values = dict(reversed(attrs))  # the first of repeated attributes counts
+        if tag in ("script", "style"):
+            self._unread += 1
+        self.scope.start(tag, values)
+        if tag in ("p", "a"):
+            self._finish(tag)
+            self._texts[tag] = []
+        if tag == "h1" and self.title is None and "h1" not in self._texts:
+            self._texts[tag] = []
+        if tag == "a":
+            self._href = values.get("href") if self.scope else None
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in ("script", "style"):
+            self._unread = max(0, self._unread - 1)
+        self._finish(tag)
+        self.scope.end(tag)
+
+    def handle_data(self, data: str) -> None:
+        if not self._unread:
+            for parts in self._texts.values():
+                parts.append(data)
+
+
+def read_article(html: str | None, parent: str | None = "p") -> ArticleReader:
+    reader = ArticleReader(parent)
+    reader.feed(html or "")
+    reader.close()
+    for tag in ("a", "p", "h1"):
+        reader._finish(tag)
+    return reader
+
+
+class PageReader(LenientParser):
     """Collects anchors, table rows, headings, paragraphs and text nodes."""
 
-    def __init__(self, base_url: str | None = None):
+    def __init__(self, base_url: str | None = None, parent: str | None = None):
         super().__init__(convert_charrefs=True)
         self.base_url = base_url or ""
+        self.scope = Scope(parent)
         self.texts: list[str] = []
         self.script_texts: list[bool] = []
         self.links: list[dict] = []
@@ -85,6 +236,7 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attrs = dict(attrs)
         self._in_text = False
+        self.scope.start(tag, attrs)
         if tag in ("script", "style"):
             self._stack_script += 1
         if tag in _CLOSES_P:
@@ -97,6 +249,7 @@ class PageReader(HTMLParser):
             if href is not None:
                 self._anchor = {
                     "pos": len(self.links) + 1,
+                    "inside": bool(self.scope),
                     "href": href,
                     "url": resolve(self.base_url, href),
                     "section": self._last_heading,
@@ -129,6 +282,7 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag):
         self._in_text = False
+        self.scope.end(tag)
         if tag in ("script", "style"):
             self._stack_script = max(0, self._stack_script - 1)
         if tag in _CLOSES_P:
@@ -185,8 +339,8 @@ class PageReader(HTMLParser):
         return self
 
 
-def read_page(html: str | None, base_url: str | None = None) -> PageReader:
-    reader = PageReader(base_url)
+def read_page(html: str | None, base_url: str | None = None, parent: str | None = None) -> PageReader:
+    reader = PageReader(base_url, parent)
     reader.feed(html or "")
     return reader.finish()
 

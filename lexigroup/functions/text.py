@@ -124,9 +124,12 @@ def fixed_to_regex(word: str) -> str:
 _MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 
 
-def date_from_url(c) -> Column:
-    """Date from a ``yyyy/mon/d`` part of a URL (``mon`` a three-letter month), else NULL."""
-    rx = rf"(?i)/(\d{{4}})/({_MONTHS})/(\d{{1,2}})(?!\d)"
+def date_from_url(c, last: bool = False) -> Column:
+    """Date from a ``yyyy/mon/d`` part of a URL (``mon`` a three-letter month), else NULL.
+
+    Of several such parts the first counts, or with ``last`` the last.
+    """
+    rx = rf"(?i){'^.*' if last else ''}/(\d{{4}})/({_MONTHS})/(\d{{1,2}})(?!\d)"
     y = F.regexp_extract(col_(c), rx, 1)
     m = F.lower(F.regexp_extract(col_(c), rx, 2))
     d = F.regexp_extract(col_(c), rx, 3)

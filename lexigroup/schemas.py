@@ -114,4 +114,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS |= {
+    "stop_words": T.StructType([T.StructField("word", S), T.StructField("layer", S)]),
+    "manifest_overrides": T.StructType([T.StructField(c, S) for c in ["collection", "id", "submission_url", "format"]]),
+    "article_pages": T.StructType(
+        [T.StructField("page_id", L), T.StructField("url", S), T.StructField("fetched_at", T.TimestampType()), T.StructField("html", S)]
+    ),
+    "submission_files": T.StructType(
+        [T.StructField("file_id", L)] + [T.StructField(c, S) for c in ["collection", "submission_id", "submitter", "path", "content"]]
+    ),
+}
+
 MANIFEST_COLUMNS = ["id", "submitter", "submission_url", "format", "attachment_urls", "page_start", "page_end"]
