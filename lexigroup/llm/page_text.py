@@ -9,14 +9,16 @@ decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigroup.functions.html import LenientParser
+
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """a about after all also an and are as at be been but by can for from had has have he her his i if in into is it
@@ -65,12 +67,13 @@ class Block:
     text: str = ""
 
 
-class BlockReader(HTMLParser):
+class BlockReader(LenientParser):
     """Splits a page into text blocks; copes with tags that are never closed."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, noise, article
+        self.tags: Counter[str] = Counter()  # how often each tag is open
         self.unread = self.links = self.articles = 0
         self.blocks: list[Block] = []
         self.new_block = True
@@ -80,6 +83,7 @@ class BlockReader(HTMLParser):
             self.new_block = True
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
+                self.tags["p"] -= 1
             if tag == "li":
                 self._close("li", "ul", "ol", "menu")
             self.links = 0
@@ -91,6 +95,7 @@ class BlockReader(HTMLParser):
             self.links = 1
             return
         _, noise, article = self.open[-1] if self.open else ("", False, 0)
+        self.tags[tag] += 1
         if tag in UNREAD:
             self.open.append((tag, True, article))
             self.unread += 1
@@ -115,9 +120,13 @@ class BlockReader(HTMLParser):
         return bool(names & NOISE_NAMES) or not article and bool(names & HEADER_NAMES)
 
     def _close(self, tag: str, *within: str) -> None:
+        if not self.tags[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.unread -= sum(t in UNREAD for t, _, _ in self.open[i:])
+                closed = Counter(t for t, _, _ in self.open[i:])
+                self.tags -= closed
+                self.unread -= sum(n for t, n in closed.items() if t in UNREAD)
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
@@ -138,7 +147,7 @@ class BlockReader(HTMLParser):
             if not data.strip():
                 return
             _, noise, article = self.open[-1] if self.open else ("", False, 0)
-            self.blocks.append(Block(noise, article, any(t == "li" for t, _, _ in self.open)))
+            self.blocks.append(Block(noise, article, self.tags["li"] > 0))
             self.new_block = False
         block = self.blocks[-1]
         block.parts.append(data)

@@ -299,3 +299,10 @@ def test_address_rules_need_the_same_examples_at_any_size(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = url_filter.judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean"), [("allow", "a.com", "/")]).collect()
     assert {r["page_id"]: r["verdict"] for r in got} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
+
+
+@pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![ endif]>", "<!--" * 20_000, "<div>" * 20_000 + "</p></b>" * 5_000])
+def test_no_page_stops_the_extraction(odd):
+    """Made-up markup that no writer of pages means; it must end quickly."""
+    text = "This is the text of the page, and it is as long as one would want it to be for a test of what is kept in the end."
+    assert page_text.page_text(f"<article><p>{text}</p>{odd}</article>").startswith(text)
