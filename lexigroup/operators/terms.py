@@ -6,8 +6,7 @@ sparse by construction; zeros are added only for chosen words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigroup.functions.tokens import lower_all
@@ -97,7 +96,20 @@ def ranked(df: DataFrame, by, order, k: int | None = None, rank_col: str = "rank
     return out
 
 
+def level_of(col: str, levels: list) -> Column:
+    """The place of a value in an explicit category order, from 1; unknown values come last."""
+    position = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
+    return F.when(position > 0, position).otherwise(F.lit(len(levels) + 1)).cast("int")
+
+
 def order_by_levels(df: DataFrame, col: str, levels: list, *then) -> DataFrame:
     """Sort by an explicit category order of ``col`` (unknown values last), then by ``then``."""
-    position = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
-    return df.orderBy(F.when(position > 0, position).otherwise(F.lit(len(levels) + 1)), *then)
+    return df.orderBy(level_of(col, levels), *then)
+
+
+def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of the whole table in the given order, ranked from 1.
+
+    Every task keeps its own first ``n`` rows, so only these are gathered.
+    """
+    return df.orderBy(*order).limit(n).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigroup.operators import keywords as kw
 from lexigroup.operators import terms
+from lexigroup.operators.numbering import number_rows
 from lexigroup.plans import shared
 from lexigroup.session import work_path
 from lexigroup.sources.tables import read_table
@@ -14,13 +17,16 @@ from lexigroup.sources.tables import read_table
 MIN_DOCFREQ = 10
 
 
-def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Filtered statistics-preset tokens of every corpus document, persisted.
+def tokenize_corpus(spark: SparkSession, root: str, stopwords: Iterable[str] = (), min_nchar: int = 2) -> DataFrame:
+    """Statistics-preset tokens of every corpus document, persisted.
+
+    Left out are tokens with fewer than ``min_nchar`` characters and those
+    whose lower case is in ``stopwords``.
 
     The token table is written once under the shared folder and read back,
     so every later analysis in the session starts from Parquet.
     """
-    return shared.tokens(spark, root).select("doc_id", "label", "collection", "tokens")
+    return shared.tokens(spark, root, stopwords, min_nchar).select("doc_id", "label", "collection", "tokens")
 
 
 def keyness(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ) -> DataFrame:
@@ -31,15 +37,18 @@ def keyness(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ) -> D
     )
 
 
-def top_keywords(spark: SparkSession, root: str, k: int = 50, min_docfreq: int = MIN_DOCFREQ) -> DataFrame:
+def top_keywords(
+    spark: SparkSession, root: str, k: int = 50, min_docfreq: int = MIN_DOCFREQ, stopwords: Iterable[str] = ()
+) -> DataFrame:
     """The ``k`` most distinctive features of each label, by presence keyness.
 
     The result is small (k x labels) and feeds collocates, concordance
     samples and densities, so it is written once per session and input.
     """
+    stop = sorted(stopwords)
 
     def build() -> DataFrame:
-        weights = kw.presence_weights(shared.term_counts(spark, root), "label", min_docfreq)
+        weights = kw.presence_weights(shared.term_counts(spark, root, stop), "label", min_docfreq)
         from lexigroup.operators.keyness import keyness as score
 
         docs = shared.documents(spark, root)
@@ -48,7 +57,7 @@ def top_keywords(spark: SparkSession, root: str, k: int = 50, min_docfreq: int =
             "label", "rank", "feature", "chi2", "p", "n_target", "n_reference"
         )
 
-    return shared.materialized(spark, root, f"top_keywords_k{k}_df{min_docfreq}", build)
+    return shared.materialized(spark, root, shared.variant(f"top_keywords_k{k}_df{min_docfreq}", stop), build)
 
 
 def keyword_matrix(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -144,9 +153,9 @@ def _counts(spark: SparkSession, root: str) -> DataFrame:
     return shared.term_counts(spark, root)
 
 
-def top_terms_by_group(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+def top_terms_by_group(spark: SparkSession, root: str, n: int = 20, stopwords: Iterable[str] = ()) -> DataFrame:
     """Most frequent features per label with frequency, rank and document frequency."""
-    by_label = _counts(spark, root).groupBy("label", "feature").agg(
+    by_label = shared.term_counts(spark, root, stopwords).groupBy("label", "feature").agg(
         F.sum("n").alias("frequency"), F.count("*").alias("docfreq")
     )
     return terms.ranked(
@@ -237,15 +246,13 @@ def flag_documents(
 def model_input(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ) -> DataFrame:
     """Trimmed (doc_id, feature, n) counts with the feature's vocabulary index.
 
-    The vocabulary index is a dense rank over the kept features in binary
-    order: a global sort of the (small) vocabulary, not of the counts.
+    The vocabulary index is the place of the feature in binary order, from 0.
     """
     counts = terms.trim_terms(_counts(spark, root).select("doc_id", "feature", "n"), min_docfreq=min_docfreq)
-    vocab = counts.select("feature").distinct()
-    from pyspark.sql import Window
-
-    indexed = vocab.withColumn("term_index", (F.row_number().over(Window.orderBy("feature")) - 1).cast("int"))
-    return counts.join(indexed, "feature").select("doc_id", "feature", "term_index", F.col("n").cast("long"))
+    indexed = number_rows(counts.select("feature").distinct(), [F.col("feature").asc()], "place")
+    return counts.join(indexed, "feature").select(
+        "doc_id", "feature", (F.col("place") - 1).cast("int").alias("term_index"), F.col("n").cast("long")
+    )
 
 
 def lemmatize_tokens(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:

@@ -9,16 +9,19 @@ re-reads Parquet instead of re-running the corpus build.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigroup.functions.text import fold_quotes
 from lexigroup.functions.tokens import statistics_tokens
 from lexigroup.plans import corpus as corpus_jobs
-from lexigroup.session import full_path, work_path
+from lexigroup.session import full_path, small_values, work_path
+from lexigroup.sources.tables import read_table
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple, str] = {}
@@ -55,14 +58,28 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
     return materialized(spark, root, "corpus", lambda: corpus_jobs.labelled_corpus(spark, root))
 
 
-def tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics-preset tokens of every corpus document (no stop list, min 2 chars)."""
+def tokens(spark: SparkSession, root: str, stopwords: Iterable[str] = (), min_nchar: int = 2) -> DataFrame:
+    """Statistics-preset tokens of every corpus document without stop words and short tokens."""
+    stop = sorted({w.lower() for w in stopwords})
 
     def build() -> DataFrame:
         c = corpus(spark, root)
-        return c.select("doc_id", "label", "collection", statistics_tokens("text").alias("tokens"))
+        return c.select("doc_id", "label", "collection", statistics_tokens("text", stop, min_nchar).alias("tokens"))
 
-    return materialized(spark, root, "tokens", build)
+    return materialized(spark, root, variant("tokens", stop, min_nchar), build)
+
+
+def variant(name: str, stop: list[str], min_nchar: int = 2) -> str:
+    """The name of a table for the given token filters; the default ones add nothing."""
+    if not stop and min_nchar == 2:
+        return name
+    return f"{name}-{hashlib.sha1(repr((stop, min_nchar)).encode()).hexdigest()[:12]}"
+
+
+def stop_list(spark: SparkSession, root: str, layers: Iterable[str]) -> list[str]:
+    """The words of the named layers of ``stop_words`` in lower case, with straight apostrophes."""
+    words = read_table(spark, root, "stop_words").where(F.col("layer").isin(*layers))
+    return small_values(words.select(F.lower(fold_quotes("word")).alias("word")), "word")
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +103,6 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Texts of the labelled documents one page per row, written once per session."""
     from lexigroup.operators import labels as lab
     from lexigroup.operators import prepare as prep
-    from lexigroup.sources.tables import read_table
 
     def build() -> DataFrame:
         primary = lab.primary_labels(corpus_jobs.accepted_labels(spark, root))
@@ -123,15 +139,20 @@ def segments(spark: SparkSession, root: str, preset: str = "features") -> DataFr
     return materialized(spark, root, f"segments_{preset}", build)
 
 
-def term_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(doc_id, label, collection, feature, n)``: feature counts of every corpus document.
+def term_counts(spark: SparkSession, root: str, stopwords: Iterable[str] = ()) -> DataFrame:
+    """``(doc_id, label, collection, feature, n)``: feature counts of every corpus document without stop words.
 
     Counted over segment cores, so a very long document is spread over many
     tasks; partial aggregation folds repeats before the shuffle.
     """
     from lexigroup.operators.segments import core_tokens
 
+    stop = sorted({w.lower() for w in stopwords})
+
     def build() -> DataFrame:
+        if stop:
+            words = spark.createDataFrame([(w,) for w in stop], "feature string")
+            return term_counts(spark, root).join(F.broadcast(words), "feature", "left_anti")
         segs = segments(spark, root, "features")
         return (
             segs.select("doc_id", "label", "collection", F.explode(core_tokens()).alias("feature"))
@@ -139,7 +160,7 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count("*").cast("long").alias("n"))
         )
 
-    return materialized(spark, root, "term_counts", build)
+    return materialized(spark, root, variant("term_counts", stop), build)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +173,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     from lexigroup.functions.text import normalise_author, strip_ws
     from lexigroup.operators import labels as lab
     from lexigroup.operators import prepare as prep
-    from lexigroup.sources.tables import read_table
 
     def build() -> DataFrame:
         catalogue = read_table(spark, root, "inquiry_catalogue")

@@ -9,7 +9,8 @@ import duckdb
 
 TABLES = [
     "inquiry_catalogue", "manifest_rows", "page_blocks", "label_sheet", "posts", "listing_pages",
-    "hansard_pages", "debate_titles", "page_metadata", "lexicon_weights",
+    "hansard_pages", "debate_titles", "page_metadata", "lexicon_weights", "stop_words", "manifest_overrides",
+    "article_pages", "submission_files",
 ]
 
 

@@ -14,6 +14,7 @@ from lexigroup.plans import (
     lexicon,
     posts,
     posts_sql,
+    publishing,
     similarity,
     speeches,
 )
@@ -69,6 +70,7 @@ CASES = [
     ("match_statistics", concordance.match_statistics, concordance_sql.MATCH_STATISTICS),
     ("kwic_near", concordance.kwic_near, concordance_sql.KWIC_NEAR_LINES),
     ("kwic_annotated", concordance.kwic_annotated, concordance_sql.KWIC_ANNOTATED_LINES),
+    ("publish_keywords", publishing.publish_keywords, keywords_sql.PUBLISHED_WORD_TABLES),
     ("select_speeches", speeches.select_speeches, concordance_sql.SELECTED_SPEECHES),
 ]
 
@@ -76,6 +78,7 @@ CASES = [
 DIRTY = {
     "build_corpus", "import_labels", "labels_to_long", "labelled_corpus", "filter_pages",
     "strip_boilerplate", "dedupe_images", "match_posts", "validate_corpus", "post_counts", "top_keywords",
+    "publish_keywords",
 }
 
 
@@ -152,3 +155,15 @@ def test_group_similarity_laws(spark, data_root):
     order = {r["left_group"]: r["left_order"] for r in rows}
     assert sorted(order.values()) == list(range(1, len(groups) + 1))
     assert all(order[r["right_group"]] == r["right_order"] for r in rows)
+
+
+def test_keywords_to_print_have_a_column_for_each_group(spark, data_root):
+    long = publishing.publish_keywords(spark, data_root).where("result = 'keywords'").collect()
+    wide = {(label, r["rank"]): r[label] for r in publishing.printed_keywords(spark, data_root).collect() for label in r.asDict() if label != "rank"}
+    assert {k: v for k, v in wide.items() if v is not None} == {(r["label"], r["rank"]): r["feature"] for r in long}
+
+
+def test_stop_words_and_short_tokens_leave_the_tokens(spark, data_root):
+    every = {r["doc_id"]: r["tokens"] for r in keywords.tokenize_corpus(spark, data_root, min_nchar=1).collect()}
+    for r in keywords.tokenize_corpus(spark, data_root, stopwords=["The", "water"], min_nchar=4).collect():
+        assert r["tokens"] == [t for t in every[r["doc_id"]] if len(t) >= 4 and t.lower() not in ("the", "water")]
