@@ -296,6 +296,18 @@ def pending_fetches(manifest: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def replace_fields(manifest: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Replace the URL and format of all records of a key that ``overrides`` has values for.
+
+    ``overrides`` has at most one row per (collection, id); its nulls replace
+    nothing.  All rows and columns of ``manifest`` return, repeats included.
+    """
+    new = overrides.select(*KEY, F.col("submission_url").alias("_url"), F.col("format").alias("_format"))
+    return manifest.join(new, KEY, "left").withColumns(
+        {"submission_url": F.coalesce("_url", "submission_url"), "format": F.coalesce("_format", "format")}
+    ).select(*manifest.columns)
+
+
 def apply_overrides(manifest: DataFrame, overrides: DataFrame) -> DataFrame:
     """Correct single manifest records from an override table.
 

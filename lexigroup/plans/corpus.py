@@ -11,9 +11,10 @@ from lexigroup.functions.text import fold_quotes, normalise_author as normalise_
 from lexigroup.operators import labels as lab
 from lexigroup.operators import prepare as prep
 from lexigroup.schemas import FALLBACK_LABEL, KNOWN_FORMATS, LABEL_COLUMNS
-from lexigroup.session import work_path
+from lexigroup.session import small_values, work_path
 from lexigroup.sources import sinks
 from lexigroup.sources.tables import read_table
+from lexigroup.sources.versions import VersionedTables
 
 
 def _documents(spark: SparkSession, root: str, collections=None) -> dict[str, DataFrame]:
@@ -30,30 +31,83 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return _documents(spark, root)["documents"]
 
 
+def corpus_tables(spark: SparkSession, root: str) -> VersionedTables:
+    """The stored corpus: ``documents``, the manifest ``quarantine`` and the log of ``drops``."""
+    return VersionedTables(spark, work_path(spark, root, "corpus"))
+
+
+#: Name under which this module writes to the stored corpus; speeches have their own.
+WRITER = "manifests"
+ALL_LABELS = [*LABEL_COLUMNS, FALLBACK_LABEL]
+
+
 def build_corpus(spark: SparkSession, root: str, collections: list[str] | None = None) -> DataFrame:
-    """Build one document per valid submission and write the corpus tables.
+    """Build one document per valid submission and store the corpus tables.
 
-    Writes ``documents`` partitioned by collection, the manifest quarantine
-    and the boilerplate drop log under the shared folder.  With
-    ``collections`` only those partitions are replaced; a rerun on the same
-    input writes the same table, so a stopped run is simply run again.
+    Stores ``documents``, the manifest quarantine and the boilerplate drop log
+    as one new version.  With ``collections`` only these are replaced; one
+    without valid records disappears.  The label columns of new documents are
+    empty until ``refresh_labels``.  A rerun on the same input stores the same
+    rows, and a stopped run leaves the version before it in use.
     """
     parts = _documents(spark, root, collections)
-    out = work_path(spark, root, "corpus")
-    docs = parts["documents"]
-    sinks.write_partitions(docs, f"{out}/documents", "collection", replace_only=collections is not None, replace=True)
-    sinks.write_partitions(parts["quarantine"], f"{out}/quarantine", "collection", replace_only=collections is not None, replace=True)
-    sinks.write_partitions(
-        parts["drops"].select("collection", "submission_id", "page", "block_no", "reason", "text"),
-        f"{out}/drops",
-        "collection",
-        replace_only=collections is not None,
-        replace=True,
+    tables = corpus_tables(spark, root)
+    tables.write(
+        {
+            "documents": parts["documents"].select("*", *(F.lit(None).cast("int").alias(c) for c in ALL_LABELS)),
+            "quarantine": parts["quarantine"],
+            "drops": parts["drops"].select("collection", "submission_id", "page", "block_no", "reason", "text"),
+        },
+        WRITER,
+        collections,
     )
-    written = spark.read.parquet(f"{out}/documents")
+    stored = tables.read("documents", writer=WRITER)
     if collections is not None:
-        written = written.where(F.col("collection").isin(collections))
-    return written.select(*prep.DOCUMENT_COLUMNS)
+        stored = stored.where(F.col("collection").isin(collections))
+    return stored.select(*prep.DOCUMENT_COLUMNS)
+
+
+def correct_corpus(tables: VersionedTables, manifest: DataFrame, blocks: DataFrame, catalogue: DataFrame, overrides: DataFrame) -> int:
+    """Store a version of ``documents`` after corrections to manifest records; returns its number.
+
+    Only the submissions with a correction are assembled again.
+    """
+    keys = overrides.select(*prep.KEY).distinct()
+    corrected = prep.replace_fields(manifest.join(keys, prep.KEY, "left_semi"), overrides)
+    of_keys = blocks.join(keys.withColumnRenamed("id", "submission_id"), ["collection", "submission_id"], "left_semi")
+    new = prep.build_documents(corrected, of_keys, catalogue)["documents"]
+    same = tables.read("documents", writer=WRITER).join(keys, prep.KEY, "left_anti")
+    return tables.write({"documents": same.unionByName(new)}, WRITER)
+
+
+def document_changes(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents that only one of two versions has, or that differ in one of ``columns``.
+
+    Texts are compared by digest, so only these travel.
+    """
+    def digests(df: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*(F.sha2(F.col(c).cast("binary"), 256).alias(c) for c in columns))
+        return df.select(*prep.KEY, values.alias(name), F.char_length("text").cast("long").alias(f"chars_{name}"))
+
+    both = digests(before, "before").join(digests(after, "after"), prep.KEY, "full")
+    known = F.col("before").isNotNull() & F.col("after").isNotNull()
+    differ = F.array_compact(F.array(*(F.when(known & ~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in columns)))
+    change = F.when(F.col("before").isNull(), F.lit("added")).when(F.col("after").isNull(), F.lit("removed")).when(F.size(differ) > 0, F.lit("changed"))
+    return both.select(*prep.KEY, change.alias("change"), differ.alias("changed_columns"), "chars_before", "chars_after").where("change is not null")
+
+
+def corpus_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the corrections in ``manifest_overrides`` change: documents added, removed and changed.
+
+    Stores the corpus before and after the corrections as two versions of a
+    table of its own, so that the corpus in use waits for someone to look at
+    the changes.
+    """
+    tables = VersionedTables(spark, work_path(spark, root, "corrected_corpus"))
+    manifest, blocks, catalogue = (read_table(spark, root, t) for t in ("manifest_rows", "page_blocks", "inquiry_catalogue"))
+    first = tables.write({"documents": documents(spark, root)}, WRITER)
+    second = correct_corpus(tables, manifest, blocks, catalogue, read_table(spark, root, "manifest_overrides"))
+    return document_changes(tables.read("documents", first), tables.read("documents", second), ["url", "format", "text"])
 
 
 def assemble_text(spark: SparkSession, root: str) -> DataFrame:
@@ -113,20 +167,24 @@ def accepted_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Label columns of the built documents, refreshed from the sheet.
+    """Set the label columns of the stored documents from the sheet.
 
-    The label columns live in their own table beside the documents
-    (``corpus/document_labels_wide``, partitioned by collection), keyed by
-    document; a refresh rewrites only that table, so text is never
-    re-extracted or rewritten.
+    Starts from the documents of ``build_corpus``, which runs first if nothing
+    is stored.  Texts are taken over as they are, and only collections in which
+    a label changes are written anew.
     """
-    docs = documents(spark, root).select("collection", "id")
-    wide = lab.apply_labels(docs, accepted_labels(spark, root)).select(
-        "collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL
-    )
-    out = work_path(spark, root, "corpus", "document_labels_wide")
-    sinks.write_partitions(wide, out, "collection", replace=True)
-    return spark.read.parquet(out).select("collection", "id", *LABEL_COLUMNS, FALLBACK_LABEL)
+    tables = corpus_tables(spark, root)
+    if not tables.version:
+        build_corpus(spark, root)
+    docs = tables.read("documents", writer=WRITER)
+    labelled = lab.apply_labels(docs, accepted_labels(spark, root)).select(*docs.columns)
+    labels = F.struct(*ALL_LABELS)
+    old = docs.select(*prep.KEY, labels.alias("old"))
+    differ = labelled.select(*prep.KEY, labels.alias("new")).join(old, prep.KEY).where("not (old <=> new)")
+    changed = small_values(differ, "collection")
+    if changed:
+        tables.write({"documents": labelled.where(F.col("collection").isin(changed))}, WRITER, changed)
+    return tables.read("documents", writer=WRITER).select("collection", "id", *ALL_LABELS)
 
 
 def labelled_corpus_from(docs: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -304,22 +362,8 @@ def validate_tables(manifest: DataFrame, blocks: DataFrame, sheet: DataFrame, ca
     return out.select("rule", "source_table", "key", "detail", F.col("n").cast("long").alias("n"))
 
 
-def write_corpus(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame], out: str, replace: bool = False
-) -> None:
-    """Write corpus tables under ``out``; documents are partitioned by collection.
-
-    An existing table is replaced only with ``replace=True``.
-    """
-    for name, df in tables.items():
-        if "collection" in df.columns:
-            sinks.write_partitions(df, f"{out}/{name}", "collection", replace=replace)
-        else:
-            df.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out}/{name}")
-
-
 __all__ = [
-    "build_corpus", "import_labels", "refresh_labels", "validate_corpus", "labelled_corpus",
+    "build_corpus", "corpus_changes", "import_labels", "refresh_labels", "validate_corpus", "labelled_corpus",
     "export_label_sheet", "pending_fetches", "export_manifest", "corpus_summary", "normalise_author",
     "assemble_text", "filter_pages", "strip_boilerplate", "dedupe_images", "labels_to_long",
 ]

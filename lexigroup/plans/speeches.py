@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexigroup.functions.text import normalise_author
 from lexigroup.operators import web
+from lexigroup.plans.corpus import ALL_LABELS, corpus_tables
 from lexigroup.session import work_path
 from lexigroup.sources import sinks
 from lexigroup.sources.tables import read_table
@@ -18,6 +19,9 @@ WATER_DEBATES = [
     "MATTERS OF PUBLIC IMPORTANCE Basin Plan",
 ]
 SPEECH_COLLECTION = "parliament_speeches"
+SPEECH_LABEL = "electedrep"
+#: Name under which this module writes to the stored corpus.
+WRITER = "speeches"
 
 
 def select_pages(
@@ -65,8 +69,8 @@ def speech_texts(spark: SparkSession, root: str, drop_scripts: bool = False) ->
 def speech_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Selected speeches as documents of the parliament collection, labelled electedrep.
 
-    Writes a speech manifest and replaces only the speech partition of the
-    built documents table, so a rerun replaces its own rows only.
+    Writes a speech manifest and replaces the speeches among the stored
+    documents, and nothing else.
     """
     chosen = select_speeches(spark, root)
     texts = web.html_to_text(read_table(spark, root, "hansard_pages").join(chosen.select("page_id"), "page_id", "left_semi"), "page_html")
@@ -78,9 +82,8 @@ def speech_corpus(spark: SparkSession, root: str) -> DataFrame:
         "format",
         "url",
         F.coalesce("text", F.lit("")).alias("text"),
-        F.lit("electedrep").alias("label"),
+        F.lit(SPEECH_LABEL).alias("label"),
     )
-    out = work_path(spark, root, "corpus")
     manifest = chosen.select(
         F.lit(SPEECH_COLLECTION).alias("collection"),
         "id",
@@ -91,7 +94,7 @@ def speech_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("long").alias("page_start"),
         F.lit(None).cast("long").alias("page_end"),
     )
-    sinks.write_manifest(manifest, f"{out}/speech_manifest", replace=True)
+    sinks.write_manifest(manifest, work_path(spark, root, "speeches", "manifest"), replace=True)
     catalogue = read_table(spark, root, "inquiry_catalogue").select("collection", "name", "context")
     as_documents = docs.join(F.broadcast(catalogue), "collection", "left").select(
         "collection", "id", "name", "context", "url", "format", "author", "author_normalised", "text",
@@ -99,9 +102,9 @@ def speech_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.lit("").alias("attachment_urls"),
         F.lit(None).cast("long").alias("page_start"),
         F.lit(None).cast("long").alias("page_end"),
+        *(F.lit(1 if c == SPEECH_LABEL else None).cast("int").alias(c) for c in ALL_LABELS),
     )
-    sinks.write_partitions(as_documents, f"{out}/documents", "collection", replace_only=True)
-    written = spark.read.parquet(f"{out}/documents").where(F.col("collection") == SPEECH_COLLECTION)
-    return written.select(
-        "collection", "id", "author", "author_normalised", "format", "url", "text", F.lit("electedrep").alias("label")
-    )
+    tables = corpus_tables(spark, root)
+    tables.write({"documents": as_documents}, WRITER)
+    stored = tables.read("documents", writer=WRITER)
+    return stored.select("collection", "id", "author", "author_normalised", "format", "url", "text", F.lit(SPEECH_LABEL).alias("label"))
