@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigroup.session import broadcast_if_small, shared_dir, small_rows
+from lexigroup.session import broadcast_if_small, small_rows, stored
 
 #: ``monotonically_increasing_id`` holds the number of the task above this bit and the place in the task below.
 _TASK_BIT = 33
@@ -26,10 +25,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str, within: list[str]
     """
     spark = df.sparkSession
     keys = [*(F.col(c).asc_nulls_first() for c in within or []), *order]
-    path = f"{shared_dir(spark)}/numbered-{uuid.uuid4().hex}"
     placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
-    placed.write.parquet(path)
-    rows = spark.read.schema(placed.schema).parquet(path)
+    rows = stored(placed, "numbered")
 
     task = F.shiftright("_place", _TASK_BIT)
     counts = sorted(small_rows(rows.groupBy(task.alias("task")).count()))

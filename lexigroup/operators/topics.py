@@ -11,6 +11,7 @@ by the number of topics) are gathered for linkage or eigen-decomposition.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lexigroup.operators import similarity as sim
 from lexigroup.operators.terms import ranked
-from lexigroup.session import small_rows, small_values
+from lexigroup.session import small_rows, small_values, stored
 
 
 # ---------------------------------------------------------------- fitting
@@ -268,6 +269,12 @@ def document_topics(theta: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def significant(value: Column) -> Column:
+    """``value`` to 12 significant digits, so that small values stay apart and rounding errors don't."""
+    scale = F.pow(F.lit(10.0), 11 - F.floor(F.log10(F.abs(value))))
+    return F.when(value == 0, 0.0).otherwise(F.rint(value * scale) / scale)
+
+
 def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
     """Label words per topic by probability, lift, score and FREX."""
     freq = counts.groupBy("feature").agg(F.sum("n").alias("_cnt"))
@@ -275,7 +282,7 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
     by_feature = Window.partitionBy("feature")
     # Equal weights computed along different paths can differ in the last
     # bits; ranks and empirical distributions treat them as ties.
-    by_topic_phi = Window.partitionBy("topic").orderBy(F.round("value", 12))
+    by_topic_phi = Window.partitionBy("topic").orderBy(significant(F.col("value")))
     p = phi.join(freq, "feature", "left").select(
         "topic",
         "feature",
@@ -285,7 +292,7 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
         (F.col("value") / F.sum("value").over(by_feature)).alias("_excl"),
     )
     p = p.withColumn("_ecdf_phi", F.cume_dist().over(by_topic_phi)).withColumn(
-        "_ecdf_excl", F.cume_dist().over(Window.partitionBy("topic").orderBy(F.round("_excl", 12)))
+        "_ecdf_excl", F.cume_dist().over(Window.partitionBy("topic").orderBy(significant(F.col("_excl"))))
     )
     p = p.withColumn("frex", 1.0 / (0.5 / F.col("_ecdf_excl") + 0.5 / F.col("_ecdf_phi")))
     long = p.select(
@@ -300,7 +307,7 @@ def topic_labels(phi: DataFrame, counts: DataFrame, n: int = 7) -> DataFrame:
             )
         ).alias("_m"),
     ).select("topic", "feature", "_m.measure", F.col("_m.v").alias("value"))
-    order = [F.round("value", 12).desc(), F.col("feature").asc()]
+    order = [significant(F.col("value")).desc(), F.col("feature").asc()]
     return ranked(long, ["topic", "measure"], order, n).select(
         F.col("topic").cast("int").alias("topic"), "measure", "rank", "feature", "value"
     )
@@ -572,12 +579,13 @@ def _probes_needed(cells: DataFrame, n: int, k: int, recall: float, sampled: int
     return max(2, int(found[math.ceil(recall * len(found)) - 1]))
 
 
-def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 100) -> DataFrame:
+def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """k-means clusters of topic mixes, refined to an exact fixed point.
 
     MLlib's k-means gives the start; Lloyd rounds then recompute centroids
     as member means (a k x topics aggregate) and reassign every document to
-    its nearest centroid (lowest number on ties) until nothing moves.
+    its nearest centroid (lowest number on ties) until nothing moves.  A
+    cluster without members takes the mix that is farthest from its centroid.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -587,8 +595,10 @@ def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42, max_rounds:
         vec.select("doc_id", array_to_vector("v").alias("features"))
     )
     centres = [c.tolist() for c in start.clusterCenters()]
+    k = min(k, vec.select("v").distinct().limit(k).count())
+    centres = (centres + [centres[0]] * k)[:k]
     assigned = None
-    for _ in range(max_rounds):
+    while True:
         cent = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
         dists = F.transform(
             cent,
@@ -597,14 +607,17 @@ def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42, max_rounds:
                 i.alias("cluster"),
             ),
         )
-        step = vec.select("doc_id", "v", F.array_min(dists)["cluster"].alias("cluster")).persist()
+        step = vec.select("doc_id", "v", F.array_min(dists).alias("near")).select("doc_id", "v", "near.cluster", "near.d").persist()
         means = step.groupBy("cluster").agg(
             F.array(*[F.avg(F.col("v")[i]) for i in range(len(centres[0]))]).alias("c")
         )
         rows = {r["cluster"]: r["c"] for r in small_rows(means, k)}
-        new_centres = [rows.get(i, centres[i]) for i in range(len(centres))]
-        if assigned is not None:
-            moved = step.join(assigned.withColumnRenamed("cluster", "_old"), "doc_id").where(
+        empty = [i for i in range(k) if i not in rows]
+        if empty:
+            rows[empty[0]] = step.orderBy(F.desc("d"), "v").first()["v"]
+        new_centres = [rows.get(i, centres[i]) for i in range(k)]
+        if assigned is not None and not empty:
+            moved = step.join(assigned.select("doc_id", F.col("cluster").alias("_old")), "doc_id").where(
                 F.col("cluster") != F.col("_old")
             ).limit(1).count()
             assigned.unpersist()
@@ -617,3 +630,68 @@ def cluster_documents(theta: DataFrame, k: int = 5, seed: int = 42, max_rounds:
         centres = new_centres
     vec.unpersist()
     return assigned.select("doc_id", F.col("cluster").cast("int").alias("cluster"))
+
+
+def document_tree(theta: DataFrame, max_k: int = 5, seed: int = 42) -> DataFrame:
+    """Nested clusters of documents: one assignment for each number of clusters from 2 to ``max_k``.
+
+    All documents start in cluster 0.  Each step splits the cluster whose
+    members lie farthest from their mean (by the sum of squares) in two, by
+    k-means with k = 2, until no document is nearer to the mean of the other
+    half.  One half keeps the number, the other gets the next one, so that a
+    cut into few clusters is a coarser view of one into many.  There are no
+    rows for more clusters than distinct mixes.  Returns (k, doc_id, cluster).
+    """
+    spark = theta.sparkSession
+    current = stored(document_vectors(theta).select("doc_id", "v", F.lit(0).alias("cluster")), "tree")
+    size = current.select(F.size("v")).first()
+    size = size[0] if size else 0
+    cuts = []
+    for k in range(2, max_k + 1):
+        spread = _centred(current, size).groupBy("cluster").agg(
+            F.sum("square").alias("square"), (F.min("v") < F.max("v")).alias("mixed")
+        )
+        widest = spread.where("mixed").orderBy(F.desc("square"), "cluster").first()
+        if widest is None:
+            break
+        parent = widest["cluster"]
+        halves = _two_means(current.where(F.col("cluster") == parent).select("doc_id", "v"), size, seed)
+        split = halves.select("doc_id", "v", F.when(F.col("half") == 0, parent).otherwise(k - 1).alias("cluster"))
+        current = stored(current.where(F.col("cluster") != parent).unionByName(split), "tree")
+        cuts.append(current.select(F.lit(k).alias("k"), "doc_id", F.col("cluster").cast("int").alias("cluster")))
+    return reduce(DataFrame.unionByName, cuts) if cuts else spark.createDataFrame([], "k int, doc_id string, cluster int")
+
+
+def _centred(members: DataFrame, size: int) -> DataFrame:
+    """Add the squared distance of each row to the mean of its cluster."""
+    means = members.groupBy("cluster").agg(F.array(*(F.avg(F.col("v")[i]) for i in range(size))).alias("mean"))
+    return members.join(F.broadcast(means), "cluster").withColumn("square", _squared("v", "mean"))
+
+
+def _squared(a, b) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
+
+
+def _two_means(members: DataFrame, size: int, seed: int) -> DataFrame:
+    """Two halves of ``members`` (doc_id, v), which hold at least two distinct mixes, at a fixed point of k-means.
+
+    Starts from a mix chosen by ``seed`` and the one farthest from it.  The sum
+    of squares falls with every round in which a document moves, so the rounds
+    end.  Both means stay apart, so no half is ever empty.
+    """
+    start = members.orderBy(F.xxhash64(F.lit(seed), "v"), "v").first()["v"]
+    literal = lambda v: F.array(*(F.lit(float(x)) for x in v))
+    means = [start, members.orderBy(_squared("v", literal(start)).desc(), "v").first()["v"]]
+    last = None
+    while True:
+        # How much nearer a mix is to the second mean; rounding errors move nobody.
+        nearer = _squared("v", literal(means[0])) - _squared("v", literal(means[1]))
+        apart = sum((a - b) ** 2 for a, b in zip(*means))
+        halves = members.withColumn("half", (nearer > 1e-12 * apart).cast("int"))
+        rows = halves.groupBy("half").agg(
+            F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.count(F.lit(1)).alias("n"), F.array(*(F.avg(F.col("v")[i]) for i in range(size))).alias("mean")
+        ).orderBy("half").collect()
+        now = [(r["half"], r["who"], r["n"]) for r in rows]
+        if now == last:
+            return halves
+        last, means = now, [r["mean"] for r in rows]

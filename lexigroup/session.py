@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,13 @@ def work_path(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), f"input-{tag}", *parts])
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back, which cuts its lineage."""
+    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
     """Collect the distinct values of a column that is known to be small.
 
