@@ -127,9 +127,6 @@ def training_samples(labelled: DataFrame, documents_per_language: int = 200, cha
     return {lang: " ".join(pieces) for lang, pieces in samples.items() if "".join(pieces)}
 
 
-_models: dict[int, LanguageModel] = {}
-
-
 def identify_languages(documents: DataFrame, samples: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row of ``documents``.
 
@@ -139,13 +136,10 @@ def identify_languages(documents: DataFrame, samples: dict[str, str], keep: list
     """
     keep = [c for c in (keep or documents.columns) if c not in ("lang_pred", "score")]
     shared = documents.sparkSession.sparkContext.broadcast(samples)
-    key = hash(tuple(sorted(samples.items())))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _models:
-            _models.clear()
-            _models[key] = LanguageModel(shared.value)
-        model = _models[key]
+        # Built for each task, so that a worker doesn't keep it when it goes on to other work.
+        model = LanguageModel(shared.value)
         for batch in batches:
             found = [model.predict(t.as_py()) for t in batch.column("text")]
             new = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]

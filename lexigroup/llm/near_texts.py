@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from lexigroup.llm.components import connected_components
 from lexigroup.llm.shingles import mix, shingle_sets
@@ -36,6 +36,8 @@ STEPS = (0, 110, 400, 1400, 5000)
 ORDERS = 2
 #: Sets that may share a token before their whole sets are used to pair them.
 CROWD = 50
+#: Numbers of 64 bits in the bit map of a set; it tells sets of up to about 2,000 tokens apart.
+MAP_WORDS = 64
 
 
 def sample_rate(size: int, unshared: float) -> float:
@@ -197,6 +199,16 @@ def node_pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def bit_maps(sets: pa.Array) -> pa.Array:
+    """For each set ``MAP_WORDS`` numbers with one bit for each token; tokens may share a bit."""
+    found = np.zeros((len(sets), MAP_WORDS * 64), np.uint8)
+    tokens = sets.flatten().to_numpy().view(np.uint64)
+    found[np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy())), mix(tokens) % np.uint64(MAP_WORDS * 64)] = 1
+    words = np.packbits(found, axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(sets) * MAP_WORDS + 1, MAP_WORDS, dtype=np.int32), words.ravel())
+
+
 def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, component) from two components that may reach the threshold.
 
@@ -204,15 +216,18 @@ def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame
     2 percent / (100 + percent) of its own size in common with the other, the
     larger one ``percent``, so one of few first tokens of the smaller is also
     among the first of the larger.  Of sets of one size, the one with more
-    tokens of its own counts as the smaller.
+    tokens of its own counts as the smaller.  Sets that meet are compared by
+    their bit maps before they become a pair, so that a large group of texts
+    just below the threshold gives few pairs.
     """
     tokens = whole.join(nodes, "node").select("node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("token"))
     shared = tokens.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("sets > 1")
     known = shared.groupBy("node", "component", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("tokens"))
     size, own = F.col("n_shingles"), F.col("n_shingles") - F.size("tokens")
+    maps = whole.join(nodes.select("node"), "node").select("node", bit_maps("shingles").alias("map"))
     first = written(
-        known.select(
-            "node", "component", "n_shingles", own.alias("own"), F.struct(size, -own, "node").alias("place"),
+        known.join(maps, "node").select(
+            "node", "component", "n_shingles", "map", own.alias("own"), F.struct(size, -own, "node").alias("place"),
             (size - F.ceil(size * 2 * percent / (100 + percent)) + 1 - own).alias("few"),
             F.posexplode(F.slice("tokens", F.lit(1), F.greatest(F.lit(0), size - F.ceil(size * percent / 100) + 1 - own).cast("int"))).alias("nth", "t"),
         ).withColumn("token", F.col("t.token")).drop("t"),
@@ -222,7 +237,10 @@ def crowded_pairs(nodes: DataFrame, whole: DataFrame, percent: int) -> DataFrame
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.place") < F.col("y.place"))
     # If this is the first token that both have, all others come after it in both.
     common = F.least(*(F.col(f"{s}.n_shingles") - F.col(f"{s}.own") - F.col(f"{s}.nth") for s in ("x", "y")))
-    enough = (100 + percent) * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    least = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    # Each bit that only x has stands for a token at least that y lacks.
+    missing = F.aggregate(F.zip_with("x.map", "y.map", lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))), F.lit(0), lambda n, bits: n + bits)
+    enough = ((100 + percent) * common >= least) & ((100 + percent) * (F.col("x.n_shingles") - missing) >= least)
     return node_pairs(x.join(y, (F.col("x.token") == F.col("y.token")) & apart & enough))
 
 

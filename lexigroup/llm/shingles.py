@@ -9,7 +9,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Bytes of text hashed at once.
-STRETCH = 1 << 22
+STRETCH = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
