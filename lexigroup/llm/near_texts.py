@@ -63,23 +63,32 @@ class Sampler:
             rate = sample_rate(low, 1 - percent / 100)
             self.levels.append((low, above, np.uint64(min(2**64 - 1, int(rate * 2**64))), mix(np.array([k], np.uint64))))
 
+    def sizes(self, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """(level, number of tokens) for each level at which a set of this size takes part."""
+        size = len(shingles)
+        return [
+            (k, int(np.searchsorted(shingles, limit, "right")))
+            for k, (low, above, limit, _) in enumerate(self.levels)
+            if size and low <= size <= above
+        ]
+
     def tokens(self, shingles: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """(level, tokens, marks); bit k of a mark says that the token is early under order k."""
         size, found = len(shingles), []
         early = size - -(-size * self.percent // 100) + 1
-        for k, (low, above, limit, salt) in enumerate(self.levels):
-            if size and low <= size <= above:
-                chosen = mix(shingles[: np.searchsorted(shingles, limit, "right")] ^ salt)
-                marks = np.zeros(len(chosen), np.int8)
-                for order in range(ORDERS):
-                    ranks = mix(chosen + np.uint64(order + 1))
-                    marks[np.argpartition(ranks, early - 1)[:early] if early < len(ranks) else slice(None)] |= 1 << order
-                found.append((k, chosen, marks))
+        for k, n in self.sizes(shingles):
+            chosen = mix(shingles[:n] ^ self.levels[k][3])
+            marks = np.zeros(len(chosen), np.int8)
+            for order in range(ORDERS):
+                ranks = mix(chosen + np.uint64(order + 1))
+                marks[np.argpartition(ranks, early - 1)[:early] if early < len(ranks) else slice(None)] |= 1 << order
+            found.append((k, chosen, marks))
         return found
 
 
-SETS = "doc_id long, node long, n_shingles long, samples array<struct<level:int,size:int,tokens:array<long>,marks:array<byte>>>"
-SAMPLES = pa.list_(pa.struct([("level", pa.int32()), ("size", pa.int32()), ("tokens", pa.list_(pa.int64())), ("marks", pa.list_(pa.int8()))]))
+SETS = "doc_id long, node long, n_shingles long, samples array<struct<level:int,size:int>>"
+SIZES = pa.list_(pa.struct([("level", pa.int32()), ("size", pa.int32())]))
+SAMPLES = "node long, level int, tokens array<struct<token:bigint,mark:tinyint>>"
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -87,28 +96,51 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) ^ np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def hashed_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Size, name and sampled tokens of each text; a task gives the tokens of equal sets once, with a row that has an id."""
+def named_sets(documents: DataFrame, percent: int) -> DataFrame:
+    """Name and size of each text's set, and the sizes of its samples."""
 
-    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler, seen = Sampler(percent), set()
+    def name_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(percent)
         for batch in batches:
-            nodes, sizes, samples = [], [], []
-            for shingles, known in zip(shingle_sets(batch.column("text")), batch.column("doc_id").is_valid().to_pylist()):
-                node = set_name(shingles)
-                nodes.append(node)
-                sizes.append(len(shingles))
-                samples.append([] if node in seen or not known else [
-                    {"level": k, "size": len(t), "tokens": t.view(np.int64), "marks": m} for k, t, m in sampler.tokens(shingles)
-                ])
-                if known:
-                    seen.add(node)
+            found = [(set_name(s), len(s), [{"level": k, "size": n} for k, n in sampler.sizes(s)]) for s in shingle_sets(batch.column("text"))]
+            nodes, sizes, samples = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(samples, SAMPLES)],
+                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(samples, SIZES)],
                 names=["doc_id", "node", "n_shingles", "samples"],
             )
 
-    return documents.mapInArrow(hash_texts, SETS)
+    return documents.mapInArrow(name_texts, SETS)
+
+
+def sampled_sets(documents: DataFrame, percent: int) -> DataFrame:
+    """The sampled tokens of each text that has an id; a task gives those of equal sets once.
+
+    They are many, so they are hashed from the texts once more instead of being
+    written with the names.
+    """
+    token = pa.struct([("token", pa.int64()), ("mark", pa.int8())])
+
+    def sample_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler, seen = Sampler(percent), set()
+        for batch in batches:
+            nodes, levels, tokens, marks = [], [], [], []
+            for shingles in shingle_sets(batch.column("text")):
+                node = set_name(shingles)
+                if node not in seen:
+                    seen.add(node)
+                    for k, chosen, early in sampler.tokens(shingles):
+                        nodes.append(node)
+                        levels.append(k)
+                        tokens.append(chosen.view(np.int64))
+                        marks.append(early)
+            if nodes:
+                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(marks))], fields=list(token))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.int64()), pa.array(levels, pa.int32()), pa.ListArray.from_arrays(ends, pairs)], names=["node", "level", "tokens"]
+                )
+
+    return documents.where("doc_id is not null").select("text").mapInArrow(sample_texts, SAMPLES)
 
 
 def whole_sets(documents: DataFrame) -> DataFrame:
@@ -131,7 +163,7 @@ def text_name(texts: pa.Array) -> pa.Array:
     return pa.array([set_name(s) if len(s) else None for s in shingle_sets(texts)], pa.int64())
 
 
-def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def early_tokens(samples: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What may bring a set together with a partner: (tokens, facts).
 
     ``tokens`` has a row for each set and early token, ``facts`` one for each
@@ -139,8 +171,7 @@ def early_tokens(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     only, so ``facts`` has the least number of own tokens of any level.  Tokens of a single set come first in the order and pair nothing, so
     a set with many of its own has few tokens left here, or none.
     """
-    samples = sets.select("node", F.explode("samples").alias("s")).select("node", F.explode(F.arrays_zip("s.tokens", "s.marks")).alias("t"), "s.level")
-    tokens = samples.select("level", F.col("t.tokens").alias("token"), "node", F.col("t.marks").alias("mark"))
+    tokens = samples.select("node", "level", F.explode("tokens").alias("t")).select("level", "t.token", "node", "t.mark")
     shared = (
         tokens.repartition("token").dropDuplicates(["token", "node"])
         .withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("token")))
@@ -250,9 +281,9 @@ def grouped_sets(documents: DataFrame, percent: int) -> DataFrame:
     The set to keep is the first by name among those with the smallest id of the group.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = written(hashed_sets(texts, percent), "shingle-samples")
+    sets = written(named_sets(texts, percent), "shingle-sets")
     usable = sets.where("doc_id is not null and n_shingles > 0")
-    members, facts = early_tokens(usable, percent)
+    members, facts = early_tokens(sampled_sets(texts, percent), usable, percent)
 
     typical = members.groupBy("token").agg(F.min(F.struct("own", "node", "n_shingles")).alias("first"))
     x, y = members.alias("x"), typical.select("token", "first.*").alias("y")
@@ -261,7 +292,7 @@ def grouped_sets(documents: DataFrame, percent: int) -> DataFrame:
     wanted = members.select("node").distinct()
     ids = usable.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     chosen = texts.join(broadcast_if_small(documents.sparkSession, ids), "doc_id", "left_semi")
-    whole = written(whole_sets(chosen).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    whole = written(whole_sets(chosen).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "whole-sets")
     links = written(linked_pairs(first, whole, percent), "links")
     grouped = connected_components(links)
 
