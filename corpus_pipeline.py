@@ -20,17 +20,23 @@ from lexigroup.llm.storage import read_table, written
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def whole_rows(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage needs, and each row whole, safe from columns that the stage adds."""
+    return docs.select(*needed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter and those that resemble no language of the labelled ones."""
-    found = language.identify_languages(docs, language.training_samples(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    found = language.identify_languages(whole_rows(docs, "text"), language.training_samples(docs))
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave each line of ten or more documents in one of them; drop documents that have nothing else."""
-    cleaned = lines.drop_frequent_lines(docs, min_documents=10, keep_one=True)
+    cleaned = lines.drop_frequent_lines(whole_rows(docs, "doc_id", "text"), min_documents=10, keep_one=True)
     left = cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return left.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = benchmark_leaks.find_leaks(docs, read_table(spark, root, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = benchmark_leaks.find_leaks(whole_rows(docs, "text"), read_table(spark, root, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
