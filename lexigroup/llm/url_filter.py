@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigroup.llm.storage import ascii_lower, written
+from lexigroup.llm.storage import ascii_lower, hash_pair, written
 from lexigroup.session import broadcast_if_small
 
 BAD = "label=bad"
@@ -64,40 +64,70 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
     return F.array_max(fits)
 
 
+def tokens_apart(labelled: DataFrame, min_examples: int) -> DataFrame:
+    """Groups of tokens that occur in exactly the same addresses: (item, tokens), named by the first of each.
+
+    Left out are tokens with fewer than ``min_examples`` bad addresses, which
+    no rule can need.
+    """
+    h1, h2 = (h.cast("decimal(20,0)") for h in hash_pair(F.col("tokens")))
+    found = labelled.select("bad", h1.alias("h1"), h2.alias("h2"), F.explode("tokens").alias("token"))
+    # Equal sums mean equal addresses, as a hash stands for all tokens of an address.
+    places = found.groupBy("token").agg(F.count_if("bad").alias("bad"), F.count(F.lit(1)).alias("n"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
+    return places.where(F.col("bad") >= min_examples).groupBy("n", "h1", "h2").agg(
+        F.min("token").alias("item"), F.sort_array(F.collect_list("token")).alias("tokens")
+    ).select("item", "tokens")
+
+
 def mine_rules(labelled: DataFrame, min_confidence: float = 0.7, min_examples: int = 20) -> DataFrame:
-    """Association rules token set -> bad label, as (tokens, confidence, support).
+    """Association rules token groups -> bad label, as (groups, confidence, examples).
 
-    ``labelled`` has ``tokens`` and the boolean ``bad``.  Left out are rules
-    seen in fewer than ``min_examples`` bad addresses, at any number of labels,
-    and those whose confidence a rule on fewer of the same tokens reaches
-    already.
+    ``labelled`` has ``tokens`` and the boolean ``bad``.  A rule needs a token
+    of each of its groups.  Tokens that always occur together are one group, so
+    that a long name costs no more than a word.  Left out are rules seen in
+    fewer than ``min_examples`` bad addresses, at any number of labels, and
+    those whose confidence a rule on fewer of the same groups reaches already.
     """
-    baskets = labelled.where("tokens is not null and size(tokens) > 0").select(
-        F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")
+    spark = labelled.sparkSession
+    rows = written(labelled.where("tokens is not null and size(tokens) > 0").withColumn("row", F.monotonically_increasing_id()), "labelled-addresses")
+    groups = written(tokens_apart(rows, min_examples), "token-groups")
+    items = broadcast_if_small(spark, groups.select("item", F.col("item").alias("token")))
+    baskets = written(
+        rows.select("row", "bad", F.explode("tokens").alias("token")).join(items, "token").groupBy("row", "bad")
+        .agg(F.collect_list("item").alias("items")).select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items")),
+        "baskets",
     )
+    total = baskets.count()
     # Half an example less, so that rounding never asks for one more.
-    support = min(1.0, (min_examples - 0.5) / max(1, baskets.count()))
+    support = min(1.0, (min_examples - 0.5) / max(1, total))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
-    shorter = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("reached"), F.col("tokens")[0].alias("t"))
-    longer = rules.where(F.size("tokens") > 1).select("tokens", "confidence", F.explode("tokens").alias("t"))
+    examples = F.round(F.col("support") * total).cast("long")
+    rules = model.associationRules.where((F.col("consequent")[0] == BAD) & (examples >= min_examples)).select(
+        F.sort_array("antecedent").alias("items"), "confidence", examples.alias("examples")
+    )
+    shorter = rules.select(F.col("items").alias("fewer"), F.col("confidence").alias("reached"), F.col("items")[0].alias("t"))
+    longer = rules.where(F.size("items") > 1).select("items", "confidence", F.explode("items").alias("t"))
     implied = longer.join(shorter, "t").where(
-        (F.size("fewer") < F.size("tokens")) & (F.size(F.array_except("fewer", "tokens")) == 0)
+        (F.size("fewer") < F.size("items")) & (F.size(F.array_except("fewer", "items")) == 0)
         & (F.col("reached") >= F.col("confidence"))
     )
-    return rules.join(implied.select("tokens").distinct(), "tokens", "left_anti")
+    left = rules.join(implied.select("items").distinct(), "items", "left_anti")
+    named = left.select("*", F.explode("items").alias("item")).join(broadcast_if_small(spark, groups), "item")
+    return named.groupBy("items", "confidence", "examples").agg(F.sort_array(F.collect_list("tokens")).alias("groups")).drop("items")
 
 
 def blocked_addresses(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct (host, path) of ``urls`` in which all tokens of a rule occur.
+    """The distinct (host, path) of ``urls`` that have a token of each group of a rule.
 
-    A rule is looked up by its longest token, which few addresses have.
+    A rule is looked up by the tokens of its smallest group, of equal ones that
+    with the longest token, which few addresses have.
     """
-    longest = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t).alias("size"), t.alias("token"))))
-    keyed = broadcast_if_small(urls.sparkSession, rules.select(longest["token"].alias("token"), F.col("tokens").alias("needed")))
+    longest = lambda g: F.array_max(F.transform(g, lambda t: F.length(t)))
+    smallest = F.array_min(F.transform("groups", lambda g: F.struct(F.size(g).alias("size"), (-longest(g)).alias("length"), g.alias("tokens"))))
+    keyed = broadcast_if_small(urls.sparkSession, rules.select(F.explode(smallest["tokens"]).alias("token"), "groups"))
     tokens = url_tokens(F.col("host"), F.col("path"))
     found = urls.select("host", "path", tokens.alias("tokens")).select("*", F.explode("tokens").alias("token"))
-    return found.join(keyed, "token").where(F.size(F.array_except("needed", "tokens")) == 0).select("host", "path").distinct()
+    return found.join(keyed, "token").where(F.forall("groups", lambda g: F.arrays_overlap(g, "tokens"))).select("host", "path").distinct()
 
 
 def judge_urls(

@@ -301,6 +301,16 @@ def test_address_rules_need_the_same_examples_at_any_size(spark):
     assert {r["page_id"]: r["verdict"] for r in got} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
 
 
+def test_long_names_and_few_labels(spark):
+    """Made-up labels: bad pages that share 30 tokens cost no more than one; five labels prove nothing."""
+    name = "/".join(f"part{i}" for i in range(30))
+    labelled = [(f"https://a{i}.net/{name}/{i}", True) for i in range(25)] + [(f"https://b{i}.com/x", False) for i in range(30)]
+    pages = spark.createDataFrame([(0, f"https://new.org/{name}"), (1, "https://new.org/part7"), (2, "https://new.net/x"), (3, "https://b.com/x")], "page_id long, url string")
+    judge = lambda rows: {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, spark.createDataFrame(rows, "url string, bad boolean"), [("allow", "a.com", "/")]).collect()}
+    assert judge(labelled) == {0: "block", 1: "block", 2: "block", 3: "allow"}
+    assert judge([(f"https://c{i}.net/x", True) for i in range(5)]) == dict.fromkeys(range(4), "allow")
+
+
 @pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![ endif]>", "<!--" * 20_000, "<div>" * 20_000 + "</p></b>" * 5_000])
 def test_no_page_stops_the_extraction(odd):
     """Made-up markup that no writer of pages means; it must end quickly."""
