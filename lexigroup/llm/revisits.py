@@ -23,7 +23,8 @@ FIXED_HEADERS = [
     "proxy-authenticate", "proxy-authentication-info", "proxy-authorization", "proxy-connection", "te", "trailer",
     "transfer-encoding", "upgrade",
 ]
-TRACKING = r"(?i)(^|&)(utm_[^=&]*|gclid|fbclid|ref|sessionid|phpsessid)(=[^&]*)?(?=&|$)"
+#: Parameters that say where a visitor came from and never choose what a page shows.
+TRACKING = r"(?i)(^|&)(utm_[^=&]*|gclid|fbclid)(=[^&]*)?(?=&|$)"
 
 
 def canonical_url(url: Column) -> Column:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lexigroup.llm import benchmark_leaks, language, licenses, lines, near_texts, packing, page_text, revisits, url_filter, vectors
 from lexigroup.llm.components import connected_components
@@ -301,6 +302,12 @@ def test_address_rules_need_the_same_examples_at_any_size(spark):
     assert {r["page_id"]: r["verdict"] for r in got} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
 
 
+def test_parameters_that_choose_content_stay_in_addresses(spark):
+    urls = ["http://a.example/f?ref=dev", "https://www.a.example/f?utm_source=x&ref=main", "http://a.example:80/f/?gclid=1#top"]
+    got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "url string").select(revisits.canonical_url(F.col("url"))).collect()]
+    assert got == ["a.example/f?ref=dev", "a.example/f?ref=main", "a.example/f"]
+
+
 def test_long_names_and_few_labels(spark):
     """Made-up labels: bad pages that share 30 tokens cost no more than one; five labels prove nothing."""
     name = "/".join(f"part{i}" for i in range(30))
