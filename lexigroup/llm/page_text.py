@@ -1,9 +1,14 @@
 """Main text of web pages by two-pass block rules.
 
-The first pass decides each text block by its place in the page, its length,
-the share of stop words and the share of linked text.  Short or doubtful
-blocks stay open; the second pass gives them the label of their nearest
-decided neighbours.
+The first pass decides each text block by its length, the share of stop words
+and the share of linked text.  Short or doubtful blocks stay open; the second
+pass gives them the label of their nearest decided neighbours.
+
+Elements that are no text by definition, such as menus, comments and adverts,
+are left out before.  Names that are also used for the boxes of a layout, such
+as ``widget``, count only where other text is left.  How many stop words a
+block needs depends on the page: where the lists don't know its language,
+length and links decide.
 """
 
 from __future__ import annotations
@@ -38,33 +43,59 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = frozenset(
     "audio button canvas datalist iframe math noscript object option script select style svg template textarea title video".split()
 )
-NOISE_TAGS = frozenset("aside dialog footer form menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NOISE_TAGS = frozenset("aside dialog footer menu nav".split())
 NOISE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 # Words in a class or id that mark something other than the article.
 NOISE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices
-    pager pagination popup promo promotion recommended related replies share sharing sidebar signup social sponsor
-    sponsored subscribe teaser toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent cookie cookies
+    disqus footer gdpr nav navbar navigation newsletter pager pagination replies sidebar signup sponsor sponsored
+    subscribe""".split()
+)
+# Words that mark the same, but are also names of boxes that hold the article.
+DOUBTFUL_NAMES = frozenset(
+    """banner copyright disclaimer login menu modal notice notices popup promo promotion recommended related share
+    sharing social teaser toolbar widget""".split()
 )
 HEADER_NAMES = frozenset("header masthead topbar".split())
+# Classes that say what an article is about, not what the element is.
+TOPIC_CLASSES = ("category-", "tag-")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 SHORT, LONG = 70, 200
 STOP_LOW, STOP_HIGH = 0.30, 0.32
-MAX_LINKED = 0.2
+MAX_LINKED, ALL_LINKED = 0.2, 0.8
+WORD = re.compile(r"\w+")
+# Chinese, Japanese and Korean say in one character what takes about three letters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 @dataclass
 class Block:
-    noise: bool
+    noise: int
     article: int  # 0 outside an article
     item: bool
+    heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    size: int = 0
+    words: int = 0
+    stops: int = 0
+
+    def measure(self) -> None:
+        raw = "".join(self.parts)
+        self.text = " ".join(raw.split())
+        self.size = len(self.text) + 2 * len(DENSE.findall(self.text))
+        words = WORD.findall(self.text.lower())
+        self.words, self.stops = len(words), sum(w in STOP_WORDS for w in words)
+        self.linked = self.linked / len(raw)
+
+
+#: How surely an element is something other than the article.
+TEXT, DOUBTFUL, NOISE = range(3)
 
 
 class BlockReader(LenientParser):
@@ -72,9 +103,10 @@ class BlockReader(LenientParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, noise, article
+        self.open: list[tuple[str, int, int]] = []  # tag, noise, article
         self.tags: Counter[str] = Counter()  # how often each tag is open
-        self.unread = self.links = self.articles = 0
+        self.unread = self.articles = 0
+        self.link: int | None = None  # number of elements around the open link
         self.blocks: list[Block] = []
         self.new_block = True
 
@@ -82,42 +114,51 @@ class BlockReader(LenientParser):
         if tag in BREAKS:
             self.new_block = True
             if self.open and self.open[-1][0] == "p":
-                self.open.pop()
                 self.tags["p"] -= 1
+                self._cut(len(self.open) - 1)
             if tag == "li":
                 self._close("li", "ul", "ol", "menu")
-            self.links = 0
         if tag in VOID:
             if tag == "br":
                 self.handle_data("\n")
             return
         if tag == "a":
-            self.links = 1
+            self.link = len(self.open) if any(k == "href" for k, _ in attrs) else None
             return
-        _, noise, article = self.open[-1] if self.open else ("", False, 0)
+        _, noise, article = self.open[-1] if self.open else ("", TEXT, 0)
         self.tags[tag] += 1
         if tag in UNREAD:
-            self.open.append((tag, True, article))
+            self.open.append((tag, NOISE, article))
             self.unread += 1
             return
         values = {k: v or "" for k, v in attrs}
         if tag in ("article", "main") or values.get("role") in ("article", "main"):
             self.articles += 1
             article = self.articles
-        self.open.append((tag, noise or self._is_noise(tag, values, article), article))
+        self.open.append((tag, max(noise, self._noise(tag, values, article)), article))
 
     @staticmethod
-    def _is_noise(tag: str, values: dict[str, str], article: int) -> bool:
+    def _noise(tag: str, values: dict[str, str], article: int) -> int:
         if tag in ("html", "body", "main"):
-            return False
+            return TEXT
         if tag in NOISE_TAGS or values.get("role", "").lower() in NOISE_ROLES or tag == "header" and not article:
-            return True
+            return NOISE
         if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""):
-            return True
-        names = {w.lower() for k in ("class", "id") for w in NAME_PARTS.findall(values.get(k, ""))}
+            return NOISE
+        given = [c for k in ("class", "id") for c in values.get(k, "").split() if not c.startswith(TOPIC_CLASSES)]
+        names = {w.lower() for c in given for w in NAME_PARTS.findall(c)}
         if names & {"has", "with", "no"}:
-            return False
-        return bool(names & NOISE_NAMES) or not article and bool(names & HEADER_NAMES)
+            return TEXT
+        if names & NOISE_NAMES or not article and names & HEADER_NAMES:
+            return NOISE
+        # Some sites put a whole page in one form.
+        return DOUBTFUL if tag == "form" or names & DOUBTFUL_NAMES else TEXT
+
+    def _cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on, and a link that was opened in one of them."""
+        del self.open[depth:]
+        if self.link is not None and self.link > depth:
+            self.link = None
 
     def _close(self, tag: str, *within: str) -> None:
         if not self.tags[tag]:
@@ -127,14 +168,14 @@ class BlockReader(LenientParser):
                 closed = Counter(t for t, _, _ in self.open[i:])
                 self.tags -= closed
                 self.unread -= sum(n for t, n in closed.items() if t in UNREAD)
-                del self.open[i:]
+                self._cut(i)
                 return
             if self.open[i][0] in within:
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = 0
+            self.link = None
             return
         if tag in BREAKS:
             self.new_block = True
@@ -146,63 +187,69 @@ class BlockReader(LenientParser):
         if self.new_block:
             if not data.strip():
                 return
-            _, noise, article = self.open[-1] if self.open else ("", False, 0)
-            self.blocks.append(Block(noise, article, self.tags["li"] > 0))
+            _, noise, article = self.open[-1] if self.open else ("", TEXT, 0)
+            self.blocks.append(Block(noise, article, self.tags["li"] > 0, any(self.tags[h] for h in HEADINGS)))
             self.new_block = False
         block = self.blocks[-1]
         block.parts.append(data)
-        if self.links:
+        if self.link is not None:
             block.linked += len(data)
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for main text, False for anything else, None if the block alone can't tell."""
-    size, linked = len(block.text), block.linked / len(block.text)
-    if block.noise:
-        return False
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+def first_pass(block: Block, usual: float) -> bool | None:
+    """True for main text, False for anything else, None if the block alone can't tell.
+
+    ``usual`` is the share of stop words in the page.  Where it is low, the
+    lists don't fit the language, and less is asked of each block.
+    """
+    stops = block.stops / max(1, block.words)
+    some = stops >= min(STOP_LOW, 0.7 * usual)
     if block.article:
-        if block.item and linked > 0.8:
-            return False
-        return True if size >= SHORT or stops >= STOP_LOW else None
-    if linked > MAX_LINKED:
+        if block.linked > ALL_LINKED:
+            return None if block.heading or block.size < SHORT and not block.item else False
+        return True if block.size >= SHORT or stops >= STOP_LOW else None
+    if block.linked > MAX_LINKED:
         return False
-    if size < SHORT:
+    if block.size < SHORT:
         return None
-    if stops >= STOP_HIGH and size >= LONG:
+    if stops >= min(STOP_HIGH, 0.75 * usual) and block.size >= LONG:
         return True
-    return None if stops >= STOP_LOW else False
+    return None if some else False
 
 
-def main_blocks(blocks: list[Block]) -> list[Block]:
+def main_blocks(blocks: list[Block], noise: int) -> list[Block]:
     """Second pass: open blocks get the label of their nearest decided neighbours.
 
-    The ends of an article count as main text, the ends of a page as noise.
-    Between unlike neighbours a block in an article is kept, and one outside
-    only if it is long enough to be a sentence.  Where a page has an article,
-    text outside articles is dropped.
+    Blocks of at least the given ``noise`` are left out.  The ends of an
+    article count as main text, those of a page and of an article that has
+    nothing but links as noise.  Between unlike neighbours a block in an
+    article is kept, and one outside only if it is long enough to be a
+    sentence.  Text in articles and text outside them don't mix: the longer
+    of the two is the main text.
     """
-    labels = [first_pass(b) for b in blocks]
+    plain = [b for b in blocks if b.noise < noise and b.size >= SHORT and b.linked <= MAX_LINKED]
+    usual = sum(b.stops for b in plain) / max(1, sum(b.words for b in plain))
+    labels = [False if b.noise >= noise else first_pass(b, usual) for b in blocks]
+    decided = {(b.article, label) for b, label in zip(blocks, labels) if b.noise < noise}
+    ends = {at: at > 0 and ((at, True) in decided or (at, False) not in decided) for at in {b.article for b in blocks}}
     after: list[bool] = [False] * len(blocks)
-    known: dict[int, bool] = {}
+    known = dict(ends)
     for i in range(len(blocks) - 1, -1, -1):
         at = blocks[i].article
-        after[i] = known.get(at, at > 0)
-        if labels[i] is not None and not (at and blocks[i].noise):
+        after[i] = known[at]
+        if labels[i] is not None and not (at and blocks[i].noise >= noise):
             known[at] = labels[i]
-    kept, before = [], {}
+    kept, before = {True: [], False: []}, dict(ends)
     for block, label, following in zip(blocks, labels, after):
         at = block.article
-        preceding = before.get(at, at > 0)
         if label is None:
-            label = preceding if preceding == following else at > 0 or len(block.text) >= SHORT
-        elif not (at and block.noise):
+            label = before[at] if before[at] == following else at > 0 or block.size >= SHORT
+        elif not (at and block.noise >= noise):
             before[at] = label
         if label:
-            kept.append(block)
-    inside = [b for b in kept if b.article]
-    return inside or kept
+            kept[at > 0].append(block)
+    inside, outside = (sum(b.size for b in kept[k]) for k in (True, False))
+    return kept[inside >= outside]
 
 
 def page_text(html: str | None) -> str:
@@ -211,8 +258,9 @@ def page_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     for block in reader.blocks:
-        block.text = " ".join("".join(block.parts).split())
-    return "\n".join(b.text for b in main_blocks([b for b in reader.blocks if b.text]))
+        block.measure()
+    blocks = [b for b in reader.blocks if b.text]
+    return "\n".join(b.text for b in main_blocks(blocks, DOUBTFUL) or main_blocks(blocks, NOISE))
 
 
 def extract_page_text(pages: DataFrame) -> DataFrame:

@@ -260,6 +260,37 @@ def test_main_text_of_a_page():
     assert page_text.page_text(plain).split("\n")[1] == "So it was."
 
 
+EN = "It was the first of the days that we had in the town, and all of us were at the door. " * 4
+IT = "La città aveva ancora il mercato della domenica, dove i contadini vendevano frutta e verdura fino a mezzogiorno. " * 3
+RU = "Весной река снова вышла из берегов, и жители посёлка несколько дней перевозили вещи на лодках. " * 3
+ZH = "春天河水又漫过了堤岸，镇上的居民连续几天用小船搬运家具，直到水位慢慢退去。" * 5
+MENU = "<nav><a href=/>Home</a></nav><div><a href=/a>One</a> <a href=/b>Two</a></div>"
+
+
+@pytest.mark.parametrize("prose", [EN, IT, RU, ZH])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{menu}<div><p>{text}</p><p>{text}</p></div>",
+        '<div class="elementor-widget">{menu}</div><div class="elementor-widget"><p>{text}</p><p>{text}</p></div>',
+        '{menu}<article class="post category-social tag-ads"><p>{text}</p><p>{text}</p></article>',
+        "<form>{menu}<p>{text}</p><p>{text}</p></form>",
+        '{menu}<p>{text}</p><p>{text}</p><article><a href=/c><h3>Next</h3><p>All that you would want to know about the town, and the people in it.</p></a></article>',
+        '{menu}<p>{text}</p><p>{text}</p><article><h3>Next</h3><p>All that you would want to know of it.</p></article>',
+        '{menu}<main><p>{text}</p><p>{text}</p></main><a href=/d><div>{text}</div></a><section class="comments"><p>{text}</p></section>',
+    ],
+)
+def test_main_text_in_many_languages_and_layouts(prose, page):
+    """Made-up pages whose text is the same paragraph twice."""
+    text = prose.strip()
+    assert page_text.page_text(f"<body>{page.format(menu=MENU, text=text)}</body>") == f"{text}\n{text}"
+
+
+def test_linked_parts_of_an_article_stay():
+    page = f"<article><h1><a href=/p>A linked title that is longer than most titles are, as happens in the news</a></h1><p>{EN}</p><p><a href=/r>The report</a></p><p>{EN}"
+    assert page_text.page_text(page).split("\n")[::2] == ["A linked title that is longer than most titles are, as happens in the news", "The report"]
+
+
 def test_revisits_stand_for_the_latest_earlier_response(spark):
     tag = lambda v: [("ETag", v), ("Content-Length", "9")]
     rows = [
