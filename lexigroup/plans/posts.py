@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigroup.operators import posts as ops
+from lexigroup.operators import spread
+from lexigroup.plans.shared import materialized
 from lexigroup.sources.tables import read_table
 
 # Words whose monthly series are reported.
@@ -44,3 +46,19 @@ def keyword_trends(spark: SparkSession, root: str) -> DataFrame:
 def approx_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts with approximate distinct measures."""
     return ops.approx_monthly_counts(match_posts(spark, root))
+
+
+def _stored_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The matching posts, written once for jobs that read them several times."""
+    return materialized(spark, root, "matched_posts", lambda: match_posts(spark, root))
+
+
+def repost_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How far and how fast each reposted post spread, and how much of that one account drove."""
+    return spread.repost_reach(_stored_matches(spark, root))
+
+
+def volume_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that set each month's posts apart, and the month's most reposted post."""
+    matched = _stored_matches(spark, root)
+    return spread.volume_drivers(matched, ops.post_token_counts(matched), k)
