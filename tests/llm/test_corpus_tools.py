@@ -106,6 +106,33 @@ def test_lines_of_many_documents_go(spark):
     assert kept.count() == 1
 
 
+def test_lines_of_earlier_batches_count(spark, tmp_path):
+    """Made-up batches, each cleaned in turn, against counts over all documents so far."""
+    draw, seen, path = random.Random(5), {}, str(tmp_path / "runs")
+    for batch in range(3):
+        rows = [(100 * batch + i, "\n".join(f"Line {draw.randrange(60)}" for _ in range(4))) for i in range(12)]
+        for _, text in rows:
+            for line in set(text.lower().split("\n")):
+                seen[line] = seen.get(line, 0) + 1
+        got = lines.drop_frequent_lines(spark.createDataFrame(rows, TEXTS), 4, batches=1, runs_path=path).collect()
+        assert {r["doc_id"]: r["text"] for r in got} == {i: "\n".join(line for line in t.split("\n") if seen[line.lower()] < 4) for i, t in rows}
+    with pytest.raises(ValueError):
+        lines.LineRuns(spark, 5, path)
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_repeated_lines_against_counting(spark, data_dir, table):
+    docs = spark.read.parquet(f"{data_dir}/{table}/documents.parquet").select("doc_id", "text").collect()
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    seen = {}
+    for r in docs:
+        for k in {key(line) for line in (r["text"] or "").split("\n")} - {""}:
+            seen[k] = seen.get(k, 0) + 1
+    expected = sorted((r["doc_id"], "\n".join(line for line in (r["text"] or "").split("\n") if seen.get(key(line), 0) < 10)) for r in docs)
+    got = lines.drop_frequent_lines(spark.createDataFrame(docs, TEXTS), 10).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == expected
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(8, 16))
