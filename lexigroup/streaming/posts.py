@@ -166,8 +166,12 @@ def _update_months(spark: SparkSession, work: str):
         if not months:
             return
         keep = _month_filter(months)
-        rest = current.where(keep).join(ids, "post_id", "left_anti") if current is not None else None
+        rest = current.where(keep & F.col("post_id").isNotNull()).join(ids, "post_id", "left_anti") if current is not None else None
         rewritten = merged.where(keep) if rest is None else merged.where(keep).unionByName(rest.select(*merged.columns))
+        # Only months with rows are overwritten, so one that its last post left needs an empty row.
+        grid = spark.createDataFrame(months, "year int, month int")
+        blank = [F.lit(None).cast(t).alias(c) for c, t in rewritten.dtypes if c not in ("year", "month", "matched")]
+        rewritten = rewritten.unionByName(grid.select("year", "month", *blank, F.lit(False).alias("matched")))
         rewritten.write.mode("overwrite").parquet(f"{staging}-months")
         (
             spark.read.parquet(f"{staging}-months")
@@ -181,7 +185,6 @@ def _update_months(spark: SparkSession, work: str):
             "is_repost", F.col("repost_of").isNotNull()
         )
         recount = ops.monthly_counts(dated)
-        grid = spark.createDataFrame(months, "year int, month int")
         full = grid.join(recount, ["year", "month"], "left").fillna(0)
         (
             full.write.mode("overwrite")

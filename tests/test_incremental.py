@@ -61,6 +61,23 @@ def test_stream_equals_batch_counts_and_survives_restart(spark):
     assert _sorted(first) == _sorted(batch) == _sorted(again)
 
 
+def test_last_post_of_a_month_moves(spark, tmp_path):
+    """Made-up deliveries: an earlier one, which arrives later, puts the only post of March in January."""
+    t = dt.datetime
+    deliveries = [
+        (1, 7, t(2019, 3, 5, tzinfo=UTC), "basin plan now", None, t(2019, 3, 6, tzinfo=UTC)),
+        (1, 7, t(2019, 1, 5, tzinfo=UTC), "basin plan now", None, t(2019, 1, 6, tzinfo=UTC)),
+        (2, 7, t(2019, 3, 7, tzinfo=UTC), "the basinplan", None, t(2019, 3, 8, tzinfo=UTC)),
+    ]
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    found = []
+    for delivery in deliveries:
+        spark.createDataFrame([delivery], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        counts = stream.monthly_counts_stream(spark, landing, work, 1).collect()
+        found.append({(r["year"], r["month"]): r["total"] for r in counts})
+    assert found == [{(2019, 3): 1}, {(2019, 1): 1}, {(2019, 1): 1, (2019, 3): 1}]
+
+
 def _sorted(rows):
     return sorted(tuple(r) for r in rows)
 
