@@ -27,8 +27,8 @@ _LOCK = threading.RLock()
 _WRITTEN: dict[tuple, str] = {}
 
 
-def _signature(root: str) -> str:
-    """Sizes and modification times of the input files, when they are local."""
+def _signature(spark: SparkSession, root: str) -> str:
+    """A value that changes with the names, sizes and modification times of the input files."""
     try:
         parts = []
         for name in sorted(os.listdir(root)):
@@ -36,13 +36,16 @@ def _signature(root: str) -> str:
             parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
         return str(abs(hash("|".join(parts))))
     except OSError:
-        return "remote"
+        # Only Spark can list the folder; the contents are not read.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        state = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.bit_xor("h")).first()
+        return f"{state[0]}-{state[1] or 0}"
 
 
 def materialized(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Write ``build()`` once per session and input, then read it back."""
     app = spark.sparkContext.applicationId
-    sig = _signature(root)
+    sig = _signature(spark, root)
     key = (app, full_path(root), name, sig)
     with _LOCK:
         path = _WRITTEN.get(key)

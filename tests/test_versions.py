@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexigroup.operators import prepare
-from lexigroup.plans import corpus, speeches
+from lexigroup.plans import corpus, shared, speeches
 from lexigroup.sources.tables import read_table
 from lexigroup.sources.versions import VersionedTables
 
@@ -77,3 +77,15 @@ def test_changes_after_corrections(spark, data_root):
             want[key] = (change, differ, len(a["text"]) if a else None, len(b["text"]) if b else None)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in corpus.corpus_changes(spark, data_root).collect()}
     assert want and got == want
+
+
+def test_changed_input_is_read_again(spark, tmp_path):
+    """A table kept for later jobs follows its input, also in a folder that only Spark can list."""
+    for root in (str(tmp_path / "plain"), (tmp_path / "uri").as_uri()):
+        found = []
+        for n in (2, 5):
+            spark.range(n).write.mode("append").parquet(f"{root}/numbers{n}.parquet")
+            for _ in range(2):
+                build = lambda: spark.read.option("recursiveFileLookup", True).parquet(root)
+                found.append(shared.materialized(spark, root, "numbers", build).count())
+        assert found == [2, 2, 7, 7]
