@@ -12,6 +12,7 @@ author), never all pairs of the corpus.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,13 +131,17 @@ def lookup(mapping: dict, key_col) -> Column:
     return F.element_at(F.create_map(*entries), key_col)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("author_normalised").isNotNull() & ~F.col("author_normalised").isin(ANONYMOUS_AUTHORS))
+
+
 def same_author_pairs(docs: DataFrame) -> DataFrame:
     """Ordered pairs of distinct documents with the same collection and author.
 
     Anonymous authors never pair.  The blocking key keeps the join to
     documents that can be repeats of each other.
     """
-    named = docs.where(F.col("author_normalised").isNotNull() & ~F.col("author_normalised").isin(ANONYMOUS_AUTHORS))
+    named = _named(docs)
     l_ = named.select("collection", "author_normalised", F.col("doc_id").alias("left_doc"))
     r_ = named.select("collection", "author_normalised", F.col("doc_id").alias("right_doc"))
     return l_.join(r_, ["collection", "author_normalised"]).where(F.col("left_doc") != F.col("right_doc")).select(
@@ -144,6 +149,76 @@ def same_author_pairs(docs: DataFrame) -> DataFrame:
     )
 
 
+def same_author_blocks(docs: DataFrame, tile: int = 128) -> DataFrame:
+    """The pairs of ``same_author_pairs`` as groups: ``(block, one, two, side, doc_id)``.
+
+    The documents of a collection and author are dealt into tiles of about
+    ``tile``; a group holds two tiles, or one (``one = two``).  A document comes
+    once for each tile of its author, not once for each document.
+    """
+    named = _named(docs)
+    key = ["collection", "author_normalised"]
+    sizes = named.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    tiles = F.ceil(F.col("_n") / tile)
+    dealt = named.join(sizes, key).select(
+        F.struct(*key).alias("block"), "doc_id", F.pmod(F.xxhash64("doc_id"), tiles).alias("side"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_other")
+    )
+    return dealt.select("block", F.least("side", "_other").alias("one"), F.greatest("side", "_other").alias("two"), "side", "doc_id")
+
+
+def compare_documents(blocks: DataFrame, weights: DataFrame) -> DataFrame:
+    """Jaccard and cosine of all ordered pairs of distinct documents in each group of ``same_author_blocks``.
+
+    ``weights`` is ``(doc_id, feature, weight)``.  Jaccard counts features of any
+    weight and is null if neither document has one; the cosine is 0 without a
+    shared feature and null if a norm is 0.
+    """
+    vectors = weights.groupBy("doc_id").agg(F.collect_list(F.struct("feature", "weight")).alias("_v"))
+    rows = blocks.join(vectors, "doc_id", "left").select(
+        "block", "one", "two", "side", "doc_id", F.col("_v.feature").alias("features"), F.col("_v.weight").alias("weights")
+    )
+    return rows.groupBy("block", "one", "two").applyInArrow(_compare_group, "left_doc string, right_doc string, jaccard double, cosine double")
+
+
+def _compare_group(group: pa.Table) -> pa.Table:
+    group = group.combine_chunks()
+    ids = group["doc_id"].to_numpy()
+    n = len(ids)
+    features = group["features"].combine_chunks()
+    lengths = features.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    coded = features.flatten().dictionary_encode()
+    column, row = coded.indices.to_numpy(), np.repeat(np.arange(n), lengths)
+    value = group["weights"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    dot, common = np.zeros((n, n)), np.zeros((n, n))
+    # Few features at a time, so that memory doesn't grow with the vocabulary.
+    step = max(1, 2_000_000 // n)
+    for start in range(0, len(coded.dictionary), step):
+        here = (column >= start) & (column < start + step)
+        at = row[here], column[here] - start
+        part = np.zeros((n, min(step, len(coded.dictionary) - start)))
+        part[at] = value[here]
+        dot += part @ part.T
+        part[at] = 1.0
+        common += part @ part.T
+    norm = np.sqrt(np.diag(dot))
+    side = group["side"].to_numpy()
+    wanted = ids[:, None] != ids[None, :]
+    if group["one"][0] != group["two"][0]:
+        wanted &= side[:, None] != side[None, :]
+    left, right = np.nonzero(wanted)
+    either = lengths[left] + lengths[right] - common[left, right]
+    scale = norm[left] * norm[right]
+    ratio = lambda a, b: pa.array(np.divide(a, b, out=np.zeros(len(b)), where=b > 0), mask=~(b > 0))
+    return pa.table(
+        {
+            "left_doc": pa.array(ids[left], pa.string()),
+            "right_doc": pa.array(ids[right], pa.string()),
+            "jaccard": ratio(common[left, right], either),
+            "cosine": ratio(dot[left, right], scale),
+        }
+    )
+
+
 def jensen_shannon(p, q) -> Column:
     """Base-2 Jensen-Shannon divergence of two equal-length distributions; 0 log 0 = 0."""
 
@@ -154,9 +229,3 @@ def jensen_shannon(p, q) -> Column:
         p, q, lambda x, y: 0.5 * kl_term(x, (x + y) / 2.0) + 0.5 * kl_term(y, (x + y) / 2.0)
     )
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
-
-
-def map_dot(m1, m2) -> Column:
-    """Dot product of two sparse vectors held as maps from feature to weight."""
-    shared = F.array_intersect(F.map_keys(m1), F.map_keys(m2))
-    return F.aggregate(shared, F.lit(0.0), lambda acc, k: acc + F.element_at(m1, k) * F.element_at(m2, k))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigroup.functions.tokens import lower_all
+from lexigroup.session import broadcast_if_small
 
 
 def term_counts(tokens: DataFrame, keys=("doc_id",), tokens_col: str = "tokens") -> DataFrame:
@@ -33,17 +34,23 @@ def document_frequency(pres: DataFrame) -> DataFrame:
     return pres.groupBy("feature").agg(F.count("*").alias("docfreq"))
 
 
-def trim_terms(
-    counts: DataFrame, min_docfreq: int | None = None, min_termfreq: int | None = None
-) -> DataFrame:
-    """Keep features with document / total frequency at or above the bounds."""
+def frequent_features(counts: DataFrame, min_docfreq: int | None = None, min_termfreq: int | None = None) -> DataFrame:
+    """``(feature)``: those with document / total frequency at or above the bounds."""
     vocab = counts.groupBy("feature").agg(F.count("*").alias("_df"), F.sum("n").alias("_tf"))
     cond = F.lit(True)
     if min_docfreq is not None:
         cond = cond & (F.col("_df") >= min_docfreq)
     if min_termfreq is not None:
         cond = cond & (F.col("_tf") >= min_termfreq)
-    return counts.join(vocab.where(cond).select("feature"), "feature", "left_semi")
+    return vocab.where(cond).select("feature")
+
+
+def trim_terms(
+    counts: DataFrame, min_docfreq: int | None = None, min_termfreq: int | None = None
+) -> DataFrame:
+    """Keep features with document / total frequency at or above the bounds."""
+    kept = frequent_features(counts, min_docfreq, min_termfreq)
+    return counts.join(broadcast_if_small(counts.sparkSession, kept), "feature", "left_semi")
 
 
 def boolean_weights(counts: DataFrame) -> DataFrame:
@@ -56,15 +63,16 @@ def tfidf_weights(counts: DataFrame, n_documents) -> DataFrame:
     ``n_documents`` is an int or a one-row DataFrame with the number of
     documents, empty ones included; a DataFrame becomes a scalar subquery.
     Document totals and document frequencies are aggregates joined back on
-    their keys.
+    their keys, without moving the counts if they are small.
     """
+    spark = counts.sparkSession
     totals = counts.groupBy("doc_id").agg(F.sum("n").alias("_total"))
     dfreq = counts.groupBy("feature").agg(F.count("*").alias("_df"))
     if isinstance(n_documents, (int, float)):
         d = F.lit(float(n_documents))
     else:
         d = n_documents.select(F.col(n_documents.columns[0])).scalar()
-    joined = counts.join(totals, "doc_id").join(dfreq, "feature")
+    joined = counts.join(broadcast_if_small(spark, dfreq), "feature").join(broadcast_if_small(spark, totals), "doc_id")
     return joined.select(
         "doc_id",
         "feature",

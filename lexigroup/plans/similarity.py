@@ -39,22 +39,4 @@ def group_similarity(spark: SparkSession, root: str, by: str = "collection") ->
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard (feature presence) and TF-IDF cosine between one author's documents."""
     corpus = shared.documents(spark, root).select("doc_id", "collection", "author_normalised")
-    pairs = sim.same_author_pairs(corpus)
-    sets = shared.term_counts(spark, root).groupBy("doc_id").agg(F.collect_set("feature").alias("_set"))
-    feats = shared.documents(spark, root).select("doc_id").join(sets, "doc_id", "left").select(
-        "doc_id", F.coalesce("_set", F.array().cast("array<string>")).alias("_set")
-    )
-    weights = _tfidf(spark, root).groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "weight"))).alias("_m"),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_norm"),
-    )
-    docs = feats.join(weights, "doc_id", "left")
-    left = docs.select(F.col("doc_id").alias("left_doc"), F.col("_set").alias("_ls"), F.col("_m").alias("_lm"), F.col("_norm").alias("_ln"))
-    right = docs.select(F.col("doc_id").alias("right_doc"), F.col("_set").alias("_rs"), F.col("_m").alias("_rm"), F.col("_norm").alias("_rn"))
-    j = pairs.join(left, "left_doc").join(right, "right_doc")
-    union_size = F.size(F.array_union("_ls", "_rs"))
-    jaccard = F.when(union_size > 0, F.size(F.array_intersect("_ls", "_rs")) / union_size)
-    denom = F.col("_ln") * F.col("_rn")
-    dot = F.when(F.col("_lm").isNull() | F.col("_rm").isNull(), F.lit(0.0)).otherwise(sim.map_dot("_lm", "_rm"))
-    cosine = F.when(denom > 0, dot / denom)
-    return j.select("left_doc", "right_doc", jaccard.cast("double").alias("jaccard"), cosine.alias("cosine"))
+    return sim.compare_documents(sim.same_author_blocks(corpus), _tfidf(spark, root))
