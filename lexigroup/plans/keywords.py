@@ -11,7 +11,7 @@ from lexigroup.operators import keywords as kw
 from lexigroup.operators import terms
 from lexigroup.operators.numbering import number_rows
 from lexigroup.plans import shared
-from lexigroup.session import work_path
+from lexigroup.session import broadcast_if_small, work_path
 from lexigroup.sources.tables import read_table
 
 MIN_DOCFREQ = 10
@@ -248,9 +248,9 @@ def model_input(spark: SparkSession, root: str, min_docfreq: int = MIN_DOCFREQ)
 
     The vocabulary index is the place of the feature in binary order, from 0.
     """
-    counts = terms.trim_terms(_counts(spark, root).select("doc_id", "feature", "n"), min_docfreq=min_docfreq)
-    indexed = number_rows(counts.select("feature").distinct(), [F.col("feature").asc()], "place")
-    return counts.join(indexed, "feature").select(
+    counts = _counts(spark, root).select("doc_id", "feature", "n")
+    indexed = number_rows(terms.frequent_features(counts, min_docfreq), [F.col("feature").asc()], "place")
+    return counts.join(broadcast_if_small(spark, indexed), "feature").select(
         "doc_id", "feature", (F.col("place") - 1).cast("int").alias("term_index"), F.col("n").cast("long")
     )
 
@@ -262,8 +262,6 @@ def lemmatize_tokens(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     gathered again in order.  The lemma table is broadcast only when a count
     proves it small; otherwise the join shuffles.
     """
-    from lexigroup.session import broadcast_if_small
-
     spark = tokens.sparkSession
     lem = broadcast_if_small(spark, lemmas.select(F.col("form"), F.col("lemma")).distinct())
     exploded = tokens.select("doc_id", F.posexplode(F.transform("tokens", lambda x: F.lower(x))).alias("pos", "form"))

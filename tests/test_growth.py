@@ -27,3 +27,14 @@ def test_documents_of_one_author_are_compared_in_tiles(spark):
             norm = math.sqrt(sum(weight[f] ** 2 for f in one) * sum(weight[f] ** 2 for f in two))
             assert jaccard == (pytest.approx(len(one & two) / len(one | two)) if one | two else None)
             assert cosine == (pytest.approx(sum(weight[f] ** 2 for f in one & two) / norm) if norm else None)
+
+
+def test_features_are_counted_without_moving_whole_documents(spark, capsys):
+    texts = {"short": "b a b".split(), "long": [f"w{i % 7}" for i in range(40)], "none": []}
+    tokens = spark.createDataFrame([*texts.items()], "doc_id string, tokens array<string>")
+    segs = segments.segment(tokens, size=16, halo=3)
+    counts = segments.feature_counts(segs)
+    assert {(r["doc_id"], r["feature"]): r["n"] for r in counts.collect()} == {(d, f): n for d, t in texts.items() for f, n in Counter(t).items()}
+    counts.explain()
+    whole, several = capsys.readouterr().out.split("Union")[1].split("HashAggregate", 1)
+    assert "Exchange" not in whole and "Exchange" in several
