@@ -1,85 +1,114 @@
 """Collocation and co-occurrence: which words keep company with a target.
 
-Every target (a keyword, or a family of words) is a key, not a loop: each
-document row meets the target list of its group through a broadcast join
-(the list is bounded by top-k times the number of groups), window positions
-are computed inside the row, and only ``(group, target, feature)`` partial
-counts are shuffled.  Counts outside the windows are obtained by
-subtraction from the group's own feature counts, never by a second pass.
+The targets (keywords, or families of words) are few: top-k times the number of
+groups.  Their list goes to every task, which finds the windows of all targets in
+its segments, and only ``(group, target, feature)`` partial counts are shuffled.
+Counts outside the windows are obtained by subtraction from the group's own
+feature counts, never by a second pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigroup.functions.stats import average_rank, chi2_signed
-from lexigroup.functions.text import col_
-from lexigroup.operators.concordance import hit_positions
 from lexigroup.operators.keyness import keyness
-from lexigroup.operators.segments import SEGMENT_HALO, core_tokens, in_core
+from lexigroup.operators.segments import SEGMENT_HALO, core_tokens
 from lexigroup.operators.terms import ranked
+from lexigroup.session import small_rows, stored
 
-
-def window_positions(hits, n, window: int) -> Column:
-    """Distinct 1-based positions within ``window`` tokens of any hit (hits included)."""
-    spans = F.transform(
-        col_(hits), lambda h: F.sequence(F.greatest(F.lit(1), h - window), F.least(col_(n), h + window))
-    )
-    return F.array_distinct(F.flatten(spans))
-
-
-def _with_targets(segs: DataFrame, targets: DataFrame, group_col: str) -> DataFrame:
-    """Each segment row with the targets of its group, only those whose words occur in it."""
-    lists = targets.groupBy(group_col).agg(F.collect_list(F.struct("target", "words")).alias("_targets"))
-    joined = segs.join(F.broadcast(lists), group_col, "inner")
-    present = F.filter("_targets", lambda t: F.arrays_overlap(F.col("tokens"), t["words"]))
-    return joined.select(
-        "doc_id", group_col, "start", "core_from", "core_to", "tokens", F.explode(present).alias("_tg")
-    ).select("doc_id", group_col, "start", "core_from", "core_to", "tokens", "_tg.target", "_tg.words")
+#: Segments whose windows are counted at a time.
+_SEGMENTS_AT_ONCE = 500
 
 
-def window_counts(segs: DataFrame, targets: DataFrame, group_col: str, window: int, keep_hits: bool) -> DataFrame:
-    """Per segment and target: hits and window positions counted at core positions only.
+def window_features(segs: DataFrame, targets: DataFrame, group_col: str, window: int, keep_hits: bool, by_document: bool) -> DataFrame:
+    """How often each feature stands in the windows of each target: ``(group, target, feature, n)``.
 
-    ``segs`` is a segment table (``operators.segments``) with a group
-    column; ``targets`` has ``(group, target, words)``.  Hits in the halo
-    still open windows into the core, so the counts are those of the whole
-    document.  With ``keep_hits`` false the hits are removed from the
-    window (collocates); with true they stay (contrast windows).
+    ``segs`` is a segment table (``operators.segments``) with a group column;
+    ``targets`` has ``(group, target, words)``.  Only core positions count, each
+    once for a target; hits in the halo still open windows into the core, so the
+    counts are those of whole documents.  ``keep_hits`` says whether the hits
+    belong to their windows.  ``n`` is a number of positions, or of documents
+    with ``by_document``.  In the former case the row of a
+    target without a feature has its hits.
+    Counts are summed over many segments before they are shuffled.
     """
     if window > SEGMENT_HALO:
         raise ValueError(f"window must be at most the segment halo ({SEGMENT_HALO})")
-    rows = _with_targets(segs, targets, group_col)
-    n = F.size("tokens")
-    step = rows.select(
-        "doc_id",
-        group_col,
-        "target",
-        "tokens",
-        "core_from",
-        "core_to",
-        hit_positions("tokens", lambda x: F.array_contains(F.col("words"), x)).alias("_hits"),
-    )
-    inside = F.filter(window_positions("_hits", n, window), lambda p: in_core(p))
-    if not keep_hits:
-        inside = F.array_except(inside, F.col("_hits"))
-    step = step.select(
-        "doc_id",
-        group_col,
-        "target",
-        "tokens",
-        F.size(F.filter("_hits", lambda p: in_core(p))).alias("n_hits"),
-        inside.alias("_inside"),
-    )
-    return step.select(
-        "doc_id",
-        group_col,
-        "target",
-        "n_hits",
-        F.size("_inside").alias("n_inside"),
-        F.transform("_inside", lambda p: F.element_at(F.col("tokens"), p)).alias("inside_features"),
-    )
+    lists: dict[str, list] = {}
+    for r in small_rows(targets.select(group_col, "target", "words"), 1_000_000):
+        lists.setdefault(r[group_col], []).append((r["target"], r["words"]))
+    lists.pop(None, None)
+    rows = segs.where(F.col(group_col).isNotNull()).select(F.col(group_col).alias("grp"), "doc_id", "start", "core_from", "core_to", "tokens")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SEGMENTS_AT_ONCE):
+                part = batch.slice(at, _SEGMENTS_AT_ONCE)
+                for group in part["grp"].unique().to_pylist():
+                    if group in lists:
+                        yield from _count_windows(part.filter(pc.equal(part["grp"], group)), group, lists[group], window, keep_hits, by_document)
+
+    found = rows.mapInArrow(count, "grp string, doc_id string, target string, feature string, n long")
+    if by_document:
+        # Documents with several segments come once for each; they count once.
+        once = F.when(F.col("doc_id").isNull(), F.sum("n")).otherwise(F.lit(1))
+        found = found.groupBy("grp", "target", "feature", "doc_id").agg(once.alias("n"))
+    return found.groupBy(F.col("grp").alias(group_col), "target", "feature").agg(F.sum("n").alias("n"))
+
+
+def _count_windows(
+    rows: pa.RecordBatch, group: str, targets: list, window: int, keep_hits: bool, by_document: bool
+) -> Iterator[pa.RecordBatch]:
+    """The window features of some segments of one group; ``doc_id`` is set where a document has other segments."""
+    tokens = rows["tokens"]
+    size = tokens.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.cumsum(size) - size
+    coded = tokens.flatten().dictionary_encode()
+    code, words = coded.indices.to_numpy(), coded.dictionary
+    if not len(code):
+        return
+    number = {w: i for i, w in enumerate(words.to_pylist())}
+    place = np.argsort(code, kind="stable")
+    bound = np.searchsorted(code[place], np.arange(len(words) + 1))
+    segment = np.repeat(np.arange(len(size)), size)
+    core_from, core_to = (rows[c].to_numpy().astype(np.int64) for c in ("core_from", "core_to"))
+    low, high = first + core_from - 1, first + core_to
+    whole = (rows["start"].to_numpy() == 0) & (core_from == 1) & (core_to == size)
+    around = np.arange(-window, window + 1)
+    for target, its_words in targets:
+        codes = {number[w] for w in its_words if w in number}
+        if not codes:
+            continue
+        hits = np.sort(np.concatenate([place[bound[c]:bound[c + 1]] for c in codes]))
+        home = segment[hits]
+        near = hits[:, None] + around
+        inside = np.unique(near[(near >= low[home][:, None]) & (near < high[home][:, None])])
+        if not keep_hits:
+            inside = np.setdiff1d(inside, hits, assume_unique=True)
+        n_hits = int(((hits >= low[home]) & (hits < high[home])).sum())
+        if by_document:
+            pairs = np.unique(segment[inside] * len(words) + code[inside])
+            at, seen = pairs // len(words), pairs % len(words)
+            several = ~whole[at]
+            used, times = np.unique(seen[~several], return_counts=True)
+            owner, feature = np.concatenate([np.full(len(used), -1), at[several]]), np.concatenate([used, seen[several]])
+            n = np.concatenate([times, np.ones(several.sum(), np.int64)])
+        else:
+            used, times = np.unique(code[inside], return_counts=True)
+            owner, feature, n = np.full(len(used) + 1, -1), np.append(-1, used), np.append(n_hits, times)
+        pick = lambda values, index: values.take(pa.array(index, pa.int64(), mask=index < 0))
+        same = lambda value: pa.array([value] * len(n), pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [same(group), pick(rows["doc_id"], owner), same(target), pick(words, feature), pa.array(n, pa.int64())],
+            names=["grp", "doc_id", "target", "feature", "n"],
+        )
 
 
 def collocates(
@@ -100,16 +129,12 @@ def collocates(
     segment table of lower-cased features with a group column.  Output:
     ``group, target, feature, chi2, n_inside, n_outside, rank, collocates``.
     """
-    wc = window_counts(segs, targets, group_col, window, keep_hits=False)
-    totals = wc.groupBy(group_col, "target").agg(
-        F.sum("n_inside").alias("_in_total"), F.sum("n_hits").alias("_hits_total")
-    )
-    a = (
-        wc.select(group_col, "target", F.explode("inside_features").alias("feature"))
-        .groupBy(group_col, "target", "feature")
-        .agg(F.count("*").alias("a"))
-        .where(F.col("a") > min_count)
+    counts = stored(window_features(segs, targets, group_col, window, keep_hits=False, by_document=False), "windows")
+    hits = F.col("feature").isNull()
+    totals = counts.groupBy(group_col, "target").agg(
+        F.sum(F.when(~hits, F.col("n")).otherwise(0)).alias("_in_total"), F.sum(F.when(hits, F.col("n")).otherwise(0)).alias("_hits_total")
     )
+    a = counts.where(~hits & (F.col("n") > min_count)).withColumnRenamed("n", "a")
     counted = segs.select(group_col, F.explode(core_tokens()).alias("feature"))
     group_counts = counted.groupBy(group_col, "feature").agg(F.count("*").alias("_n_grp"))
     group_tokens = segs.groupBy(group_col).agg(
@@ -181,11 +206,8 @@ def contrast_collocates(
         group_col,
         F.explode(F.array(*[F.struct(F.lit(w).alias("target"), F.array(F.lit(w)).alias("words")) for w in word_list])).alias("_t"),
     ).select(group_col, "_t.target", "_t.words")
-    wc = window_counts(segs, targets, group_col, window, keep_hits=True)
-    present = wc.select(
-        "doc_id", F.col("target").alias("word"), group_col, F.explode(F.array_distinct("inside_features")).alias("feature")
-    ).distinct()
-    weights = present.groupBy("word", group_col, "feature").agg(F.count("*").alias("a"))
+    found = window_features(segs, targets, group_col, window, keep_hits=True, by_document=True)
+    weights = stored(found.select(F.col("target").alias("word"), group_col, "feature", F.col("n").alias("a")), "windows")
     groups = weights.select("word", group_col).distinct()
     scores = keyness(weights, groups, group_col, within=["word"], with_p=False)
     top = ranked(scores, ["word", group_col], [F.col("chi2").desc_nulls_last(), F.col("feature").asc()], k)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from lexigroup.operators import segments, similarity
+from lexigroup.operators import collocation, segments, similarity
 
 
 def test_documents_of_one_author_are_compared_in_tiles(spark):
@@ -38,3 +38,20 @@ def test_features_are_counted_without_moving_whole_documents(spark, capsys):
     counts.explain()
     whole, several = capsys.readouterr().out.split("Union")[1].split("HashAggregate", 1)
     assert "Exchange" not in whole and "Exchange" in several
+
+
+def test_window_counts_are_summed_before_they_are_moved(spark):
+    texts = {f"d{i}": ["fair", "water", "x", "y", "z"] for i in range(50)} | {"long": ["x", "fair", "water"] * 10}
+    tokens = spark.createDataFrame([(d, "g", t) for d, t in texts.items()], "doc_id string, label string, tokens array<string>").coalesce(1)
+    segs = segments.segment(tokens, ("doc_id", "label"), size=16, halo=3)
+    targets = spark.createDataFrame([("g", "fair", ["fair"])], "label string, target string, words array<string>")
+    count = lambda hits, by_document: {
+        r["feature"]: r["n"] for r in collocation.window_features(segs, targets, "label", 1, hits, by_document).collect()
+    }
+    assert count(False, False) == {None: 60, "water": 60, "x": 10}
+    assert count(True, True) == {"fair": 51, "water": 51, "x": 1}
+    # One row for each feature of the 50 short documents, not for each document.
+    short = collocation._count_windows(
+        segs.where("doc_id != 'long'").withColumnRenamed("label", "grp").toArrow().combine_chunks().to_batches()[0], "g", [("fair", ["fair"])], 1, True, True
+    )
+    assert sum(batch.num_rows for batch in short) == 2
