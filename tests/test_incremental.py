@@ -104,6 +104,19 @@ def test_lda_fit_laws(spark):
     assert a == b
 
 
+def test_fitted_topics_apply_to_other_documents(spark):
+    """Two made-up themes are told apart, also in a text that the model has not seen."""
+    themes = [["fair", "just"], ["river", "water"]]
+    vocab = {w: i for i, w in enumerate(themes[0] + themes[1])}
+    rows = [(f"d{d}", w, vocab[w], 5) for d in range(20) for w in themes[d % 2]]
+    counts = spark.createDataFrame(rows, "doc_id string, feature string, term_index int, n long")
+    model, theta, _ = topics.fit_lda(counts, k=2, seed=1, iterations=20)
+    main = {r["doc_id"]: r["topic"] for r in theta.where("value > 0.9").collect()}
+    assert len(main) == 20 and main["d0"] != main["d1"] and all(main[f"d{d}"] == main[f"d{d % 2}"] for d in range(20))
+    new = spark.createDataFrame([("n", "water", 30), ("n", "unknown", 9)], "doc_id string, feature string, n long")
+    assert [r["topic"] for r in topics.topic_mixes(new, model).where("value > 0.9").collect()] == [main["d1"]]
+
+
 @pytest.mark.parametrize("n", [1])
 def test_single_document_theta_has_no_pairs(spark, n):
     theta = spark.createDataFrame([("only", 0, 1.0)], "doc_id string, topic int, value double")
