@@ -3,7 +3,7 @@ group densities and profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigroup.functions.stats import chi2_p_value
@@ -57,6 +57,22 @@ def keyness_by_presence(counts: DataFrame, docs: DataFrame, group_col: str = "la
     return keyness(weights, docs.select(group_col).distinct(), group_col)
 
 
+def weights_by_variable(counts: DataFrame, variables, min_docfreq: int) -> DataFrame:
+    """``(variable, weighting, grp, feature, a)``: document presence and occurrences of each kept feature.
+
+    Documents are summed once, by all variables together; only these sums are
+    shuffled and split by variable.
+    """
+    base = counts.groupBy(*variables, "feature").agg(F.count("*").alias("presence"), F.sum("n").alias("count"))
+    docfreq = F.sum("presence").over(Window.partitionBy("feature"))
+    kept = base.withColumn("docfreq", docfreq).where(F.col("docfreq") >= min_docfreq)
+    each = F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.lit(w).alias("weighting"), F.col(v).cast("string").alias("grp"), F.col(w).cast("long").alias("a"))
+        for v in variables for w in ("presence", "count")
+    ])
+    return kept.select("feature", F.inline(each)).groupBy("variable", "weighting", "grp", "feature").agg(F.sum("a").alias("a"))
+
+
 def keyword_matrix(
     counts: DataFrame, docs: DataFrame, variables=("label", "collection"), min_docfreq: int = 10, k: int = 50
 ) -> DataFrame:
@@ -67,22 +83,7 @@ def keyword_matrix(
     in some (slice, group) is at most ``k``; every slice's row is reported for
     selected features.
     """
-    docfreq = counts.groupBy("feature").agg(F.count("*").alias("docfreq"))
-    kept = counts.join(docfreq.where(F.col("docfreq") >= min_docfreq).select("feature"), "feature", "left_semi")
-    stacked = None
-    for v in variables:
-        part = kept.select(F.lit(v).alias("variable"), F.col(v).cast("string").alias("grp"), "feature", "n")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    by_group = stacked.groupBy("variable", "grp", "feature").agg(
-        F.count("*").alias("presence"), F.sum("n").alias("count")
-    )
-    weights = by_group.select(
-        "variable", "grp", "feature",
-        F.explode(F.array(
-            F.struct(F.lit("presence").alias("weighting"), F.col("presence").alias("a")),
-            F.struct(F.lit("count").alias("weighting"), F.col("count").alias("a")),
-        )).alias("_w"),
-    ).select("variable", F.col("_w.weighting").alias("weighting"), "grp", "feature", F.col("_w.a").cast("long").alias("a"))
+    weights = weights_by_variable(counts, variables, min_docfreq)
     group_rows = None
     for v in variables:
         part = docs.select(F.lit(v).alias("variable"), F.col(v).cast("string").alias("grp")).distinct()

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from lexigroup.operators import collocation, segments, similarity, topics
+from lexigroup.operators import collocation, keywords, segments, similarity, topics
 
 
 def test_documents_of_one_author_are_compared_in_tiles(spark):
@@ -67,3 +67,16 @@ def test_neighbours_with_many_equal_mixes(spark):
         assert [got[d, i + 1] for i in range(30)] == [(e, pytest.approx(x)) for x, e in others]
     # A document is sent to each block, so their number grows slowly.
     assert [topics._number_of_blocks(n, 2_000) for n in (0, 9_000, 100_000, 1_000_000)] == [1, 5, 16, 100]
+
+
+def test_documents_are_summed_before_keywords_are_split_by_variable(spark, capsys):
+    rows = [("d1", "x", "c1", "w", 2), ("d2", "x", "c2", "w", 3), ("d3", "y", "c2", "w", 1), ("d3", "y", "c2", "rare", 9)]
+    counts = spark.createDataFrame(rows, "doc_id string, label string, collection string, feature string, n long")
+    weights = keywords.weights_by_variable(counts, ("label", "collection"), 2)
+    assert {(r["variable"], r["weighting"], r["grp"], r["feature"]): r["a"] for r in weights.collect()} == {
+        (v, w, g, "w"): a
+        for v, g, presence, n in (("label", "x", 2, 5), ("label", "y", 1, 1), ("collection", "c1", 1, 2), ("collection", "c2", 2, 4))
+        for w, a in (("presence", presence), ("count", n))
+    }
+    weights.explain()
+    assert "Join" not in capsys.readouterr().out
