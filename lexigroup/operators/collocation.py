@@ -26,6 +26,9 @@ from lexigroup.session import small_rows, stored
 #: Segments whose windows are counted at a time.
 _SEGMENTS_AT_ONCE = 500
 
+#: Tokens, about, whose pairs are counted at a time.
+_TOKENS_AT_ONCE = 1_000_000
+
 
 def window_features(segs: DataFrame, targets: DataFrame, group_col: str, window: int, keep_hits: bool, by_document: bool) -> DataFrame:
     """How often each feature stands in the windows of each target: ``(group, target, feature, n)``.
@@ -227,35 +230,59 @@ def contrast_collocates(
     )
 
 
-def window_pairs(segs: DataFrame, window: int = 10) -> DataFrame:
+def window_pairs(segs: DataFrame, window: int = 10, probes: list[str] | None = None) -> DataFrame:
     """Counts of ordered feature pairs at distance 1..window within a document.
 
     ``segs`` is a segment table.  Each pair of positions counts once, in the
     segment whose core holds its first position, and is reported in both
-    directions.  The pairs at one distance are a zip of the core with the
-    tokens shifted by that distance, so no self-join is needed; partial
-    aggregation folds repeats before the shuffle.
+    directions.  Pairs are counted over many segments, without their order,
+    before they are shuffled.  With ``probes``, only pairs with one of these
+    features are counted.
     """
     if window > SEGMENT_HALO:
         raise ValueError(f"window must be at most the segment halo ({SEGMENT_HALO})")
-    step = segs.select(
-        "tokens", "core_from", "core_to", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d")
-    )
-    core_len = F.greatest(F.lit(0), F.col("core_to") - F.col("core_from") + 1)
-    zipped = F.arrays_zip(
-        F.slice("tokens", F.col("core_from"), core_len).alias("l"),
-        F.slice("tokens", F.col("core_from") + F.col("_d"), core_len).alias("r"),
-    )
-    pairs = step.where(core_len > 0).select(F.explode(zipped).alias("_p")).where(F.col("_p.r").isNotNull())
-    both = pairs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("_p.l").alias("feature"), F.col("_p.r").alias("neighbour")),
-                F.struct(F.col("_p.r").alias("feature"), F.col("_p.l").alias("neighbour")),
-            )
-        ).alias("_b")
-    ).select("_b.feature", "_b.neighbour")
-    return both.groupBy("feature", "neighbour").agg(F.count("*").cast("long").alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part_of = np.cumsum(batch["tokens"].value_lengths().to_numpy(zero_copy_only=False)) // _TOKENS_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                yield _count_pairs(batch.slice(start, end - start), window, probes)
+
+    found = segs.select("core_from", "core_to", "tokens").mapInArrow(count, "feature string, neighbour string, n long")
+    pairs = found.groupBy("feature", "neighbour").agg(F.sum("n").alias("n"))
+    row = lambda feature, neighbour, n: F.struct(F.col(feature).alias("feature"), F.col(neighbour).alias("neighbour"), n.alias("n"))
+    both = F.array(row("feature", "neighbour", F.col("n")), row("neighbour", "feature", F.col("n")))
+    itself = F.array(row("feature", "neighbour", F.col("n") * 2))
+    return pairs.select(F.inline(F.when(F.col("feature") == F.col("neighbour"), itself).otherwise(both)))
+
+
+def _count_pairs(rows: pa.RecordBatch, window: int, probes: list[str] | None) -> pa.RecordBatch:
+    """How often two features stand at distance 1..window in some segments; ``feature`` is the first of both in binary order."""
+    size = rows["tokens"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = rows["tokens"].flatten().dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    words = coded.dictionary.take(order)
+    place = np.empty(len(words), np.int64)
+    place[order.to_numpy()] = np.arange(len(words))
+    code = place[coded.indices.to_numpy()]
+    core_from, core_to = (rows[c].to_numpy().astype(np.int64) for c in ("core_from", "core_to"))
+    in_core = np.maximum(0, core_to - core_from + 1)
+    end = np.cumsum(size)
+    first = np.repeat(end - size + core_from - 1 - np.cumsum(in_core) + in_core, in_core) + np.arange(in_core.sum())
+    end = np.repeat(end, in_core)
+    wanted = None if probes is None else pc.is_in(words, pa.array(probes, words.type)).to_numpy(zero_copy_only=False)
+    keys = []
+    for distance in range(1, window + 1):
+        here = first[first + distance < end]
+        one, two = code[here], code[here + distance]
+        if wanted is not None:
+            some = wanted[one] | wanted[two]
+            one, two = one[some], two[some]
+        keys.append(np.minimum(one, two) * len(words) + np.maximum(one, two))
+    pairs, n = np.unique(np.concatenate(keys), return_counts=True)
+    feature, neighbour = np.divmod(pairs, max(1, len(words)))
+    return pa.RecordBatch.from_arrays([words.take(pa.array(feature)), words.take(pa.array(neighbour)), pa.array(n, pa.int64())], names=["feature", "neighbour", "n"])
 
 
 def top_cooccurring(

@@ -89,7 +89,8 @@ def top_cooccurring(spark: SparkSession, root: str, k: int = 10, min_count: int
 
     segs = shared.segments(spark, root, "cooccurrence")
     freq = segs.select(F.explode(core_tokens()).alias("feature")).groupBy("feature").agg(F.count("*").alias("frequency"))
-    return coll.top_cooccurring(window_cooccurrence(spark, root), freq, COOCCURRENCE_PROBES, k, min_count)
+    pairs = coll.window_pairs(segs, probes=COOCCURRENCE_PROBES)
+    return coll.top_cooccurring(pairs, freq, COOCCURRENCE_PROBES, k, min_count)
 
 
 def document_cooccurrence(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -69,6 +69,20 @@ def test_neighbours_with_many_equal_mixes(spark):
     assert [topics._number_of_blocks(n, 2_000) for n in (0, 9_000, 100_000, 1_000_000)] == [1, 5, 16, 100]
 
 
+def test_pairs_of_neighbours_are_counted_before_they_are_moved(spark):
+    texts = [["b", "a", "c", "a"]] * 30 + [["a", "a", "b"] * 9, []]
+    tokens = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "doc_id string, tokens array<string>").coalesce(1)
+    segs = segments.segment(tokens, size=8, halo=3)
+    pairs = Counter(p for t in texts for i in range(len(t)) for j in range(i + 1, min(i + 3, len(t))) for p in ((t[i], t[j]), (t[j], t[i])))
+    for probes in (None, ["c"]):
+        got = {(r["feature"], r["neighbour"]): r["n"] for r in collocation.window_pairs(segs, 2, probes).collect()}
+        assert got == {p: n for p, n in pairs.items() if probes is None or "c" in p}
+    # One row for each pair of the 30 equal documents, not for each place.
+    batch = segs.limit(30).toArrow().combine_chunks().to_batches()[0]
+    counted = collocation._count_pairs(batch, 2, None).to_pylist()
+    assert [(r["feature"], r["neighbour"], r["n"]) for r in counted] == [("a", "a", 30), ("a", "b", 30), ("a", "c", 60), ("b", "c", 30)]
+
+
 def test_documents_are_summed_before_keywords_are_split_by_variable(spark, capsys):
     rows = [("d1", "x", "c1", "w", 2), ("d2", "x", "c2", "w", 3), ("d3", "y", "c2", "w", 1), ("d3", "y", "c2", "rare", 9)]
     counts = spark.createDataFrame(rows, "doc_id string, label string, collection string, feature string, n long")
