@@ -309,20 +309,19 @@ def top_cooccurring(
 def document_cooccurrence(counts: DataFrame, probes: list[str], k: int = 10) -> DataFrame:
     """Score ``sum over documents of n(probe) x n(feature)`` for non-probe features.
 
-    ``counts`` is ``(doc_id, feature, n)``.  Probe rows are a small slice of
-    the counts, joined back on the document; the product is summed per
-    (probe, feature) with partial aggregation.
+    ``counts`` is ``(doc_id, feature, n)``.  The counts of all probes in a
+    document are one row, joined back on the document; the products are summed
+    per feature for all probes at once, with partial aggregation.
     """
-    probe_set = [p.lower() for p in probes]
-    probe_rows = counts.where(F.col("feature").isin(probe_set)).select(
-        "doc_id", F.col("feature").alias("probe"), F.col("n").alias("_np")
-    )
-    others = counts.where(~F.col("feature").isin(probe_set))
-    scored = (
-        probe_rows.join(others, "doc_id", "inner")
-        .groupBy("probe", "feature")
-        .agg(F.sum(F.col("_np") * F.col("n")).cast("long").alias("score"))
+    probe_set = sorted({p.lower() for p in probes})
+    is_probe = F.col("feature").isin(probe_set)
+    of_probe = [F.sum(F.when(F.col("feature") == p, F.col("n")).otherwise(0)).alias(f"_p{i}") for i, p in enumerate(probe_set)]
+    by_document = counts.where(is_probe).groupBy("doc_id").agg(*of_probe)
+    sums = counts.where(~is_probe).join(by_document, "doc_id").groupBy("feature").agg(
+        *(F.sum(F.col(f"_p{i}") * F.col("n")).alias(f"_p{i}") for i in range(len(probe_set)))
     )
+    each = F.array(*(F.struct(F.lit(p).alias("probe"), F.col(f"_p{i}").cast("long").alias("score")) for i, p in enumerate(probe_set)))
+    scored = sums.select("feature", F.inline(each)).where("score > 0")
     return ranked(scored, ["probe"], [F.col("score").desc(), F.col("feature").asc()], k).select(
         "probe", "rank", "feature", "score"
     )

@@ -103,3 +103,14 @@ def test_coherence_reads_the_documents_once(spark, capsys):
     assert {tuple(r) for r in found.collect()} == {(0, 1, 0, 4, 2, 2, 3), (1, 1, 0, 4, 1, 3, 1)}
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_probes_of_a_document_are_one_row(spark, capsys):
+    counts = spark.createDataFrame(
+        [("a", "fair", 2), ("a", "just", 1), ("a", "w", 3), ("b", "just", 4), ("b", "w", 1), ("b", "v", 2), ("c", "w", 9)], "doc_id string, feature string, n long"
+    )
+    found = collocation.document_cooccurrence(counts, ["fair", "just", "unused"], 5)
+    found.explain()
+    joined = capsys.readouterr().out.split("Join", 1)[1]
+    assert joined.count("HashAggregate") == 2  # The probes are summed by document before the join.
+    assert {tuple(r) for r in found.collect()} == {("fair", 1, "w", 6), ("just", 1, "v", 8), ("just", 2, "w", 7)}
